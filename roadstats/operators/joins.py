@@ -16,20 +16,31 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Rows of one key that one task should handle on the split side.
-DEFAULT_ROWS_PER_TASK = 200_000
+# Output rows (pairs for an inner join, kept rows for a semi or anti join)
+# that one task should produce for a single key.
+DEFAULT_ROWS_PER_TASK = 1_000_000
 # Most keys salted in one join; the broadcast hot-key table never exceeds this.
 DEFAULT_MAX_HOT_KEYS = 1_000
 
 
-def hot_keys(df: DataFrame, key: str, rows_per_task: int, max_keys: int) -> DataFrame:
-    """The heaviest keys of ``df`` with more than ``rows_per_task`` rows, at most ``max_keys`` of them.
+def hot_keys(split: DataFrame, other: DataFrame | None, key: str, rows_per_task: int, max_keys: int) -> DataFrame:
+    """The heaviest keys of a join, at most ``max_keys`` of them, with their salt counts.
 
-    Columns: the key and ``_salts``, the number of buckets its rows are spread over.
+    A key's work is its row count on ``split`` times its row count on
+    ``other`` (or just the former when ``other`` is None, as for semi and
+    anti joins).  Keys whose work exceeds ``rows_per_task`` are spread over
+    ``ceil(work / rows_per_task)`` buckets, never more than their rows on
+    ``split``.  Columns: the key and ``_salts``.
     """
-    counts = df.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("_rows"))
-    heavy = counts.where(F.col("_rows") > rows_per_task).orderBy(F.col("_rows").desc(), F.col(key)).limit(max_keys)
-    return heavy.select(key, F.ceil(F.col("_rows") / F.lit(rows_per_task)).cast("int").alias("_salts"))
+    counts = split.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("_rows"))
+    if other is None:
+        work = counts.withColumn("_work", F.col("_rows"))
+    else:
+        partners = other.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("_partners"))
+        work = counts.join(partners, key).withColumn("_work", F.col("_rows") * F.col("_partners"))
+    heavy = work.where(F.col("_work") > rows_per_task).orderBy(F.col("_work").desc(), F.col(key)).limit(max_keys)
+    salts = F.least(F.ceil(F.col("_work") / F.lit(rows_per_task)), F.col("_rows")).cast("int")
+    return heavy.select(key, salts.alias("_salts"))
 
 
 def skew_join(
@@ -49,7 +60,7 @@ def skew_join(
     """
     if how not in ("inner", "left_semi", "left_anti"):
         raise ValueError(f"unsupported join type {how!r}")
-    hot = F.broadcast(hot_keys(split, key, rows_per_task, max_hot_keys))
+    hot = F.broadcast(hot_keys(split, other if how == "inner" else None, key, rows_per_task, max_hot_keys))
 
     bucket = F.pmod(F.xxhash64(F.monotonically_increasing_id()), F.col("_salts"))
     left = split.join(hot, key, "left").withColumn(

@@ -38,6 +38,9 @@ def format_scan(spark: SparkSession, path: str, fmt: str) -> DataFrame:
     return spark.read.format(fmt).load(path)
 
 
+FORMAT_SCAN_SQL = "SELECT CRASH_ID, DAMAGED_PROPERTY FROM damages"
+
+
 def load_table(spark: SparkSession, path: str, fmt: str = "csv", table: str | None = None, header: bool = True) -> DataFrame:
     """Open one input table; a missing location is an error naming the table."""
     try:
