@@ -98,8 +98,14 @@ def report_folder(root: str, n: int) -> str:
 
 
 def write_report(n: int, tables: Mapping[str, DataFrame], root: str) -> DataFrame:
-    """Compute report ``n``, replace ``<root>/n`` with it, and return the report's table."""
-    df = build_report(n, tables)
+    """Compute report ``n``, replace ``<root>/n`` with it, and return the report's table.
+
+    The report is computed once and checkpointed to the shared checkpoint
+    folder; the CSV write and the returned table both read that copy, so the
+    inputs are not scanned again and a lost executor never forces a rerun of
+    the whole report.
+    """
+    df = build_report(n, tables).checkpoint(eager=True)
     csv_sink(df, report_folder(root, n))
     return df
 
