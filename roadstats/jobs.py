@@ -17,6 +17,7 @@ from roadstats.plans import aggregates as A
 from roadstats.plans import batch as B
 from roadstats.plans import crash_joins as J
 from roadstats.plans import inputs as I
+from roadstats.plans import quality as Q
 from roadstats.plans import reports as R
 from roadstats.plans import rows as W
 from roadstats.sources import format_scan as scan_format
@@ -291,6 +292,23 @@ def licensed_hit_and_run_count_approx(spark: SparkSession, folder: str) -> DataF
     return J.approx_licensed_hit_and_run(*_open(spark, folder, UNITS, PERSONS))
 
 
+# ---------------------------------------------------------- input quality
+
+def code_variant_misses(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows each exact code test of the reports matches, and rows it misses by case or spaces."""
+    return Q.code_variant_misses(open_tables(spark, folder, (PERSONS, UNITS, DAMAGES)))
+
+
+def repeated_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows, distinct rows and exact repeats of each of the six inputs."""
+    return Q.repeated_rows(open_tables(spark, folder, INPUT_TABLES))
+
+
+def hot_crashes(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten crashes with most unit-person pairs: where every pair count is concentrated."""
+    return Q.hot_crashes(*_open(spark, folder, PERSONS, UNITS, CHARGES, DAMAGES))
+
+
 # ------------------------------------------------------- inputs and sinks
 
 def dataset_load(spark: SparkSession, folder: str) -> DataFrame:

@@ -15,6 +15,7 @@ from roadstats.plans import aggregates as A
 from roadstats.plans import batch as B
 from roadstats.plans import crash_joins as J
 from roadstats.plans import inputs as I
+from roadstats.plans import quality as Q
 from roadstats.plans import reports as R
 from roadstats.plans import rows as W
 from roadstats.sources import files as SF
@@ -75,6 +76,9 @@ CASES = {
     "join_on_expression": (jobs.join_on_expression, J.JOIN_ON_EXPRESSION_SQL),
     "join_three_way": (jobs.join_three_way, J.JOIN_THREE_WAY_SQL),
     "crash_row_counts": (jobs.crash_row_counts, J.CRASH_ROW_COUNTS_SQL),
+    "code_variant_misses": (jobs.code_variant_misses, Q.CODE_VARIANT_MISSES_SQL),
+    "repeated_rows": (jobs.repeated_rows, Q.REPEATED_ROWS_SQL),
+    "hot_crashes": (jobs.hot_crashes, Q.HOT_CRASHES_SQL),
     "dataset_load": (jobs.dataset_load, I.DATASET_LOAD_SQL),
     "required_columns_check": (jobs.required_columns_check, I.REQUIRED_COLUMNS_CHECK_SQL),
     "format_scan": (jobs.format_scan, SF.FORMAT_SCAN_SQL),
