@@ -62,7 +62,9 @@ def skew_join(
         raise ValueError(f"unsupported join type {how!r}")
     hot = F.broadcast(hot_keys(split, other if how == "inner" else None, key, rows_per_task, max_hot_keys))
 
-    bucket = F.pmod(F.xxhash64(F.monotonically_increasing_id()), F.col("_salts"))
+    # The bucket is a hash of the whole row, so a recomputed task puts every
+    # row in the same bucket again (a retry can neither lose nor repeat pairs).
+    bucket = F.pmod(F.xxhash64(*[F.col(c) for c in split.columns]), F.col("_salts"))
     left = split.join(hot, key, "left").withColumn(
         "_salt", F.when(F.col("_salts").isNull(), F.lit(0)).otherwise(bucket).cast("int")
     ).drop("_salts")
