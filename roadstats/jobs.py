@@ -20,6 +20,7 @@ from roadstats.plans import inputs as I
 from roadstats.plans import quality as Q
 from roadstats.plans import reports as R
 from roadstats.plans import rows as W
+from roadstats.plans import vehicles as V
 from roadstats.sources import format_scan as scan_format
 from roadstats.sources import read_back
 from roadstats.sources.sinks import csv_sink as write_csv
@@ -292,6 +293,18 @@ def licensed_hit_and_run_count_approx(spark: SparkSession, folder: str) -> DataF
     return J.approx_licensed_hit_and_run(*_open(spark, folder, UNITS, PERSONS))
 
 
+# ------------------------------------------------------- vehicle level
+
+def hit_and_run_vehicles_licensed_driver(spark: SparkSession, folder: str) -> DataFrame:
+    """Hit-and-run vehicles whose own driver (same crash and unit number) holds a valid licence."""
+    return V.hit_and_run_vehicles_licensed_driver(*_open(spark, folder, UNITS, PERSONS))
+
+
+def top_makes_driver_killed_no_airbag(spark: SparkSession, folder: str) -> DataFrame:
+    """Top five makes by vehicles whose own driver was killed with the airbag not deployed."""
+    return V.top_makes_driver_killed_no_airbag(*_open(spark, folder, UNITS, PERSONS))
+
+
 # ---------------------------------------------------------- input quality
 
 def code_variant_misses(spark: SparkSession, folder: str) -> DataFrame:

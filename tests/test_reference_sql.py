@@ -18,6 +18,7 @@ from roadstats.plans import inputs as I
 from roadstats.plans import quality as Q
 from roadstats.plans import reports as R
 from roadstats.plans import rows as W
+from roadstats.plans import vehicles as V
 from roadstats.sources import files as SF
 from roadstats.streaming import reports as S
 from tests.conftest import canon, duck
@@ -76,6 +77,9 @@ CASES = {
     "join_on_expression": (jobs.join_on_expression, J.JOIN_ON_EXPRESSION_SQL),
     "join_three_way": (jobs.join_three_way, J.JOIN_THREE_WAY_SQL),
     "crash_row_counts": (jobs.crash_row_counts, J.CRASH_ROW_COUNTS_SQL),
+    "hit_and_run_vehicles_licensed_driver": (jobs.hit_and_run_vehicles_licensed_driver,
+                                             V.HIT_AND_RUN_VEHICLES_LICENSED_DRIVER_SQL),
+    "top_makes_driver_killed_no_airbag": (jobs.top_makes_driver_killed_no_airbag, V.TOP_MAKES_DRIVER_KILLED_NO_AIRBAG_SQL),
     "code_variant_misses": (jobs.code_variant_misses, Q.CODE_VARIANT_MISSES_SQL),
     "repeated_rows": (jobs.repeated_rows, Q.REPEATED_ROWS_SQL),
     "hot_crashes": (jobs.hot_crashes, Q.HOT_CRASHES_SQL),
