@@ -13,6 +13,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from roadstats.tables import shared_dir
+
 
 def _order(measure: str, keys: Sequence[str], descending: bool = True) -> list[Column]:
     first = F.col(measure).desc_nulls_last() if descending else F.col(measure).asc_nulls_last()
@@ -66,6 +68,7 @@ def number_rows(df: DataFrame, measure: str, keys: str | Sequence[str], position
     number of rows in earlier partitions plus its index in its own partition.
     Only one count per partition is gathered, which is what gets broadcast.
     """
+    shared_dir(df.sparkSession)
     keys = [keys] if isinstance(keys, str) else list(keys)
     ordered = (
         df.orderBy(*_order(measure, keys))

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from roadstats.plans import reports as R
 from roadstats.sources.files import csv_scan, load_dataset
 from roadstats.sources.sinks import csv_sink
-from roadstats.tables import CHARGES, DAMAGES, INPUT_TABLES, PERSONS, UNITS, check_required_columns
+from roadstats.tables import CHARGES, DAMAGES, INPUT_TABLES, PERSONS, UNITS, check_required_columns, shared_dir
 
 
 @dataclass(frozen=True)
@@ -105,7 +105,9 @@ def write_report(n: int, tables: Mapping[str, DataFrame], root: str) -> DataFram
     inputs are not scanned again and a lost executor never forces a rerun of
     the whole report.
     """
-    df = build_report(n, tables).checkpoint(eager=True)
+    report = build_report(n, tables)
+    shared_dir(report.sparkSession)
+    df = report.checkpoint(eager=True)
     csv_sink(df, report_folder(root, n))
     return df
 

@@ -94,14 +94,17 @@ def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared folder for checkpoints and intermediate tables.
 
     It is taken from ``spark.checkpoint.dir`` (or the context's checkpoint
-    directory); jobs never fall back to a machine-local folder, because
-    executors and restarted drivers must all see what is written there.
+    directory).  Only when neither is set does it fall back to a folder in
+    the SQL warehouse directory, the session's other shared location, and
+    make that the checkpoint directory; jobs never write to a machine-local
+    temporary folder, because executors and restarted drivers must all see
+    what is written there.
     """
-    location = spark.conf.get("spark.checkpoint.dir", None)
+    location = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not location:
+        warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+        spark.sparkContext.setCheckpointDir(f"{warehouse}/roadstats-checkpoints")
         location = spark.sparkContext.getCheckpointDir()
-    if not location:
-        raise RuntimeError("spark.checkpoint.dir is not set; it must name a folder shared by the cluster")
     return location.rstrip("/")
 
 
