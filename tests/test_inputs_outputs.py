@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from roadstats.plans import batch as B
 from roadstats.plans.inputs import dataset_load, required_columns_check
+from roadstats.settings import MAX_SHUFFLE_PARTITIONS, cluster_settings, shuffle_partitions
 from roadstats.sources import MissingInputError, csv_scan, csv_sink, format_scan, load_dataset
 from roadstats.tables import INPUT_TABLES, check_required_columns, dataset_paths, open_tables
 from tests.conftest import canon
@@ -132,3 +133,11 @@ def test_resume_finishes_an_interrupted_run(spark, odd, scratch_dir):
     assert canon(summary.collect()) == canon(expected.collect())
     for n in range(1, 11):
         assert canon(csv_scan(spark, f"{root}/{n}").collect()) == canon(csv_scan(spark, f"{fresh}/{n}").collect())
+
+
+def test_cluster_settings_scale_with_input():
+    assert shuffle_partitions(10 * 1024 * 1024, 8) == 24
+    assert shuffle_partitions(100 * 1024**4, 8000) == MAX_SHUFFLE_PARTITIONS
+    conf = cluster_settings(100 * 1024**4, 8000)
+    assert conf["spark.sql.adaptive.skewJoin.enabled"] == "true"
+    assert int(conf["spark.sql.shuffle.partitions"]) == MAX_SHUFFLE_PARTITIONS
