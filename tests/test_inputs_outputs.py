@@ -137,7 +137,8 @@ def test_resume_finishes_an_interrupted_run(spark, odd, scratch_dir):
 
 def test_cluster_settings_scale_with_input():
     assert shuffle_partitions(10 * 1024 * 1024, 8) == 24
-    assert shuffle_partitions(100 * 1024**4, 8000) == MAX_SHUFFLE_PARTITIONS
-    conf = cluster_settings(100 * 1024**4, 8000)
+    assert shuffle_partitions(100 * 1024**4, 4000) == MAX_SHUFFLE_PARTITIONS
+    assert shuffle_partitions(100 * 1024**4, 8000) == 24000
+    conf = cluster_settings(100 * 1024**4, 4000)
     assert conf["spark.sql.adaptive.skewJoin.enabled"] == "true"
     assert int(conf["spark.sql.shuffle.partitions"]) == MAX_SHUFFLE_PARTITIONS
