@@ -13,12 +13,14 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Optional surrounding whitespace, optional sign, digits, optional dot and more
-# digits.  Group 1 is the signed integer part.
-INTEGER_TEXT = r"^\s*([+-]?[0-9]+)(\.[0-9]*)?\s*$"
+# digits.  Group 1 is the signed integer part.  The patterns end in \z (the
+# very end of the text) rather than $, which would also accept a trailing
+# line separator.
+INTEGER_TEXT = r"^\s*([+-]?[0-9]+)(\.[0-9]*)?\s*\z"
 
 # A decimal number with optional surrounding whitespace: '1', '1.0', '1.', '.5', '-2'.
 # Group 1 is the number without the whitespace.
-DECIMAL_TEXT = r"^\s*([+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+))\s*$"
+DECIMAL_TEXT = r"^\s*([+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+))\s*\z"
 
 # The first maximal run of ASCII digits.
 FIRST_DIGITS = "[0-9]+"

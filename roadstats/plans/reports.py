@@ -55,8 +55,8 @@ VALID_LICENCES = ("DRIVER LICENSE", "COMMERCIAL DRIVER LIC.")
 DAMAGE_SENTINELS = ("NA", "NO DAMAGE", "INVALID VALUE")
 
 # DuckDB versions of the text parsers in roadstats.functions.
-_INT_SQL = r"TRY_CAST(regexp_extract({c}, '^\s*([+-]?[0-9]+)(\.[0-9]*)?\s*$', 1) AS BIGINT)"
-_DEC_SQL = r"TRY_CAST(regexp_extract({c}, '^\s*([+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+))\s*$', 1) AS DOUBLE)"
+_INT_SQL = r"TRY_CAST(regexp_extract({c}, '^\s*([+-]?[0-9]+)(\.[0-9]*)?\s*\z', 1) AS BIGINT)"
+_DEC_SQL = r"TRY_CAST(regexp_extract({c}, '^\s*([+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+))\s*\z', 1) AS DOUBLE)"
 
 
 def int_sql(c: str) -> str:
