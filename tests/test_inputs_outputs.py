@@ -142,3 +142,14 @@ def test_cluster_settings_scale_with_input():
     conf = cluster_settings(100 * 1024**4, 4000)
     assert conf["spark.sql.adaptive.skewJoin.enabled"] == "true"
     assert int(conf["spark.sql.shuffle.partitions"]) == MAX_SHUFFLE_PARTITIONS
+
+
+def test_command_line_runs_one_report_and_rejects_bad_numbers(spark, odd, scratch_dir):
+    from roadstats.__main__ import main
+
+    args = [f"--input={name}={path}" for name, path in dataset_paths(odd).items()]
+    root = f"{scratch_dir}/cli"
+    assert main(args + ["--output", root, "--format", "parquet", "--report", "2"], spark) == [(2, 1)]
+    assert sorted(os.listdir(root)) == ["2"]
+    with pytest.raises(ValueError):
+        main(args + ["--output", root, "--format", "parquet", "--report", "0"], spark)
