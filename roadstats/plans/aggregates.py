@@ -13,9 +13,7 @@ from pyspark.sql import functions as F
 
 from roadstats.functions import decimal_value, truncate_to_long
 from roadstats.operators import (
-    arg_max as arg_max_op,
-)
-from roadstats.operators import (
+    arg_max,
     groups_having,
     groups_without,
     leaders_per_group,
@@ -196,7 +194,7 @@ WHERE DRVR_LIC_STATE_ID IN (SELECT DRVR_LIC_STATE_ID FROM ts)
 
 def top_state(persons: DataFrame) -> DataFrame:
     """The licence state with most person rows and that count (``PERSONS``)."""
-    return arg_max_op(persons_per_state(persons), "PERSONS", "DRVR_LIC_STATE_ID")
+    return arg_max(persons_per_state(persons), "PERSONS", "DRVR_LIC_STATE_ID")
 
 
 ARG_MAX_SQL = """
