@@ -38,23 +38,23 @@ CODE_TESTS = (
 def code_variant_misses(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Per exact code test: rows matching exactly, and rows matching only after trimming and upper-casing.
 
-    One pass per table: every test on a table is a conditional count in a
-    single global aggregation.
+    One scan per table: every test on a table is a pair of conditional counts
+    in a single global aggregation, whose one row is then unfolded into one
+    row per test.
     """
     parts = []
     for name in dict.fromkeys(t for t, _, _ in CODE_TESTS):
         tests = [(c, v) for t, c, v in CODE_TESTS if t == name]
-        aggs = []
-        for i, (column, code) in enumerate(tests):
+        cells = []
+        for column, code in tests:
             exact = F.col(column) == F.lit(code)
             loose = F.upper(F.regexp_replace(F.col(column), EDGE_SPACE, "")) == F.lit(code.upper())
-            aggs.append(F.count(F.when(exact, 1)).alias(f"e{i}"))
-            aggs.append(F.count(F.when(loose & ~exact, 1)).alias(f"v{i}"))
-        counts = tables[name].agg(*aggs)
-        for i, (column, code) in enumerate(tests):
-            parts.append(counts.select(
+            cells.append(F.struct(
                 F.lit(name).alias("TABLE_NAME"), F.lit(column).alias("COLUMN_NAME"), F.lit(code).alias("CODE"),
-                F.col(f"e{i}").alias("EXACT_ROWS"), F.col(f"v{i}").alias("VARIANT_ROWS")))
+                F.count(F.when(exact, 1)).alias("EXACT_ROWS"), F.count(F.when(loose & ~exact, 1)).alias("VARIANT_ROWS"),
+            ))
+        counts = tables[name].agg(F.array(*cells).alias("_tests"))
+        parts.append(counts.select(F.explode("_tests").alias("_t")).select("_t.*"))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
