@@ -41,16 +41,39 @@ def format_scan(spark: SparkSession, path: str, fmt: str) -> DataFrame:
 FORMAT_SCAN_SQL = "SELECT CRASH_ID, DAMAGED_PROPERTY FROM damages"
 
 
+# Schemas already read in this application, by (application, format, location).
+# Inferring a schema runs a small Spark job that reads file footers or the
+# CSV header; tables are opened many times per report run, so it is done once.
+_SCHEMAS: dict[tuple[str, str, str], StructType] = {}
+
+
+def clear_schema_cache() -> None:
+    """Forget remembered schemas, for inputs replaced in place by a different layout."""
+    _SCHEMAS.clear()
+
+
 def load_table(spark: SparkSession, path: str, fmt: str = "csv", table: str | None = None, header: bool = True) -> DataFrame:
-    """Open one input table; a missing location is an error naming the table."""
+    """Open one input table; a missing location is an error naming the table.
+
+    The first open of a location infers its schema; later opens in the same
+    application reuse it.
+    """
+    key = (spark.sparkContext.applicationId, f"{fmt}:{header}", path)
+    known = _SCHEMAS.get(key)
     try:
         if fmt == "csv":
-            return csv_scan(spark, path, header=header)
-        return format_scan(spark, path, fmt)
+            df = csv_scan(spark, path, header=header, schema=known)
+        elif known is not None:
+            df = spark.read.format(fmt).schema(known).load(path)
+        else:
+            df = format_scan(spark, path, fmt)
     except AnalysisException as exc:
         if "PATH_NOT_FOUND" in str(exc) or "Path does not exist" in str(exc):
             raise MissingInputError(f"input table {table or path!r} not found at {path}") from exc
         raise
+    if known is None:
+        _SCHEMAS[key] = df.schema
+    return df
 
 
 def load_dataset(spark: SparkSession, locations: Mapping[str, str], fmt: str = "csv",
