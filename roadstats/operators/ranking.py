@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from roadstats.tables import shared_dir
+from roadstats.sources.staging import stage
 
 
 def _order(measure: str, keys: Sequence[str], descending: bool = True) -> list[Column]:
@@ -62,21 +62,21 @@ def number_rows(df: DataFrame, measure: str, keys: str | Sequence[str], position
     """Number every row 1, 2, 3, ... by ``measure`` descending, ties by key, NULL last.
 
     Unlike a window over the whole table, this keeps the work distributed:
-    the rows are range-partitioned by the ordering and materialised once in
-    the shared checkpoint folder (so every later read sees the same
-    partitions), each partition counts its rows, and a row's position is the
-    number of rows in earlier partitions plus its index in its own partition.
-    Only one count per partition is gathered, which is what gets broadcast.
+    the rows are range-partitioned by the ordering and tagged with their
+    partition and their index inside it, and that tagged table is staged
+    once in the shared folder (so every later read sees the same tags, even
+    though a recomputed range sort could draw other bounds).  Each partition
+    counts its rows, and a row's position is the number of rows in earlier
+    partitions plus its index in its own partition.  Only one count per
+    partition is gathered, which is what gets broadcast.
     """
-    shared_dir(df.sparkSession)
     keys = [keys] if isinstance(keys, str) else list(keys)
     ordered = (
         df.orderBy(*_order(measure, keys))
         .withColumn("_part", F.spark_partition_id())
         .withColumn("_row", F.monotonically_increasing_id())
     )
-    # Fix the partitioning: recomputing a range sort may draw other bounds.
-    ordered = ordered.checkpoint(eager=True)
+    ordered = stage(ordered, "numbered")
     sizes = ordered.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"), F.min("_row").alias("_first"))
     offsets = sizes.withColumn(
         "_before",

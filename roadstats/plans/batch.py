@@ -19,7 +19,8 @@ from pyspark.sql import functions as F
 from roadstats.plans import reports as R
 from roadstats.sources.files import csv_scan, load_dataset
 from roadstats.sources.sinks import csv_sink
-from roadstats.tables import CHARGES, DAMAGES, INPUT_TABLES, PERSONS, UNITS, check_required_columns, shared_dir
+from roadstats.sources.staging import stage
+from roadstats.tables import CHARGES, DAMAGES, INPUT_TABLES, PERSONS, UNITS, check_required_columns
 
 
 @dataclass(frozen=True)
@@ -100,14 +101,13 @@ def report_folder(root: str, n: int) -> str:
 def write_report(n: int, tables: Mapping[str, DataFrame], root: str) -> DataFrame:
     """Compute report ``n``, replace ``<root>/n`` with it, and return the report's table.
 
-    The report is computed once and checkpointed to the shared checkpoint
-    folder; the CSV write and the returned table both read that copy, so the
-    inputs are not scanned again and a lost executor never forces a rerun of
-    the whole report.
+    The report is computed once and staged as Parquet in the shared folder;
+    the CSV write and the returned table both read that copy, so the inputs
+    are not scanned again and a lost executor never forces a rerun of the
+    whole report.  The staged copy keeps values exactly (the CSV writer trims
+    surrounding spaces).
     """
-    report = build_report(n, tables)
-    shared_dir(report.sparkSession)
-    df = report.checkpoint(eager=True)
+    df = stage(build_report(n, tables), f"report-{n}")
     csv_sink(df, report_folder(root, n))
     return df
 
