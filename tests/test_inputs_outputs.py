@@ -153,3 +153,15 @@ def test_command_line_runs_one_report_and_rejects_bad_numbers(spark, odd, scratc
     assert sorted(os.listdir(root)) == ["2"]
     with pytest.raises(ValueError):
         main(args + ["--output", root, "--format", "parquet", "--report", "0"], spark)
+
+
+def test_numbers_come_back_as_text(spark, scratch_dir):
+    people = spark.createDataFrame([("Alice", 29), ("Bob", 35), ("Charlie", 25)], "Name string, Age bigint")
+    target = f"{scratch_dir}/people"
+    csv_sink(people, target)
+    back = csv_scan(spark, target)
+    assert back.columns == ["Name", "Age"]
+    assert back.dtypes == [("Name", "string"), ("Age", "string")]
+    assert sorted(tuple(r) for r in back.collect()) == [("Alice", "29"), ("Bob", "35"), ("Charlie", "25")]
+    headerless = csv_scan(spark, target, header=False)
+    assert headerless.count() == 4 and headerless.columns == ["_c0", "_c1"]
