@@ -54,42 +54,52 @@ def _write_report(spark: SparkSession, folder: str, n: int) -> DataFrame:
 # ----------------------------------------------------------------- reports
 
 def male_fatality_count(spark: SparkSession, folder: str) -> DataFrame:
+    """Report 1: person rows of males whose own death count exceeds 2; writes folder 1."""
     return _write_report(spark, folder, 1)
 
 
 def two_wheeler_count(spark: SparkSession, folder: str) -> DataFrame:
+    """Report 2: unit rows whose body style names a motorcycle in any case; writes folder 2."""
     return _write_report(spark, folder, 2)
 
 
 def top_makes_fatal_no_airbag(spark: SparkSession, folder: str) -> DataFrame:
+    """Report 3: five makes most paired with killed persons whose airbag did not deploy; writes folder 3."""
     return _write_report(spark, folder, 3)
 
 
 def licensed_hit_and_run_count(spark: SparkSession, folder: str) -> DataFrame:
+    """Report 4: crashes with a hit-and-run unit and a validly licensed person; writes folder 4."""
     return _write_report(spark, folder, 4)
 
 
 def top_state_without_females(spark: SparkSession, folder: str) -> DataFrame:
+    """Report 5: licence state with most person rows among crashes without a female; writes folder 5."""
     return _write_report(spark, folder, 5)
 
 
 def makes_by_casualties_3_to_5(spark: SparkSession, folder: str) -> DataFrame:
+    """Report 6: makes placed third to fifth by injuries plus deaths; writes folder 6."""
     return _write_report(spark, folder, 6)
 
 
 def top_ethnicity_per_body_style(spark: SparkSession, folder: str) -> DataFrame:
+    """Report 7: per body style, the ethnicities most paired with its units, ties kept; writes folder 7."""
     return _write_report(spark, folder, 7)
 
 
 def top_zips_alcohol(spark: SparkSession, folder: str) -> DataFrame:
+    """Report 8: five driver ZIPs with most car-person pairs testing positive for alcohol; writes folder 8."""
     return _write_report(spark, folder, 8)
 
 
 def insured_severe_no_property_damage(spark: SparkSession, folder: str) -> DataFrame:
+    """Report 9: crashes with a 'NONE' property note and an insured unit damaged above level 4; writes folder 9."""
     return _write_report(spark, folder, 9)
 
 
 def top_makes_speeding(spark: SparkSession, folder: str) -> DataFrame:
+    """Report 10: five makes in speeding charges of licensed drivers from top states in top colours; writes folder 10."""
     return _write_report(spark, folder, 10)
 
 
@@ -107,26 +117,31 @@ def report_by_number(spark: SparkSession, folder: str, n: object = 10) -> DataFr
 # ---------------------------------------------------------- report pieces
 
 def top_k(spark: SparkSession, folder: str) -> DataFrame:
+    """Report 3's ranking of makes with the pair counts it is cut from."""
     units, persons = _open(spark, folder, UNITS, PERSONS)
     return R.top_makes_fatal_no_airbag_ranked(units, persons)
 
 
 def top_states_by_persons(spark: SparkSession, folder: str) -> DataFrame:
+    """Report 10's first list: the 25 licence states with most person rows, numbered."""
     (persons,) = _open(spark, folder, PERSONS)
     return R.top_states_by_persons(persons)
 
 
 def top_colors_licensed(spark: SparkSession, folder: str) -> DataFrame:
+    """Report 10's second list: the 10 colours with most pairs involving a driver licence, numbered."""
     units, persons = _open(spark, folder, UNITS, PERSONS)
     return R.top_colors_licensed(units, persons)
 
 
 def cast_integer(spark: SparkSession, folder: str) -> DataFrame:
+    """Per real make, injuries plus deaths summed and truncated to a 64-bit integer (report 6's ranking)."""
     (units,) = _open(spark, folder, UNITS)
     return R.casualty_totals(units)
 
 
 def pair_count_by_key(spark: SparkSession, folder: str) -> DataFrame:
+    """Unit-person pairs and contributing crashes per body style: the fan-out behind reports 3, 7, 8, 10."""
     units, persons = _open(spark, folder, UNITS, PERSONS)
     return J.pair_count_by_style(units, persons)
 
@@ -134,162 +149,201 @@ def pair_count_by_key(spark: SparkSession, folder: str) -> DataFrame:
 # ------------------------------------------------------------ row queries
 
 def project(spark: SparkSession, folder: str) -> DataFrame:
+    """Crash, make and body style of every unit row."""
     return W.project(*_open(spark, folder, UNITS))
 
 
 def derive_column(spark: SparkSession, folder: str) -> DataFrame:
+    """Every unit row with a flag telling whether its body style names a motorcycle."""
     return W.derive_column(*_open(spark, folder, UNITS))
 
 
 def drop_columns(spark: SparkSession, folder: str) -> DataFrame:
+    """Person rows without the death count that would clash with the units' in a join."""
     return W.drop_columns(*_open(spark, folder, PERSONS))
 
 
 def alias_column(spark: SparkSession, folder: str) -> DataFrame:
+    """Make, style and colour of every unit under short names."""
     return W.alias_column(*_open(spark, folder, UNITS))
 
 
 def filter_equal(spark: SparkSession, folder: str) -> DataFrame:
+    """Person rows whose injury severity is exactly 'KILLED'."""
     return W.filter_equal(*_open(spark, folder, PERSONS))
 
 
 def filter_not_equal(spark: SparkSession, folder: str) -> DataFrame:
+    """Unit rows with a real make (not NULL, not 'NA')."""
     return W.filter_not_equal(*_open(spark, folder, UNITS))
 
 
 def filter_numeric_text(spark: SparkSession, folder: str) -> DataFrame:
+    """Person rows whose death count, read leniently, exceeds 2."""
     return W.filter_numeric_text(*_open(spark, folder, PERSONS))
 
 
 def filter_range(spark: SparkSession, folder: str) -> DataFrame:
+    """Unit rows whose injury count, read as a number, lies between 2 and 4."""
     return W.filter_range(*_open(spark, folder, UNITS))
 
 
 def filter_in(spark: SparkSession, folder: str) -> DataFrame:
+    """Unit rows whose body style is one of the car styles of report 8."""
     return W.filter_in(*_open(spark, folder, UNITS))
 
 
 def filter_not_in(spark: SparkSession, folder: str) -> DataFrame:
+    """Unit rows whose first damage scale is present and not a sentinel."""
     return W.filter_not_in(*_open(spark, folder, UNITS))
 
 
 def filter_like(spark: SparkSession, folder: str) -> DataFrame:
+    """Charges whose text contains 'SPEED' (case-sensitive)."""
     return W.filter_like(*_open(spark, folder, CHARGES))
 
 
 def filter_not_null(spark: SparkSession, folder: str) -> DataFrame:
+    """Person rows that carry a driver ZIP."""
     return W.filter_not_null(*_open(spark, folder, PERSONS))
 
 
 def filter_boolean(spark: SparkSession, folder: str) -> DataFrame:
+    """Insured units with a damage scale above level 4, under three-valued logic."""
     return W.filter_boolean(*_open(spark, folder, UNITS))
 
 
 def upper_case(spark: SparkSession, folder: str) -> DataFrame:
+    """Body styles upper-cased, as report 2 matches them."""
     return W.upper_case(*_open(spark, folder, UNITS))
 
 
 def extract_number(spark: SparkSession, folder: str) -> DataFrame:
+    """First run of digits of the first damage scale of every unit."""
     return W.extract_number(*_open(spark, folder, UNITS))
 
 
 def add_numeric_text(spark: SparkSession, folder: str) -> DataFrame:
+    """Injuries plus deaths of every unit row; NULL when either is not a number."""
     return W.add_numeric_text(*_open(spark, folder, UNITS))
 
 
 def parse_count_text(spark: SparkSession, folder: str) -> DataFrame:
+    """Death counts of every person row read leniently as integers."""
     return W.parse_count_text(*_open(spark, folder, PERSONS))
 
 
 # ----------------------------------------------------- aggregate queries
 
 def count_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Number of unit rows."""
     return A.count_rows(*_open(spark, folder, UNITS))
 
 
 def scalar_result(spark: SparkSession, folder: str, label: str = "CHARGE_ROWS") -> DataFrame:
+    """Number of charge rows as a labelled one-row table, counted in the cluster."""
     return A.scalar_result(*_open(spark, folder, CHARGES), label=label)
 
 
 def group_count(spark: SparkSession, folder: str) -> DataFrame:
+    """Person rows per licence state."""
     return A.group_count(*_open(spark, folder, PERSONS))
 
 
 def group_count_multi(spark: SparkSession, folder: str) -> DataFrame:
+    """Unit rows per make and colour."""
     return A.group_count_multi(*_open(spark, folder, UNITS))
 
 
 def group_count_column(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows with a crash id per driver ZIP."""
     return A.group_count_column(*_open(spark, folder, PERSONS))
 
 
 def group_sum(spark: SparkSession, folder: str) -> DataFrame:
+    """Injuries per make, numeric values only, truncated after summing."""
     return A.group_sum(*_open(spark, folder, UNITS))
 
 
 def distinct_keys(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct crashes with a hit-and-run unit."""
     return A.distinct_keys(*_open(spark, folder, UNITS))
 
 
 def count_distinct_keys(spark: SparkSession, folder: str) -> DataFrame:
+    """Number of distinct crashes with a speeding charge."""
     return A.count_distinct_keys(*_open(spark, folder, CHARGES))
 
 
 def sort_desc(spark: SparkSession, folder: str) -> DataFrame:
+    """Every make numbered by unit rows, largest first."""
     return A.sort_desc(*_open(spark, folder, UNITS))
 
 
 def rank_slice(spark: SparkSession, folder: str) -> DataFrame:
+    """Makes at positions 3 to 5 by unit rows."""
     return A.make_rank_slice(*_open(spark, folder, UNITS))
 
 
 def top_per_group(spark: SparkSession, folder: str) -> DataFrame:
+    """Per body style, the most frequent colour or colours."""
     return A.top_per_group(*_open(spark, folder, UNITS))
 
 
 def pivot_count(spark: SparkSession, folder: str) -> DataFrame:
+    """Per crash, person rows that are exactly 'MALE' and exactly 'FEMALE' (NULL when none)."""
     return A.gender_pivot(*_open(spark, folder, PERSONS))
 
 
 def fill_nulls(spark: SparkSession, folder: str) -> DataFrame:
+    """The gender cross-tab with missing counts set to 0."""
     return A.fill_nulls(*_open(spark, folder, PERSONS))
 
 
 def groups_without(spark: SparkSession, folder: str) -> DataFrame:
+    """Every person row of crashes that have no female person row."""
     return A.persons_without_females(*_open(spark, folder, PERSONS))
 
 
 def top_n_membership(spark: SparkSession, folder: str) -> DataFrame:
+    """Person rows whose licence state is among the 25 most frequent."""
     return A.top_state_persons(*_open(spark, folder, PERSONS))
 
 
 def arg_max(spark: SparkSession, folder: str) -> DataFrame:
+    """The licence state with most person rows."""
     return A.top_state(*_open(spark, folder, PERSONS))
 
 
 # ---------------------------------------------------------- crash joins
 
 def join_using(spark: SparkSession, folder: str) -> DataFrame:
+    """Every (unit, damage note) pair of the same crash."""
     return J.units_with_damage_notes(*_open(spark, folder, UNITS, DAMAGES))
 
 
 def join_on_expression(spark: SparkSession, folder: str) -> DataFrame:
+    """Every (speeding charge, licensed person) pair of the same crash, both crash columns kept."""
     return J.speeding_charges_with_licensed(*_open(spark, folder, CHARGES, PERSONS))
 
 
 def join_three_way(spark: SparkSession, folder: str) -> DataFrame:
+    """(speeding charge, person, unit) triples of the same crash per make."""
     return J.speeding_triples_by_make(*_open(spark, folder, CHARGES, PERSONS, UNITS))
 
 
 def crash_row_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Per crash, its rows in each table and its unit-person pairs."""
     return J.crash_row_counts(*_open(spark, folder, PERSONS, UNITS, CHARGES, DAMAGES))
 
 
 def approx_distinct_crashes_by_state(spark: SparkSession, folder: str) -> DataFrame:
+    """Estimated distinct crashes per licence state, within a few percent."""
     return J.approx_crashes_by_state(*_open(spark, folder, PERSONS))
 
 
 def licensed_hit_and_run_count_approx(spark: SparkSession, folder: str) -> DataFrame:
+    """Estimated report 4 count from intersected sketches."""
     return J.approx_licensed_hit_and_run(*_open(spark, folder, UNITS, PERSONS))
 
 
@@ -325,15 +379,18 @@ def hot_crashes(spark: SparkSession, folder: str) -> DataFrame:
 # ------------------------------------------------------- inputs and sinks
 
 def dataset_load(spark: SparkSession, folder: str) -> DataFrame:
+    """The six inputs bound by name, with their row counts."""
     return I.dataset_load(spark, dataset_paths(folder), fmt="parquet")
 
 
 def required_columns_check(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each input has every column the reports read."""
     tables = open_tables(spark, folder, tuple(REQUIRED_COLUMNS))
     return I.required_columns_check(spark, tables)
 
 
 def format_scan(spark: SparkSession, folder: str) -> DataFrame:
+    """The damages table read through the loader by its storage format."""
     return scan_format(spark, table_path(folder, DAMAGES), "parquet")
 
 
