@@ -62,18 +62,19 @@ def publish_batches(output: str) -> Callable[[DataFrame, int], None]:
 
 
 def start(result: DataFrame, output: str, checkpoint: str, mode: str = "complete",
-          available_now: bool = True, publish: Callable[[DataFrame, int], None] | None = None) -> StreamingQuery:
+          available_now: bool = True, publish: Callable[[DataFrame, int], None] | None = None,
+          interval: str = "30 seconds") -> StreamingQuery:
     """Start a streaming query that publishes ``result`` per batch.
 
     ``available_now`` processes every file present and stops; otherwise the
-    query keeps running and picks up new files as they land.
+    query keeps running and looks for new files every ``interval``.
     """
     writer = (
         result.writeStream.outputMode(mode)
         .foreachBatch(publish or publish_batches(output))
         .option("checkpointLocation", checkpoint)
     )
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=interval)
     return writer.start()
 
 

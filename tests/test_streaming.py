@@ -71,3 +71,20 @@ def test_hit_and_run_stream_handles_late_rows_in_either_table(spark, odd, scratc
     # The first person row was delivered twice; a crash still counts once.
     got = S.qualified_count(spark, f"{work}/out").collect()
     assert got == R.licensed_hit_and_run_count(units, persons).collect()
+
+
+def test_running_query_picks_up_new_files(spark, odd, scratch_dir):
+    persons = spark.read.parquet(f"{odd}/primary_person.parquet")
+    source, work = f"{scratch_dir}/live-persons", f"{scratch_dir}/live-male"
+    first, second = waves(persons, 2)
+    first.write.mode("append").parquet(source)
+    query = S.start(S.male_fatality_stream(S.file_stream(spark, source, persons.columns)),
+                    f"{work}/out", f"{work}/checkpoint", available_now=False, interval="1 second")
+    try:
+        query.processAllAvailable()
+        assert S.latest_batch(spark, f"{work}/out").collect() == R.male_fatality_count(first).collect()
+        second.write.mode("append").parquet(source)
+        query.processAllAvailable()
+        assert S.latest_batch(spark, f"{work}/out").collect() == R.male_fatality_count(persons).collect()
+    finally:
+        query.stop()
