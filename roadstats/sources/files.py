@@ -53,10 +53,10 @@ def clear_schema_cache() -> None:
 
 
 def load_table(spark: SparkSession, path: str, fmt: str = "csv", table: str | None = None, header: bool = True) -> DataFrame:
-    """Open one input table; a missing location is an error naming the table.
+    """Open one input table as text columns; a missing location is an error naming the table.
 
     The first open of a location infers its schema; later opens in the same
-    application reuse it.
+    application reuse it.  Columns stored with another type are cast to text.
     """
     key = (spark.sparkContext.applicationId, f"{fmt}:{header}", path)
     known = _SCHEMAS.get(key)
@@ -73,7 +73,17 @@ def load_table(spark: SparkSession, path: str, fmt: str = "csv", table: str | No
         raise
     if known is None:
         _SCHEMAS[key] = df.schema
-    return df
+    return as_text(df)
+
+
+def as_text(df: DataFrame) -> DataFrame:
+    """Every column as nullable text, as the reports expect; text columns pass through untouched."""
+    if all(isinstance(f.dataType, StringType) for f in df.schema.fields):
+        return df
+    return df.select([
+        F.col(f"`{f.name}`") if isinstance(f.dataType, StringType) else F.col(f"`{f.name}`").cast("string").alias(f.name)
+        for f in df.schema.fields
+    ])
 
 
 def load_dataset(spark: SparkSession, locations: Mapping[str, str], fmt: str = "csv",

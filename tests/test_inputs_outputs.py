@@ -165,3 +165,13 @@ def test_numbers_come_back_as_text(spark, scratch_dir):
     assert sorted(tuple(r) for r in back.collect()) == [("Alice", "29"), ("Bob", "35"), ("Charlie", "25")]
     headerless = csv_scan(spark, target, header=False)
     assert headerless.count() == 4 and headerless.columns == ["_c0", "_c1"]
+
+
+def test_typed_columnar_inputs_are_read_as_text(spark, scratch_dir):
+    from roadstats.sources import load_table
+
+    target = f"{scratch_dir}/typed.parquet"
+    spark.createDataFrame([("1", 3, 2.5)], "CRASH_ID string, DEATH_CNT int, TOT_INJRY_CNT double").write.parquet(target)
+    df = load_table(spark, target, fmt="parquet")
+    assert df.dtypes == [("CRASH_ID", "string"), ("DEATH_CNT", "string"), ("TOT_INJRY_CNT", "string")]
+    assert [tuple(r) for r in df.collect()] == [("1", "3", "2.5")]
