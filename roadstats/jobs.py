@@ -28,9 +28,11 @@ from roadstats.streaming import reports as S
 from roadstats.tables import (
     CHARGES,
     DAMAGES,
+    ENDORSEMENTS,
     INPUT_TABLES,
     PERSONS,
     REQUIRED_COLUMNS,
+    RESTRICTIONS,
     UNITS,
     dataset_paths,
     open_tables,
@@ -359,6 +361,11 @@ def top_makes_driver_killed_no_airbag(spark: SparkSession, folder: str) -> DataF
     return V.top_makes_driver_killed_no_airbag(*_open(spark, folder, UNITS, PERSONS))
 
 
+def hit_and_run_by_licence_condition(spark: SparkSession, folder: str) -> DataFrame:
+    """Per licence endorsement and restriction: vehicles whose driver carries it, and how many fled."""
+    return V.hit_and_run_by_licence_condition(*_open(spark, folder, UNITS, ENDORSEMENTS, RESTRICTIONS))
+
+
 # ---------------------------------------------------------- input quality
 
 def code_variant_misses(spark: SparkSession, folder: str) -> DataFrame:
