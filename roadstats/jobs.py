@@ -3,7 +3,7 @@
 A dataset folder holds one Parquet table per input, named
 ``<folder>/<table>.parquet``.  Each job opens only the tables it needs and
 returns the query's lazy result.  Report jobs also write their report folder
-(``<root>/<N>``, one headed CSV file): ``root`` is the ``roadstats.output.dir``
+(``<root>/<N>``, one headed CSV file): ``root`` is the ``spark.roadstats.output.dir``
 setting when present, otherwise a fresh folder under the cluster's shared
 checkpoint folder.  Streaming jobs keep their checkpoints and published
 batches under the shared folder too.

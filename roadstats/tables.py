@@ -114,6 +114,6 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
 
 
 def output_root(spark: SparkSession) -> str:
-    """Root folder for report output: ``roadstats.output.dir`` if set, else a fresh shared folder."""
-    location = spark.conf.get("roadstats.output.dir", None)
+    """Root folder for report output: ``spark.roadstats.output.dir`` if set, else a fresh shared folder."""
+    location = spark.conf.get("spark.roadstats.output.dir", None)
     return location.rstrip("/") if location else scratch_path(spark, "reports")
