@@ -175,3 +175,19 @@ def test_typed_columnar_inputs_are_read_as_text(spark, scratch_dir):
     df = load_table(spark, target, fmt="parquet")
     assert df.dtypes == [("CRASH_ID", "string"), ("DEATH_CNT", "string"), ("TOT_INJRY_CNT", "string")]
     assert [tuple(r) for r in df.collect()] == [("1", "3", "2.5")]
+
+
+def test_full_run_over_csv_inputs(spark, odd, scratch_dir):
+    from roadstats.__main__ import main
+
+    inputs = {}
+    for name in INPUT_TABLES:
+        inputs[name] = f"{scratch_dir}/csv-dataset/{name}"
+        csv_sink(spark.read.parquet(f"{odd}/{name}.parquet"), inputs[name])
+    root = f"{scratch_dir}/csv-run"
+    summary = main([f"--input={n}={p}" for n, p in inputs.items()] + ["--output", root], spark)
+    assert [n for n, _ in summary] == list(range(1, 11))
+    tables = {n: csv_scan(spark, p) for n, p in inputs.items()}
+    for n, rows in summary:
+        assert len(data_files(f"{root}/{n}")) == 1
+        assert rows == B.build_report(n, tables).count()
