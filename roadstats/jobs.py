@@ -361,6 +361,11 @@ def top_makes_driver_killed_no_airbag(spark: SparkSession, folder: str) -> DataF
     return V.top_makes_driver_killed_no_airbag(*_open(spark, folder, UNITS, PERSONS))
 
 
+def top_states_by_speeding_charges(spark: SparkSession, folder: str) -> DataFrame:
+    """The 25 licence states with most speeding charges of the persons charged, numbered."""
+    return V.top_states_by_speeding_charges(*_open(spark, folder, CHARGES, PERSONS))
+
+
 def hit_and_run_by_licence_condition(spark: SparkSession, folder: str) -> DataFrame:
     """Per licence endorsement and restriction: vehicles whose driver carries it, and how many fled."""
     return V.hit_and_run_by_licence_condition(*_open(spark, folder, UNITS, ENDORSEMENTS, RESTRICTIONS))

@@ -81,6 +81,7 @@ CASES = {
                                              V.HIT_AND_RUN_VEHICLES_LICENSED_DRIVER_SQL),
     "top_makes_driver_killed_no_airbag": (jobs.top_makes_driver_killed_no_airbag, V.TOP_MAKES_DRIVER_KILLED_NO_AIRBAG_SQL),
     "hit_and_run_by_licence_condition": (jobs.hit_and_run_by_licence_condition, V.HIT_AND_RUN_BY_LICENCE_CONDITION_SQL),
+    "top_states_by_speeding_charges": (jobs.top_states_by_speeding_charges, V.TOP_STATES_BY_SPEEDING_CHARGES_SQL),
     "code_variant_misses": (jobs.code_variant_misses, Q.CODE_VARIANT_MISSES_SQL),
     "repeated_rows": (jobs.repeated_rows, Q.REPEATED_ROWS_SQL),
     "hot_crashes": (jobs.hot_crashes, Q.HOT_CRASHES_SQL),
