@@ -388,6 +388,11 @@ def hot_crashes(spark: SparkSession, folder: str) -> DataFrame:
     return Q.hot_crashes(*_open(spark, folder, PERSONS, UNITS, CHARGES, DAMAGES))
 
 
+def crash_fanout_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Totals, the largest crash's share and quantiles of unit-person pairs per crash."""
+    return Q.crash_fanout_profile(*_open(spark, folder, PERSONS, UNITS, CHARGES, DAMAGES))
+
+
 # ------------------------------------------------------- inputs and sinks
 
 def dataset_load(spark: SparkSession, folder: str) -> DataFrame:

@@ -126,3 +126,33 @@ c AS (
 SELECT *, CAST(row_number() OVER (ORDER BY UNIT_PERSON_PAIRS DESC, CRASH_ID ASC NULLS LAST) AS INTEGER) AS POSITION
 FROM c ORDER BY POSITION LIMIT 10
 """
+
+
+# Rank accuracy of the pair-count quantiles: ranks are within 1/10,000 of the data.
+FANOUT_ACCURACY = 10_000
+
+
+def crash_fanout_profile(persons: DataFrame, units: DataFrame, charges: DataFrame, damages: DataFrame) -> DataFrame:
+    """How unit-person pairs spread over crashes: totals, the largest crash, and quantiles.
+
+    One row: ``CRASHES`` (crash ids in any table), ``TOTAL_PAIRS``,
+    ``MAX_PAIRS``, ``TOP_CRASH_SHARE`` (largest crash's share of all pairs,
+    NULL without pairs) and ``P50_PAIRS``, ``P90_PAIRS``, ``P99_PAIRS``,
+    approximate quantiles of pairs per crash whose ranks are within 1/10,000
+    of exact.  This is what sizes salting and shuffle partitions for the
+    crash joins; the quantile sketches merge in a bounded buffer.
+    """
+    per_crash = crash_row_counts(persons, units, charges, damages)
+    pairs = F.col("UNIT_PERSON_PAIRS")
+    quantiles = F.percentile_approx(pairs, [0.5, 0.9, 0.99], FANOUT_ACCURACY)
+    summary = per_crash.agg(
+        F.count(F.lit(1)).alias("CRASHES"),
+        F.coalesce(F.sum(pairs), F.lit(0)).cast("bigint").alias("TOTAL_PAIRS"),
+        F.max(pairs).alias("MAX_PAIRS"),
+        quantiles.alias("_q"),
+    )
+    share = F.when(F.col("TOTAL_PAIRS") > 0, F.col("MAX_PAIRS") / F.col("TOTAL_PAIRS"))
+    return summary.select(
+        "CRASHES", "TOTAL_PAIRS", "MAX_PAIRS", share.alias("TOP_CRASH_SHARE"),
+        F.col("_q")[0].alias("P50_PAIRS"), F.col("_q")[1].alias("P90_PAIRS"), F.col("_q")[2].alias("P99_PAIRS"),
+    )

@@ -7,6 +7,7 @@ import random
 
 from pyspark.sql import functions as F
 
+from roadstats import jobs
 from roadstats.functions import decimal_value, first_digits, integer_part, level_above
 from roadstats.operators import (
     approx_common_keys,
@@ -21,7 +22,7 @@ from roadstats.operators import (
     skew_join,
     top_k,
 )
-from tests.conftest import canon
+from tests.conftest import canon, duck
 
 
 def skewed_sides(spark):
@@ -144,3 +145,21 @@ def test_sketches_within_five_percent(spark):
     b = spark.createDataFrame([(f"c{i}",) for i in range(20000, 50000)] + [(None,)], "k string")
     common = approx_common_keys(a, b, "k", "n").collect()[0].n
     assert abs(common - 10000) <= 500
+
+
+def test_crash_fanout_profile_matches_exact_counts(spark, odd):
+    got = jobs.crash_fanout_profile(spark, odd).collect()[0]
+    con = duck(odd)
+    exact = con.execute("""
+        WITH ids AS (SELECT CRASH_ID, 'P' s FROM primary_person UNION ALL SELECT CRASH_ID, 'U' FROM units
+                     UNION ALL SELECT CRASH_ID, 'C' FROM charges UNION ALL SELECT CRASH_ID, 'D' FROM damages),
+        c AS (SELECT CRASH_ID, COUNT(*) FILTER (WHERE s = 'U') * COUNT(*) FILTER (WHERE s = 'P') AS n
+              FROM ids WHERE CRASH_ID IS NOT NULL GROUP BY 1)
+        SELECT COUNT(*), SUM(n), MAX(n), list(n ORDER BY n) FROM c""").fetchone()
+    crashes, total, biggest, values = exact
+    assert (got.CRASHES, got.TOTAL_PAIRS, got.MAX_PAIRS) == (crashes, total, biggest)
+    assert abs(got.TOP_CRASH_SHARE - biggest / total) < 1e-12
+    for q, v in [(0.5, got.P50_PAIRS), (0.9, got.P90_PAIRS), (0.99, got.P99_PAIRS)]:
+        below = sum(1 for x in values if x < v) / crashes
+        at_most = sum(1 for x in values if x <= v) / crashes
+        assert below - 1e-4 <= q <= at_most + 1e-4
