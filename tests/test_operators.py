@@ -42,8 +42,18 @@ def test_skew_join_inner_equals_plain_join(spark):
     plain = left.join(right, "k")
     assert canon(salted.select("k", "a", "b").collect()) == canon(plain.select("k", "a", "b").collect())
     # The hot key really is salted: 300 x 25 pairs over ceil(7500 / 50) buckets, capped at its 300 rows.
-    salts = dict(hot_keys(left, right, "k", 50, 10).collect())
-    assert salts["hot"] == 150
+    salts = {r.k: (r._salts, r._split_left) for r in hot_keys(left, right, "k", 50, 10).collect()}
+    assert salts["hot"] == (150, True)
+
+
+def test_skew_join_splits_the_heavier_side(spark):
+    left, right = skewed_sides(spark)
+    # With the sides swapped the hot key's 300 rows are on the right, so the right side is split.
+    salts = {r.k: (r._salts, r._split_left) for r in hot_keys(right, left, "k", 50, 10).collect()}
+    assert salts["hot"] == (150, False)
+    salted = skew_join(right, left, "k", rows_per_task=50)
+    plain = right.join(left, "k")
+    assert canon(salted.select("k", "a", "b").collect()) == canon(plain.select("k", "a", "b").collect())
 
 
 def test_skew_join_semi_and_anti_equal_plain(spark):

@@ -53,7 +53,7 @@ def test_reports_exact_under_a_hot_crash(spark, skewed, name):
 def test_salted_pair_join_exact_under_a_hot_crash(spark, skewed):
     units = spark.read.parquet(f"{skewed}/units.parquet").select("CRASH_ID", "UNIT_NBR", "VEH_MAKE_ID")
     damages = spark.read.parquet(f"{skewed}/damages.parquet").select("CRASH_ID", "DAMAGED_PROPERTY")
-    salts = dict(hot_keys(units, damages, "CRASH_ID", 5_000, 100).collect())
+    salts = {r.CRASH_ID: r._salts for r in hot_keys(units, damages, "CRASH_ID", 5_000, 100).collect()}
     assert salts.get(HOT, 0) > 1
     pairs = skew_join(units, damages, "CRASH_ID", rows_per_task=5_000)
     got = pairs.groupBy("CRASH_ID", "VEH_MAKE_ID", "DAMAGED_PROPERTY").count()
