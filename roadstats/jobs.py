@@ -461,6 +461,17 @@ def licensed_hit_and_run_streaming(spark: SparkSession, folder: str) -> DataFram
     return S.qualified_count(spark, f"{work}/out")
 
 
+def insured_severe_no_property_damage_streaming(spark: SparkSession, folder: str) -> DataFrame:
+    """Report 9's crash list maintained over damage and unit files arriving as two streams."""
+    work = scratch_path(spark, "insured-severe-stream")
+    damages = S.file_stream(spark, _stream_source(folder, DAMAGES), list(_columns(spark, folder, DAMAGES)))
+    units = S.file_stream(spark, _stream_source(folder, UNITS), list(_columns(spark, folder, UNITS)))
+    flags = S.insured_severe_flags(damages, units)
+    query = S.start(flags, f"{work}/out", f"{work}/checkpoint", mode="update", publish=S.publish_qualified(f"{work}/out"))
+    query.awaitTermination()
+    return S.qualified_crashes(spark, f"{work}/out")
+
+
 def _columns(spark: SparkSession, folder: str, table: str) -> tuple[str, ...]:
     """Column names of a stored table, read from its footer only."""
     return tuple(spark.read.parquet(table_path(folder, table)).columns)

@@ -23,7 +23,7 @@ per-crash rewrites independently.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roadstats.functions import add_numbers, integer_part, level_above, truncate_to_long
@@ -263,12 +263,17 @@ ORDER BY CRASH_COUNT DESC, p.DRVR_ZIP ASC NULLS LAST LIMIT 5
 
 # ---------------------------------------------------------------- report 9
 
-def severe_insured(units: DataFrame, threshold: int = 4) -> DataFrame:
-    """Unit rows with an insurance and a damage scale above ``threshold``."""
+def severe_insured_test(threshold: int = 4) -> Column:
+    """A unit has an insurance and a damage scale above ``threshold``."""
     insured = F.col("FIN_RESP_TYPE_ID").contains("INSURANCE")
     severe = level_above("VEH_DMAG_SCL_1_ID", threshold, DAMAGE_SENTINELS) | level_above(
         "VEH_DMAG_SCL_2_ID", threshold, DAMAGE_SENTINELS)
-    return units.where(insured & severe)
+    return insured & severe
+
+
+def severe_insured(units: DataFrame, threshold: int = 4) -> DataFrame:
+    """Unit rows with an insurance and a damage scale above ``threshold``."""
+    return units.where(severe_insured_test(threshold))
 
 
 def insured_severe_no_property_damage(damages: DataFrame, units: DataFrame) -> DataFrame:

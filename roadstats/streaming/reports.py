@@ -11,24 +11,26 @@ re-run batch overwrites its own output folder, so publishing is idempotent.
 No watermark is set anywhere: rows of a crash may arrive arbitrarily late
 and are never dropped.  The state is therefore one row per make (casualty
 totals), one row in all (male fatalities), or one row per crash that has a
-hit-and-run unit or a licensed person (report 4).
+row passing one of two tests (reports 4 and 9).
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from roadstats.plans.reports import (
     CASUALTY_TOTALS_SQL,
+    INSURED_SEVERE_NO_PROPERTY_DAMAGE_SQL,
     LICENSED_HIT_AND_RUN_COUNT_SQL,
     MALE_FATALITY_COUNT_SQL,
     VALID_LICENCES,
     casualty_totals,
     male_fatality_count,
+    severe_insured_test,
 )
 from roadstats.sources.files import text_schema
 
@@ -36,6 +38,7 @@ from roadstats.sources.files import text_schema
 MALE_FATALITY_COUNT_STREAMING_SQL = MALE_FATALITY_COUNT_SQL
 MAKES_CASUALTY_TOTALS_STREAMING_SQL = CASUALTY_TOTALS_SQL
 LICENSED_HIT_AND_RUN_STREAMING_SQL = LICENSED_HIT_AND_RUN_COUNT_SQL
+INSURED_SEVERE_NO_PROPERTY_DAMAGE_STREAMING_SQL = INSURED_SEVERE_NO_PROPERTY_DAMAGE_SQL
 
 # Input files older than this are still read: arrival time never filters rows.
 MAX_FILE_AGE = "36500d"
@@ -108,34 +111,51 @@ def casualty_totals_stream(units: DataFrame) -> DataFrame:
     return casualty_totals(units)
 
 
-# ------------------------------------------------------------ report 4, live
+# ----------------------------------------------- crashes meeting two tests
 
-def licensed_hit_and_run_flags(units: DataFrame, persons: DataFrame) -> DataFrame:
-    """Per crash, whether a hit-and-run unit and a validly licensed person have arrived (update mode).
+def crash_flags(first: DataFrame, first_test: Column, second: DataFrame, second_test: Column) -> DataFrame:
+    """Per crash, whether a row passing each test has arrived in its stream (update mode).
 
     Both streams are reduced to flag rows and unioned, so rows of a crash may
-    arrive in either table first; the per-crash maxima live in the state
-    store and are partially aggregated before each shuffle.
+    arrive in either table first; the per-crash maxima (``FIRST``,
+    ``SECOND``) live in the state store and are partially aggregated before
+    each shuffle, so a crash with many rows sends few of them.
     """
-    hit_and_run = units.where((F.col("VEH_HNR_FL") == "Y") & F.col("CRASH_ID").isNotNull()).select(
-        "CRASH_ID", F.lit(True).alias("_hnr"), F.lit(False).alias("_licensed"))
-    licensed = persons.where(F.col("DRVR_LIC_TYPE_ID").isin(*VALID_LICENCES) & F.col("CRASH_ID").isNotNull()).select(
-        "CRASH_ID", F.lit(False).alias("_hnr"), F.lit(True).alias("_licensed"))
-    flags = hit_and_run.unionByName(licensed)
-    return flags.groupBy("CRASH_ID").agg(F.max("_hnr").alias("HIT_AND_RUN"), F.max("_licensed").alias("LICENSED"))
+    known = F.col("CRASH_ID").isNotNull()
+    a = first.where(known & first_test).select("CRASH_ID", F.lit(True).alias("_a"), F.lit(False).alias("_b"))
+    b = second.where(known & second_test).select("CRASH_ID", F.lit(False).alias("_a"), F.lit(True).alias("_b"))
+    return a.unionByName(b).groupBy("CRASH_ID").agg(F.max("_a").alias("FIRST"), F.max("_b").alias("SECOND"))
 
 
 def publish_qualified(output: str) -> Callable[[DataFrame, int], None]:
-    """``foreachBatch`` function appending the crashes that now have both flags, one folder per batch."""
+    """``foreachBatch`` function writing the crashes that now meet both tests, one folder per batch."""
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        done = batch.where(F.col("HIT_AND_RUN") & F.col("LICENSED")).select("CRASH_ID")
+        done = batch.where(F.col("FIRST") & F.col("SECOND")).select("CRASH_ID")
         done.write.mode("overwrite").parquet(f"{output.rstrip('/')}/batch={batch_id}")
 
     return publish
 
 
+def qualified_crashes(spark: SparkSession, output: str) -> DataFrame:
+    """Distinct crashes published so far by ``publish_qualified``."""
+    return spark.read.schema("CRASH_ID string").parquet(f"{output.rstrip('/')}/batch=*").distinct()
+
+
+# ------------------------------------------------------------ report 4, live
+
+def licensed_hit_and_run_flags(units: DataFrame, persons: DataFrame) -> DataFrame:
+    """Per crash: a hit-and-run unit has arrived (``FIRST``), a validly licensed person has (``SECOND``)."""
+    return crash_flags(units, F.col("VEH_HNR_FL") == "Y", persons, F.col("DRVR_LIC_TYPE_ID").isin(*VALID_LICENCES))
+
+
 def qualified_count(spark: SparkSession, output: str) -> DataFrame:
     """Report 4's count so far: distinct crashes published by ``publish_qualified``."""
-    published = spark.read.schema("CRASH_ID string").parquet(f"{output.rstrip('/')}/batch=*")
-    return published.agg(F.count_distinct("CRASH_ID").alias("NO_OF_VEHICLES"))
+    return qualified_crashes(spark, output).agg(F.count(F.lit(1)).alias("NO_OF_VEHICLES"))
+
+
+# ------------------------------------------------------------ report 9, live
+
+def insured_severe_flags(damages: DataFrame, units: DataFrame) -> DataFrame:
+    """Per crash: a ``'NONE'`` property note has arrived (``FIRST``), an insured unit damaged above 4 has (``SECOND``)."""
+    return crash_flags(damages, F.col("DAMAGED_PROPERTY") == "NONE", units, severe_insured_test())

@@ -92,6 +92,8 @@ CASES = {
     "male_fatality_count_streaming": (jobs.male_fatality_count_streaming, S.MALE_FATALITY_COUNT_STREAMING_SQL),
     "makes_casualty_totals_streaming": (jobs.makes_casualty_totals_streaming, S.MAKES_CASUALTY_TOTALS_STREAMING_SQL),
     "licensed_hit_and_run_streaming": (jobs.licensed_hit_and_run_streaming, S.LICENSED_HIT_AND_RUN_STREAMING_SQL),
+    "insured_severe_no_property_damage_streaming": (jobs.insured_severe_no_property_damage_streaming,
+                                                    S.INSURED_SEVERE_NO_PROPERTY_DAMAGE_STREAMING_SQL),
 }
 
 

@@ -88,3 +88,25 @@ def test_running_query_picks_up_new_files(spark, odd, scratch_dir):
         assert S.latest_batch(spark, f"{work}/out").collect() == R.male_fatality_count(persons).collect()
     finally:
         query.stop()
+
+
+def test_insured_severe_stream_handles_late_rows_in_either_table(spark, odd, scratch_dir):
+    damages = spark.read.parquet(f"{odd}/damages.parquet")
+    units = spark.read.parquet(f"{odd}/units.parquet")
+    d_src, u_src, work = f"{scratch_dir}/is-damages", f"{scratch_dir}/is-units", f"{scratch_dir}/is"
+    d_parts, u_parts = waves(damages, 2), waves(units, 2)
+
+    def once():
+        flags = S.insured_severe_flags(S.file_stream(spark, d_src, damages.columns),
+                                       S.file_stream(spark, u_src, units.columns))
+        run(flags, work, mode="update", publish=S.publish_qualified(f"{work}/out"))
+
+    # Damage notes arrive first, the units of their crashes later.
+    d_parts[0].write.mode("append").parquet(d_src)
+    u_parts[1].write.mode("append").parquet(u_src)
+    once()
+    d_parts[1].write.mode("append").parquet(d_src)
+    u_parts[0].write.mode("append").parquet(u_src)
+    once()
+    got = S.qualified_crashes(spark, f"{work}/out").collect()
+    assert canon(got) == canon(R.insured_severe_no_property_damage(damages, units).collect())
