@@ -1,9 +1,10 @@
-"""Edge cases of the ten reports on small hand-built tables."""
+"""Edge cases of the reports and their vehicle-level variants on small hand-built tables."""
 
 from __future__ import annotations
 
 from roadstats.plans import reports as R
-from tests.rows import charges, damages, persons, units
+from roadstats.plans import vehicles as V
+from tests.rows import charges, damages, persons, table, units
 
 
 def one(df):
@@ -172,3 +173,56 @@ def test_null_state_takes_a_top_slot_but_matches_nothing(spark):
     u = units(spark, {"CRASH_ID": "1", "VEH_MAKE_ID": "FORD", "VEH_COLOR_ID": "BLK"})
     # 24 listed states with 3 licensed persons each: 72 triples.
     assert [tuple(r) for r in R.top_makes_speeding(c, p, u).collect()] == [("FORD", 72)]
+
+
+def test_vehicle_level_hit_and_run_needs_the_units_own_driver(spark):
+    u = units(spark, {"CRASH_ID": "1", "UNIT_NBR": "1", "VEH_HNR_FL": "Y"},
+              {"CRASH_ID": "1", "UNIT_NBR": "1", "VEH_HNR_FL": "Y"},
+              {"CRASH_ID": "1", "UNIT_NBR": "2", "VEH_HNR_FL": "Y"},
+              {"CRASH_ID": "2", "UNIT_NBR": "1", "VEH_HNR_FL": "N"})
+    p = persons(spark, {"CRASH_ID": "1", "UNIT_NBR": "1", "PRSN_TYPE_ID": "DRIVER", "DRVR_LIC_TYPE_ID": "DRIVER LICENSE"},
+                {"CRASH_ID": "1", "UNIT_NBR": "2", "PRSN_TYPE_ID": "PASSENGER/OCCUPANT",
+                 "DRVR_LIC_TYPE_ID": "DRIVER LICENSE"},
+                {"CRASH_ID": "2", "UNIT_NBR": "1", "PRSN_TYPE_ID": "DRIVER", "DRVR_LIC_TYPE_ID": "DRIVER LICENSE"})
+    # Unit 1 of crash 1 counts once despite its repeated row; unit 2's licensed person is a passenger.
+    assert one(V.hit_and_run_vehicles_licensed_driver(u, p)) == 1
+
+
+def test_vehicle_level_makes_count_vehicles_not_pairs(spark):
+    killed = {"PRSN_TYPE_ID": "DRIVER", "PRSN_INJRY_SEV_ID": "KILLED", "PRSN_AIRBAG_ID": "NOT DEPLOYED"}
+    u = units(spark, {"CRASH_ID": "1", "UNIT_NBR": "1", "VEH_MAKE_ID": "A"},
+              {"CRASH_ID": "1", "UNIT_NBR": "1", "VEH_MAKE_ID": "B"},
+              {"CRASH_ID": "1", "UNIT_NBR": "2", "VEH_MAKE_ID": "A"},
+              {"CRASH_ID": "2", "UNIT_NBR": "1", "VEH_MAKE_ID": "NA"})
+    p = persons(spark, {"CRASH_ID": "1", "UNIT_NBR": "1", **killed}, {"CRASH_ID": "1", "UNIT_NBR": "1", **killed},
+                {"CRASH_ID": "2", "UNIT_NBR": "1", **killed})
+    # Vehicle (1, 1) is recorded with two makes and counts for both; unit 2 had no killed driver.
+    got = [tuple(r) for r in V.top_makes_driver_killed_no_airbag(u, p).collect()]
+    assert got == [("A", 1), ("B", 1)]
+
+
+def test_speeding_charges_follow_the_person_charged(spark):
+    c = charges(spark, {"CRASH_ID": "1", "UNIT_NBR": "1", "PRSN_NBR": "1", "CHARGE": "SPEEDING"},
+                {"CRASH_ID": "1", "UNIT_NBR": "1", "PRSN_NBR": "1", "CHARGE": "UNSAFE SPEED"},
+                {"CRASH_ID": "1", "UNIT_NBR": "2", "PRSN_NBR": "1", "CHARGE": "SPEEDING"},
+                {"CRASH_ID": "1", "UNIT_NBR": "1", "PRSN_NBR": "1", "CHARGE": "speeding"})
+    p = persons(spark, {"CRASH_ID": "1", "UNIT_NBR": "1", "PRSN_NBR": "1", "DRVR_LIC_STATE_ID": "TX"},
+                {"CRASH_ID": "1", "UNIT_NBR": "1", "PRSN_NBR": "1", "DRVR_LIC_STATE_ID": "TX"},
+                {"CRASH_ID": "1", "UNIT_NBR": "2", "PRSN_NBR": "1", "DRVR_LIC_STATE_ID": None})
+    got = [tuple(r) for r in V.top_states_by_speeding_charges(c, p).collect()]
+    assert got == [("TX", 2, 1), (None, 1, 2)]
+
+
+def test_licence_conditions_count_vehicles_once(spark):
+    u = units(spark, {"CRASH_ID": "1", "UNIT_NBR": "1", "VEH_HNR_FL": "Y"},
+              {"CRASH_ID": "1", "UNIT_NBR": "1", "VEH_HNR_FL": "N"},
+              {"CRASH_ID": "1", "UNIT_NBR": "2", "VEH_HNR_FL": None})
+    e = table(spark, ["CRASH_ID", "UNIT_NBR", "DRVR_LIC_ENDORS_ID"],
+              [{"CRASH_ID": "1", "UNIT_NBR": "1", "DRVR_LIC_ENDORS_ID": "MOTORCYCLE"},
+               {"CRASH_ID": "1", "UNIT_NBR": "1", "DRVR_LIC_ENDORS_ID": "MOTORCYCLE"},
+               {"CRASH_ID": "1", "UNIT_NBR": "2", "DRVR_LIC_ENDORS_ID": "MOTORCYCLE"},
+               {"CRASH_ID": "9", "UNIT_NBR": "1", "DRVR_LIC_ENDORS_ID": "MOTORCYCLE"}])
+    r = table(spark, ["CRASH_ID", "UNIT_NBR", "DRVR_LIC_RESTRIC_ID"],
+              [{"CRASH_ID": "1", "UNIT_NBR": "2", "DRVR_LIC_RESTRIC_ID": None}])
+    got = sorted((tuple(x) for x in V.hit_and_run_by_licence_condition(u, e, r).collect()), key=repr)
+    assert got == sorted([("ENDORSEMENT", "MOTORCYCLE", 2, 1), ("RESTRICTION", None, 1, 0)], key=repr)
