@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadstats.plans import reports as R
-from roadstats.sources.files import csv_scan, load_dataset
+from roadstats.sources.files import csv_scan, load_dataset, text_schema
 from roadstats.sources.sinks import csv_sink
 from roadstats.sources.staging import stage
 from roadstats.tables import CHARGES, DAMAGES, INPUT_TABLES, PERSONS, UNITS, check_required_columns
@@ -113,9 +113,14 @@ def write_report(n: int, tables: Mapping[str, DataFrame], root: str) -> DataFram
 
 
 def written_rows(spark: SparkSession, root: str, numbers: list[int]) -> DataFrame:
-    """``REPORT``, ``ROWS``: data rows found in each written report folder."""
+    """``REPORT``, ``ROWS``: data rows found in each written report folder.
+
+    The folders are read with a fixed one-column schema, since only their
+    rows are counted; this skips a header-reading job per folder.
+    """
+    first_column = text_schema(["_first"])
     parts = [
-        csv_scan(spark, report_folder(root, n)).agg(F.count(F.lit(1)).alias("ROWS"))
+        csv_scan(spark, report_folder(root, n), schema=first_column).agg(F.count(F.lit(1)).alias("ROWS"))
         .select(F.lit(n).cast("int").alias("REPORT"), "ROWS")
         for n in numbers
     ]
