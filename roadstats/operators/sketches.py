@@ -64,4 +64,5 @@ def approx_common_keys(a: DataFrame, b: DataFrame, key: str, alias: str,
         F.theta_union_agg("_b", lg_entries).alias("_b"),
     )
     both = F.theta_intersection(F.col("_a"), F.col("_b"))
-    return merged.select(F.theta_sketch_estimate(both).cast("double").alias(alias))
+    estimate = F.coalesce(F.theta_sketch_estimate(both).cast("double"), F.lit(0.0))
+    return merged.select(estimate.alias(alias))

@@ -173,3 +173,10 @@ def test_crash_fanout_profile_matches_exact_counts(spark, odd):
         below = sum(1 for x in values if x < v) / crashes
         at_most = sum(1 for x in values if x <= v) / crashes
         assert below - 1e-4 <= q <= at_most + 1e-4
+
+
+def test_common_key_estimate_of_empty_sides_is_zero(spark):
+    empty = spark.createDataFrame([], "k string")
+    some = spark.createDataFrame([("a",), (None,)], "k string")
+    assert approx_common_keys(empty, empty, "k", "n").collect()[0].n == 0.0
+    assert approx_common_keys(some, empty, "k", "n").collect()[0].n == 0.0
