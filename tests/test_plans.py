@@ -24,7 +24,12 @@ def test_report_plans_have_no_python_or_cartesian_steps(spark, sf0001, n):
 
 
 @pytest.mark.parametrize("job", [jobs.join_using, jobs.join_on_expression, jobs.join_three_way,
-                                 jobs.pair_count_by_key, jobs.groups_without, jobs.crash_row_counts])
+                                 jobs.pair_count_by_key, jobs.groups_without, jobs.crash_row_counts,
+                                 jobs.hit_and_run_vehicles_licensed_driver, jobs.top_makes_driver_killed_no_airbag,
+                                 jobs.top_states_by_speeding_charges, jobs.hit_and_run_by_licence_condition,
+                                 jobs.code_variant_misses, jobs.repeated_rows, jobs.crash_fanout_profile,
+                                 jobs.approx_distinct_crashes_by_state, jobs.licensed_hit_and_run_count_approx],
+                         ids=lambda j: j.__name__)
 def test_crash_join_plans_have_no_python_or_cartesian_steps(spark, sf0001, job):
     text = plan_text(job(spark, sf0001))
     for op in FORBIDDEN:
