@@ -23,7 +23,7 @@ per-crash rewrites independently.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from roadstats.functions import add_numbers, integer_part, level_above, truncate_to_long
@@ -157,8 +157,9 @@ def persons_by_state_without_females(persons: DataFrame) -> DataFrame:
     """Person rows per licence state among crashes with no row whose gender is exactly ``'FEMALE'``.
 
     Persons are first reduced to one row per (crash, state) with a female
-    flag, so the crash-level test and the anti join work on small rows even
-    for a crash holding a large share of the table.
+    flag by a partially aggregated group-by; the crash-level test is then a
+    window over those reduced rows, so a crash holding a large share of the
+    table contributes only one row per state to its window partition.
     """
     female = F.coalesce(F.col("PRSN_GNDR_ID") == "FEMALE", F.lit(False))
     per_state = (
@@ -166,8 +167,8 @@ def persons_by_state_without_females(persons: DataFrame) -> DataFrame:
         .groupBy(CRASH, STATE)
         .agg(F.count(F.lit(1)).alias("_n"), F.max(female).alias("_female"))
     )
-    with_female = per_state.where("_female").select(CRASH).distinct()
-    kept = per_state.join(with_female, CRASH, "left_anti")
+    crash_has_female = F.max("_female").over(Window.partitionBy(CRASH))
+    kept = per_state.withColumn("_crash_female", crash_has_female).where(~F.col("_crash_female"))
     return kept.groupBy(STATE).agg(F.sum("_n").alias("accident_count"))
 
 
