@@ -27,6 +27,8 @@ def parse_args(argv: list[str]) -> argparse.Namespace:
                         help="location of one input table; repeat for each table")
     parser.add_argument("--output", required=True, help="root folder; report N goes to <root>/N")
     parser.add_argument("--format", default="csv", help="input format (csv, parquet, orc, ...)")
+    parser.add_argument("--cache-inputs", action="store_true",
+                        help="parse each input once for a full run (useful for CSV inputs)")
     mode = parser.add_mutually_exclusive_group()
     mode.add_argument("--report", help="run only this report, 1 to 10")
     mode.add_argument("--resume", action="store_true", help="finish an interrupted run")
@@ -52,7 +54,8 @@ def main(argv: list[str], spark: SparkSession | None = None) -> list[tuple[int,
     elif args.resume:
         summary = batch.resume_reports(session, args.locations, args.output, fmt=args.format)
     else:
-        summary = batch.run_reports(session, args.locations, args.output, fmt=args.format)
+        summary = batch.run_reports(session, args.locations, args.output, fmt=args.format,
+                                    cache_inputs=args.cache_inputs)
     rows = sorted((r.REPORT, r.ROWS) for r in summary.collect())
     for number, count in rows:
         print(f"report {number}: {count} rows")

@@ -13,6 +13,7 @@ from __future__ import annotations
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,7 +21,15 @@ from roadstats.plans import reports as R
 from roadstats.sources.files import csv_scan, load_dataset, text_schema
 from roadstats.sources.sinks import csv_sink
 from roadstats.sources.staging import stage
-from roadstats.tables import CHARGES, DAMAGES, INPUT_TABLES, PERSONS, UNITS, check_required_columns
+from roadstats.tables import (
+    CHARGES,
+    DAMAGES,
+    INPUT_TABLES,
+    PERSONS,
+    REQUIRED_COLUMNS,
+    UNITS,
+    check_required_columns,
+)
 
 
 @dataclass(frozen=True)
@@ -136,15 +145,29 @@ def open_inputs(spark: SparkSession, locations: Mapping[str, str], fmt: str, nam
     return tables
 
 
-def run_reports(spark: SparkSession, locations: Mapping[str, str], root: str, fmt: str = "csv") -> DataFrame:
+def run_reports(spark: SparkSession, locations: Mapping[str, str], root: str, fmt: str = "csv",
+                cache_inputs: bool = False) -> DataFrame:
     """Run reports 1 to 10 in order, writing each folder; a failure stops the run.
 
     All six inputs are bound and checked for their required columns before
-    the first report runs.
+    the first report runs.  With ``cache_inputs`` the columns the reports
+    read are kept (memory, spilling to disk) for the run and released after
+    it, so each table is parsed once instead of once per report: worth it
+    for text inputs such as CSV, where parsing dominates; columnar inputs
+    are cheaper to re-read than to cache.
     """
     tables = open_inputs(spark, locations, fmt, INPUT_TABLES)
-    for n in REPORTS:
-        write_report(n, tables, root)
+    cached = []
+    if cache_inputs:
+        for name, columns in REQUIRED_COLUMNS.items():
+            tables[name] = tables[name].select(*columns).persist(StorageLevel.MEMORY_AND_DISK)
+            cached.append(tables[name])
+    try:
+        for n in REPORTS:
+            write_report(n, tables, root)
+    finally:
+        for df in cached:
+            df.unpersist()
     return written_rows(spark, root, list(REPORTS))
 
 

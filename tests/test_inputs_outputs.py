@@ -185,7 +185,7 @@ def test_full_run_over_csv_inputs(spark, odd, scratch_dir):
         inputs[name] = f"{scratch_dir}/csv-dataset/{name}"
         csv_sink(spark.read.parquet(f"{odd}/{name}.parquet"), inputs[name])
     root = f"{scratch_dir}/csv-run"
-    summary = main([f"--input={n}={p}" for n, p in inputs.items()] + ["--output", root], spark)
+    summary = main([f"--input={n}={p}" for n, p in inputs.items()] + ["--output", root, "--cache-inputs"], spark)
     assert [n for n, _ in summary] == list(range(1, 11))
     tables = {n: csv_scan(spark, p) for n, p in inputs.items()}
     for n, rows in summary:
