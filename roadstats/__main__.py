@@ -1,7 +1,7 @@
 """Command-line entry point for report runs.
 
     python -m roadstats --input primary_person=hdfs:///crashes/persons \\
-        --input units=hdfs:///crashes/units ... --output hdfs:///reports [--report N | --resume] [--format csv]
+        --input units=hdfs:///crashes/units ... --output hdfs:///reports [--report N | --resume] [--format csv] [--cache-inputs]
 
 or ``spark-submit --py-files roadstats.zip roadstats/__main__.py ...`` on a
 cluster; the session comes from the submitting environment.
