@@ -1,7 +1,7 @@
 """Command-line entry point for report runs.
 
     python -m roadstats --input primary_person=hdfs:///crashes/persons \\
-        --input units=hdfs:///crashes/units ... --output hdfs:///reports [--report N | --resume] [--format csv] [--cache-inputs]
+        --input units=hdfs:///crashes/units ... --output hdfs:///reports [--report N | --resume] [--format csv] [--[no-]cache-inputs]
 
 or ``spark-submit --py-files roadstats.zip roadstats/__main__.py ...`` on a
 cluster; the session comes from the submitting environment.
@@ -27,8 +27,8 @@ def parse_args(argv: list[str]) -> argparse.Namespace:
                         help="location of one input table; repeat for each table")
     parser.add_argument("--output", required=True, help="root folder; report N goes to <root>/N")
     parser.add_argument("--format", default="csv", help="input format (csv, parquet, orc, ...)")
-    parser.add_argument("--cache-inputs", action="store_true",
-                        help="parse each input once for a full run (useful for CSV inputs)")
+    parser.add_argument("--cache-inputs", action=argparse.BooleanOptionalAction, default=None,
+                        help="parse each input once for a full run (default: on for CSV inputs)")
     mode = parser.add_mutually_exclusive_group()
     mode.add_argument("--report", help="run only this report, 1 to 10")
     mode.add_argument("--resume", action="store_true", help="finish an interrupted run")

@@ -146,7 +146,7 @@ def open_inputs(spark: SparkSession, locations: Mapping[str, str], fmt: str, nam
 
 
 def run_reports(spark: SparkSession, locations: Mapping[str, str], root: str, fmt: str = "csv",
-                cache_inputs: bool = False) -> DataFrame:
+                cache_inputs: bool | None = None) -> DataFrame:
     """Run reports 1 to 10 in order, writing each folder; a failure stops the run.
 
     All six inputs are bound and checked for their required columns before
@@ -154,8 +154,10 @@ def run_reports(spark: SparkSession, locations: Mapping[str, str], root: str, fm
     read are kept (memory, spilling to disk) for the run and released after
     it, so each table is parsed once instead of once per report: worth it
     for text inputs such as CSV, where parsing dominates; columnar inputs
-    are cheaper to re-read than to cache.
+    are cheaper to re-read than to cache.  Left unset, it is on for CSV.
     """
+    if cache_inputs is None:
+        cache_inputs = fmt == "csv"
     tables = open_inputs(spark, locations, fmt, INPUT_TABLES)
     cached = []
     if cache_inputs:
