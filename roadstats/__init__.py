@@ -8,6 +8,7 @@ DataFrame; reading inputs and writing CSV folders are separate steps.
 Modules:
 
 * ``roadstats.tables``      table names, required columns, opening a dataset
+* ``roadstats.settings``    session settings sized to the input
 * ``roadstats.functions``   lenient parsing of numbers stored as text
 * ``roadstats.operators``   top-k, rank slices, per-group leaders, group
                             absence, skew-safe joins, per-crash pair counts,
@@ -17,6 +18,8 @@ Modules:
                             batch runner and its resume
 * ``roadstats.streaming``   reports kept current while input files arrive
 * ``roadstats.jobs``        every query as ``(spark, folder) -> DataFrame``
+
+``python -m roadstats`` runs the reports from a shell.
 """
 
-__all__ = ["tables", "functions", "operators", "sources", "plans", "streaming", "jobs"]
+__all__ = ["tables", "settings", "functions", "operators", "sources", "plans", "streaming", "jobs"]
