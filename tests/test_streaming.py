@@ -4,7 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
+from roadstats import jobs
 from roadstats.plans import reports as R
+from roadstats.settings import cluster_settings
 from roadstats.streaming import reports as S
 from tests.conftest import canon
 
@@ -110,3 +112,15 @@ def test_insured_severe_stream_handles_late_rows_in_either_table(spark, odd, scr
     once()
     got = S.qualified_crashes(spark, f"{work}/out").collect()
     assert canon(got) == canon(R.insured_severe_no_property_damage(damages, units).collect())
+
+
+def test_recommended_state_store_runs_the_live_report(spark, sf0001):
+    key = "spark.sql.streaming.stateStore.providerClass"
+    previous = spark.conf.get(key)
+    try:
+        spark.conf.set(key, cluster_settings(0, 1)[key])
+        got = jobs.licensed_hit_and_run_streaming(spark, sf0001).collect()
+    finally:
+        spark.conf.set(key, previous)
+    tables = {t: spark.read.parquet(f"{sf0001}/{t}.parquet") for t in ("units", "primary_person")}
+    assert got == R.licensed_hit_and_run_count(tables["units"], tables["primary_person"]).collect()
