@@ -191,3 +191,13 @@ def test_full_run_over_csv_inputs(spark, odd, scratch_dir):
     for n, rows in summary:
         assert len(data_files(f"{root}/{n}")) == 1
         assert rows == B.build_report(n, tables).count()
+
+
+@pytest.mark.parametrize("fmt", ["orc", "json", "parquet"])
+def test_other_formats_load_as_the_same_text_table(spark, odd, scratch_dir, fmt):
+    damages = spark.read.parquet(f"{odd}/damages.parquet")
+    target = f"{scratch_dir}/damages-{fmt}"
+    damages.write.format(fmt).save(target)
+    loaded = load_dataset(spark, {"damages": target}, fmt=fmt, names=("damages",))["damages"]
+    assert sorted(loaded.dtypes) == sorted(damages.dtypes)
+    assert canon(loaded.select(*damages.columns).collect()) == canon(damages.collect())
