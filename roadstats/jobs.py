@@ -473,6 +473,6 @@ def insured_severe_no_property_damage_streaming(spark: SparkSession, folder: str
 
 
 def _columns(spark: SparkSession, folder: str, table: str) -> tuple[str, ...]:
-    """Column names of a stored table, read from its footer only."""
-    return tuple(spark.read.parquet(table_path(folder, table)).columns)
+    """Column names of a stored table (its schema is read once per application)."""
+    return tuple(open_tables(spark, folder, [table])[table].columns)
 
