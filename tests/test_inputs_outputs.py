@@ -7,6 +7,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from roadstats import jobs
 from roadstats.plans import batch as B
 from roadstats.plans.inputs import dataset_load, required_columns_check
 from roadstats.settings import MAX_SHUFFLE_PARTITIONS, cluster_settings, shuffle_partitions
@@ -201,3 +202,13 @@ def test_other_formats_load_as_the_same_text_table(spark, odd, scratch_dir, fmt)
     loaded = load_dataset(spark, {"damages": target}, fmt=fmt, names=("damages",))["damages"]
     assert sorted(loaded.dtypes) == sorted(damages.dtypes)
     assert canon(loaded.select(*damages.columns).collect()) == canon(damages.collect())
+
+
+def test_report_jobs_write_under_the_configured_root(spark, odd, scratch_dir):
+    root = f"{scratch_dir}/configured-root"
+    spark.conf.set("spark.roadstats.output.dir", root)
+    try:
+        rows = jobs.two_wheeler_count(spark, odd).collect()
+    finally:
+        spark.conf.unset("spark.roadstats.output.dir")
+    assert [tuple(r) for r in csv_scan(spark, f"{root}/2").collect()] == [(str(rows[0][0]),)]
