@@ -28,7 +28,7 @@ def parse_args(argv: list[str]) -> argparse.Namespace:
     parser.add_argument("--output", required=True, help="root folder; report N goes to <root>/N")
     parser.add_argument("--format", default="csv", help="input format (csv, parquet, orc, ...)")
     parser.add_argument("--cache-inputs", action=argparse.BooleanOptionalAction, default=None,
-                        help="parse each input once for a full run (default: on for CSV inputs)")
+                        help="parse each input once for a full or resumed run (default: on for CSV inputs)")
     mode = parser.add_mutually_exclusive_group()
     mode.add_argument("--report", help="run only this report, 1 to 10")
     mode.add_argument("--resume", action="store_true", help="finish an interrupted run")
@@ -52,7 +52,8 @@ def main(argv: list[str], spark: SparkSession | None = None) -> list[tuple[int,
     if args.report is not None:
         summary = batch.run_report(session, args.report, args.locations, args.output, fmt=args.format)
     elif args.resume:
-        summary = batch.resume_reports(session, args.locations, args.output, fmt=args.format)
+        summary = batch.resume_reports(session, args.locations, args.output, fmt=args.format,
+                                       cache_inputs=args.cache_inputs)
     else:
         summary = batch.run_reports(session, args.locations, args.output, fmt=args.format,
                                     cache_inputs=args.cache_inputs)

@@ -145,6 +145,22 @@ def open_inputs(spark: SparkSession, locations: Mapping[str, str], fmt: str, nam
     return tables
 
 
+def _write_all(numbers: list[int], tables: dict[str, DataFrame], root: str, cache_inputs: bool) -> None:
+    """Write the listed reports in order, optionally over cached input columns released afterwards."""
+    cached = []
+    if cache_inputs:
+        for name, columns in REQUIRED_COLUMNS.items():
+            if name in tables:
+                tables[name] = tables[name].select(*columns).persist(StorageLevel.MEMORY_AND_DISK)
+                cached.append(tables[name])
+    try:
+        for n in numbers:
+            write_report(n, tables, root)
+    finally:
+        for df in cached:
+            df.unpersist()
+
+
 def run_reports(spark: SparkSession, locations: Mapping[str, str], root: str, fmt: str = "csv",
                 cache_inputs: bool | None = None) -> DataFrame:
     """Run reports 1 to 10 in order, writing each folder; a failure stops the run.
@@ -156,20 +172,8 @@ def run_reports(spark: SparkSession, locations: Mapping[str, str], root: str, fm
     for text inputs such as CSV, where parsing dominates; columnar inputs
     are cheaper to re-read than to cache.  Left unset, it is on for CSV.
     """
-    if cache_inputs is None:
-        cache_inputs = fmt == "csv"
     tables = open_inputs(spark, locations, fmt, INPUT_TABLES)
-    cached = []
-    if cache_inputs:
-        for name, columns in REQUIRED_COLUMNS.items():
-            tables[name] = tables[name].select(*columns).persist(StorageLevel.MEMORY_AND_DISK)
-            cached.append(tables[name])
-    try:
-        for n in REPORTS:
-            write_report(n, tables, root)
-    finally:
-        for df in cached:
-            df.unpersist()
+    _write_all(list(REPORTS), tables, root, fmt == "csv" if cache_inputs is None else cache_inputs)
     return written_rows(spark, root, list(REPORTS))
 
 
@@ -199,16 +203,18 @@ def folder_state(spark: SparkSession, path: str) -> str:
     return "partial"
 
 
-def resume_reports(spark: SparkSession, locations: Mapping[str, str], root: str, fmt: str = "csv") -> DataFrame:
+def resume_reports(spark: SparkSession, locations: Mapping[str, str], root: str, fmt: str = "csv",
+                   cache_inputs: bool | None = None) -> DataFrame:
     """Finish an interrupted run: rewrite every report whose folder is missing or incomplete.
 
     Complete folders are kept, since the inputs are unchanged; a partial one
     is replaced whole by Spark's overwrite, which leaves no stray part file.
+    Only the tables the remaining reports read are opened; ``cache_inputs``
+    works as for ``run_reports``.
     """
     todo = [n for n in REPORTS if folder_state(spark, report_folder(root, n)) != "complete"]
     if todo:
         needed = tuple(sorted({t for n in todo for t in REPORTS[n].inputs}, key=INPUT_TABLES.index))
         tables = open_inputs(spark, locations, fmt, needed)
-        for n in todo:
-            write_report(n, tables, root)
+        _write_all(todo, tables, root, fmt == "csv" if cache_inputs is None else cache_inputs)
     return written_rows(spark, root, list(REPORTS))

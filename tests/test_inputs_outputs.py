@@ -192,6 +192,11 @@ def test_full_run_over_csv_inputs(spark, odd, scratch_dir):
     for n, rows in summary:
         assert len(data_files(f"{root}/{n}")) == 1
         assert rows == B.build_report(n, tables).count()
+    with open(f"{root}/3/part-99999-stray.csv", "w") as fh:
+        fh.write("VEH_MAKE_ID\n")  # a leftover file from a cut-off rewrite
+    resumed = main([f"--input={n}={p}" for n, p in inputs.items()] + ["--output", root, "--resume"], spark)
+    assert resumed == summary
+    assert len(data_files(f"{root}/3")) == 1
 
 
 @pytest.mark.parametrize("fmt", ["orc", "json", "parquet"])
