@@ -217,3 +217,15 @@ def test_report_jobs_write_under_the_configured_root(spark, odd, scratch_dir):
     finally:
         spark.conf.unset("spark.roadstats.output.dir")
     assert [tuple(r) for r in csv_scan(spark, f"{root}/2").collect()] == [(str(rows[0][0]),)]
+
+
+def test_a_failing_report_stops_the_run_and_keeps_earlier_folders(spark, odd, scratch_dir, monkeypatch):
+    def broken(*tables):
+        raise RuntimeError("report failed")
+
+    monkeypatch.setitem(B.REPORTS, 5, B.Report(5, "top_state_without_females", ("primary_person",), broken))
+    root = f"{scratch_dir}/stopped"
+    with pytest.raises(RuntimeError, match="report failed"):
+        B.run_reports(spark, dataset_paths(odd), root, fmt="parquet")
+    assert sorted(os.listdir(root), key=int) == ["1", "2", "3", "4"]
+    assert all(B.folder_state(spark, f"{root}/{n}") == "complete" for n in (1, 2, 3, 4))
