@@ -229,3 +229,11 @@ def test_a_failing_report_stops_the_run_and_keeps_earlier_folders(spark, odd, sc
         B.run_reports(spark, dataset_paths(odd), root, fmt="parquet")
     assert sorted(os.listdir(root), key=int) == ["1", "2", "3", "4"]
     assert all(B.folder_state(spark, f"{root}/{n}") == "complete" for n in (1, 2, 3, 4))
+
+
+def test_one_report_needs_only_its_own_tables(spark, odd, scratch_dir):
+    only_units = {"units": f"{odd}/units.parquet"}
+    summary = B.run_report(spark, 2, only_units, f"{scratch_dir}/units-only", fmt="parquet")
+    assert [tuple(r) for r in summary.collect()] == [(2, 1)]
+    with pytest.raises(MissingInputError, match="primary_person"):
+        B.run_report(spark, 3, only_units, f"{scratch_dir}/units-only", fmt="parquet")
