@@ -237,3 +237,16 @@ def test_one_report_needs_only_its_own_tables(spark, odd, scratch_dir):
     assert [tuple(r) for r in summary.collect()] == [(2, 1)]
     with pytest.raises(MissingInputError, match="primary_person"):
         B.run_report(spark, 3, only_units, f"{scratch_dir}/units-only", fmt="parquet")
+
+
+def test_csv_inputs_keep_values_as_stored(spark, scratch_dir):
+    folder = f"{scratch_dir}/raw-csv"
+    os.makedirs(folder)
+    with open(f"{folder}/part-0.csv", "w") as fh:
+        # Made-up rows: a sentinel, a leading zero, surrounding spaces, an empty field and a quoted comma.
+        fh.write('CRASH_ID,DRVR_ZIP,PRSN_GNDR_ID,DEATH_CNT\n')
+        fh.write('0012,NA, FEMALE ,\n')
+        fh.write('13,"01234, X",MALE,3\n')
+    table = load_dataset(spark, {"primary_person": folder}, fmt="csv", names=("primary_person",))["primary_person"]
+    assert table.dtypes == [(c, "string") for c in ("CRASH_ID", "DRVR_ZIP", "PRSN_GNDR_ID", "DEATH_CNT")]
+    assert sorted(tuple(r) for r in table.collect()) == [("0012", "NA", " FEMALE ", None), ("13", "01234, X", "MALE", "3")]
