@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from roadstats.sources.staging import stage
 
 # A run of neighbouring keys of one source holds about this many documents.
-ROWS_PER_RUN = 100_000
+ROWS_PER_RUN = 5_000
 # A source is repeated at most this often.
 MOST_EPOCHS = 2.0
 

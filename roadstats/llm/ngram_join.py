@@ -5,17 +5,20 @@ a threshold; linked documents form classes.  The join is exact: no candidate
 is sampled, capped or dropped.
 
 1. Documents with equal sets share one key and are compared once.
-2. A global order of shingles, rarest first, comes from a table of counts over
-   all documents with a fixed number of slots.  Any order gives right results;
-   this one keeps common passages out of the way.
-3. Two sets can only reach the threshold if they share one of their first few
-   shingles in that order.  Sets that do, directly or through others, form a
-   family; all other sets are done.
+2. Fingerprints of all shingles, dealt out by hash range, show which shingles
+   more than one set may hold.  The answer is kept as a bit table of fixed size.
+   A set with too many shingles of its own can't link with any other and is done.
+3. A global order puts the rarest shingles of the remaining sets first.  Sets can
+   only reach the threshold if they share one of their first few shingles in that
+   order.  Sets that do, directly or through others, form a family.
 4. In each family the sets are stored in a prefix tree.  One walk over the tree
    counts overlaps with all sets at once, sharing the count of a common
    beginning, and leaves out subtrees whose remaining length cannot reach the
    threshold.  A large family is dealt out in blocks, every pair of blocks being
    one group of bounded size.
+
+Both tables only save work: a table too small for the corpus leaves more sets
+to compare, with the same result.
 """
 
 from __future__ import annotations
@@ -31,8 +34,13 @@ from roadstats.llm.components import connected_components
 from roadstats.llm.words import mix, shingle_sets, split_words
 from roadstats.sources.staging import stage
 
-# Slots of the table that counts shingles to order them; its size does not depend on the data.
-COUNT_SLOTS = 1 << 20
+# Binary logarithm of the bits that tell shared shingles from single ones (8 MB);
+# about ten bits per shared shingle let few single ones pass.
+SHARED_BITS = 26
+# Binary logarithm of the slots that count shingles to order them, one byte each.
+COUNT_BITS = 22
+# Shingles gathered before their fingerprints are sent off.
+_GATHER = 1 << 22
 _PIECE = 1 << 14
 # A block of a family holds about this many sets and shingles.
 BLOCK_SETS = 512
@@ -41,8 +49,9 @@ BLOCK_SHINGLES = 1 << 20
 _CELLS = 1 << 24
 
 
-def _ints(values: np.ndarray) -> pa.Array:
-    return pa.array(np.ascontiguousarray(values).view(np.int64))
+def _top(hashes: np.ndarray, bits: int) -> np.ndarray:
+    """The leading bits of 64-bit hashes."""
+    return (hashes >> np.uint64(64 - bits)).astype(np.int64)
 
 
 def _set_key(shingles: np.ndarray) -> int:
@@ -51,34 +60,110 @@ def _set_key(shingles: np.ndarray) -> int:
     return int(mix(np.array([total], dtype=np.uint64)).view(np.int64)[0])
 
 
-def _describe(width: int, slots: int):
-    """One row per document with its set's size and key; then the partition's shingle counts in pieces."""
+def _binary(column: pa.Array) -> list[np.ndarray]:
+    return [np.frombuffer(value.as_buffer(), dtype=np.uint64) for value in column]
+
+
+def _fingerprints(width: int, range_bits: int):
+    """32-bit fingerprints of all shingles by hash range; one that occurs again in the same partition comes twice."""
+
+    def send(sets: list[np.ndarray]) -> pa.RecordBatch:
+        hashes = np.sort(np.concatenate(sets))
+        again = np.zeros(len(hashes), dtype=bool)
+        again[2:] = hashes[2:] == hashes[:-2]
+        hashes = hashes[~again]
+        prints = (hashes >> np.uint64(32 - range_bits)).astype(np.uint32)
+        cuts = np.searchsorted(_top(hashes, range_bits), np.arange((1 << range_bits) + 1))
+        used = np.flatnonzero(np.diff(cuts))
+        return pa.RecordBatch.from_arrays(
+            [pa.array(used, pa.int32()), pa.array([prints[cuts[i]:cuts[i + 1]].tobytes() for i in used], pa.binary())], ["part", "prints"])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        done: set[int] = set()
+        held, count = [], 0
+        for batch in batches:
+            for words in split_words(batch.column("text")):
+                for shingles in shingle_sets(words, width):
+                    if len(shingles) and (key := _set_key(shingles)) not in done:
+                        done.add(key)
+                        held.append(shingles)
+                        count += len(shingles)
+                if count >= _GATHER:
+                    yield send(held)
+                    held, count = [], 0
+        if held:
+            yield send(held)
+
+    return run
+
+
+def _shared_part(bits: int):
+    """The part of the bit table that belongs to one hash range."""
+
+    def run(table: pa.Table) -> pa.Table:
+        prints = np.sort(np.concatenate([np.frombuffer(p.as_buffer(), dtype=np.uint32) for p in table.column("prints")]))
+        flags = np.zeros(1 << bits, dtype=bool)
+        flags[prints[1:][prints[1:] == prints[:-1]] >> np.uint32(32 - bits)] = True
+        return pa.table({"part": table.column("part")[:1], "bits": pa.array([np.packbits(flags).tobytes()], pa.binary())})
+
+    return run
+
+
+def _shared_shingles(docs: DataFrame, width: int, bits: int) -> np.ndarray:
+    """A packed bit table, by leading hash bits, of the shingles that more than one set may hold."""
+    range_bits = min(bits - 3, max(4, (2 * docs.rdd.getNumPartitions()).bit_length()))
+    prints = docs.select("text").mapInArrow(_fingerprints(width, range_bits), "part int, prints binary")
+    parts = prints.groupBy("part").applyInArrow(_shared_part(bits - range_bits), "part int, bits binary")
+    table = np.zeros((1 << range_bits, 1 << (bits - range_bits - 3)), dtype=np.uint8)
+    for row in parts.toLocalIterator():
+        table[row.part] = np.frombuffer(row.bits, dtype=np.uint8)
+    return table.ravel()
+
+
+def _longest_prefix(size: int, percent: int) -> int:
+    """How many of its first shingles a set must compare."""
+    return size - -(-percent * size // 100) + 1
+
+
+def _describe(width: int, shared: np.ndarray, percent: int):
+    """Size and key of every document's set; its possibly shared shingles, if it may link with another set."""
+    bits = (8 * len(shared)).bit_length() - 1
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(slots, dtype=np.int32)
-        shift = np.uint64(64 - slots.bit_length() + 1)
-        row_type = pa.null()
+        done: set[int] = set()
         for batch in batches:
-            row_type = batch.schema.field("row").type
-            sizes, keys = [], []
+            sizes, keys, open_sets = [], [], []
             for words in split_words(batch.column("text")):
-                found = list(shingle_sets(words, width))
-                sizes += map(len, found)
-                keys += [_set_key(s) if len(s) else None for s in found]
-                if any(map(len, found)):
-                    counts += np.bincount((np.concatenate(found) >> shift).astype(np.int64), minlength=slots).astype(np.int32)
-            nulls = [None] * len(sizes)
+                for shingles in shingle_sets(words, width):
+                    key = _set_key(shingles) if len(shingles) else None
+                    sizes.append(len(shingles))
+                    keys.append(key)
+                    open_sets.append(None)
+                    if key is not None and key not in done:
+                        done.add(key)
+                        at = _top(shingles, bits)
+                        several = (shared[at >> 3] >> (7 - (at & 7)).astype(np.uint8)) & 1 == 1
+                        if len(shingles) - several.sum() < _longest_prefix(len(shingles), percent):
+                            open_sets[-1] = shingles[several].tobytes()
             yield pa.RecordBatch.from_arrays(
-                [batch.column("row"), pa.array(sizes, pa.int64()), pa.array(keys, pa.int64()), pa.array(nulls, pa.int32()),
-                 pa.array(nulls, pa.binary())], ["row", "size", "key", "piece", "counts"])
-        pieces = counts.reshape(-1, min(_PIECE, slots))
+                [batch.column("row"), pa.array(sizes, pa.int64()), pa.array(keys, pa.int64()), pa.array(open_sets, pa.binary())],
+                ["row", "size", "key", "shingles"])
+
+    return run
+
+
+def _count(bits: int):
+    """Shingle counts of a partition, in pieces."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros(1 << bits, dtype=np.int32)
+        for batch in batches:
+            for shingles in _binary(batch.column("shingles")):
+                np.add.at(counts, _top(shingles, bits), 1)
+        pieces = counts.reshape(-1, min(_PIECE, len(counts)))
         used = np.flatnonzero(pieces.any(axis=1))
-        if not len(used):
-            return
-        nulls = pa.nulls(len(used), pa.int64())
         yield pa.RecordBatch.from_arrays(
-            [pa.nulls(len(used), row_type), nulls, nulls, pa.array(used, pa.int32()), pa.array([pieces[i].tobytes() for i in used], pa.binary())],
-            ["row", "size", "key", "piece", "counts"])
+            [pa.array(used, pa.int32()), pa.array([pieces[i].tobytes() for i in used], pa.binary())], ["piece", "counts"])
 
     return run
 
@@ -93,70 +178,43 @@ def _add_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 totals[piece] += values
             else:
                 totals[piece] = values.astype(np.int64)
-    levels = [np.round(4 * np.log2(1 + t)).astype(np.uint8).tobytes() for t in totals.values()]
+    levels = [np.round(8 * np.log2(1 + t)).clip(0, 255).astype(np.uint8).tobytes() for t in totals.values()]
     yield pa.RecordBatch.from_arrays([pa.array(list(totals), pa.int32()), pa.array(levels, pa.binary())], ["piece", "levels"])
 
 
-def _shingle_levels(described: DataFrame, slots: int) -> np.ndarray:
+def _shingle_levels(sets: DataFrame, bits: int) -> np.ndarray:
     """How common each slot's shingles are, one byte per slot on a logarithmic scale."""
-    pieces = described.where("piece IS NOT NULL").select("piece", "counts").repartition("piece")
-    levels = np.zeros((slots // min(_PIECE, slots), min(_PIECE, slots)), dtype=np.uint8)
-    for row in pieces.mapInArrow(_add_pieces, "piece int, levels binary").collect():
+    pieces = sets.select("shingles").mapInArrow(_count(bits), "piece int, counts binary").repartition("piece")
+    levels = np.zeros((max(1, (1 << bits) // _PIECE), min(_PIECE, 1 << bits)), dtype=np.uint8)
+    for row in pieces.mapInArrow(_add_pieces, "piece int, levels binary").toLocalIterator():
         levels[row.piece] = np.frombuffer(row.levels, dtype=np.uint8)
     return levels.ravel()
 
 
-def _in_order(shingles: np.ndarray, levels: np.ndarray) -> np.ndarray:
-    """The set with its rarest shingles first."""
-    slot = (shingles >> np.uint64(64 - len(levels).bit_length() + 1)).astype(np.int64)
-    return shingles[np.argsort(levels[slot], kind="stable")]
-
-
-def _least_overlap(total, percent: int):
-    """Shared shingles that two sets with ``total`` shingles together need."""
-    return -(-percent * total // (100 + percent))
-
-
-def _prefixes(width: int, levels: np.ndarray, percent: int, hot_level: int):
-    """The first shingles of every set; a very common one links straight to a node of its own."""
-    shift = np.uint64(64 - len(levels).bit_length() + 1)
+def _prefixes(levels: np.ndarray, percent: int, hot_level: int):
+    """The first shingles of every set, rarest first; ``hot`` marks the very common ones."""
+    bits = len(levels).bit_length() - 1
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        done: set[int] = set()
         for batch in batches:
-            for words in split_words(batch.column("text")):
-                tokens, keys, lengths = [], [], []
-                for shingles in shingle_sets(words, width):
-                    if len(shingles) and (key := _set_key(shingles)) not in done:
-                        done.add(key)
-                        keep = len(shingles) - -(-percent * len(shingles) // 100) + 1
-                        tokens.append(_in_order(shingles, levels)[:keep])
-                        keys.append(key)
-                        lengths.append(keep)
-                if tokens:
-                    flat = np.concatenate(tokens)
-                    hot = levels[(flat >> shift).astype(np.int64)] >= hot_level
-                    yield pa.RecordBatch.from_arrays(
-                        [_ints(flat), pa.array(np.repeat(np.array(keys, np.int64), lengths)), pa.array(hot)], ["token", "key", "hot"])
+            tokens, lengths = [], []
+            for size, shingles in zip(batch.column("size").to_pylist(), _binary(batch.column("shingles"))):
+                alone = size - len(shingles)
+                order = np.argsort(levels[_top(shingles, bits)], kind="stable")
+                tokens.append(shingles[order][:_longest_prefix(size, percent) - alone])
+                lengths.append(len(tokens[-1]))
+            if tokens:
+                flat = np.concatenate(tokens)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(flat.view(np.int64)), pa.array(np.repeat(batch.column("key").to_numpy(), lengths)),
+                     pa.array(levels[_top(flat, bits)] >= hot_level)], ["token", "key", "hot"])
 
     return run
 
 
-def _ordered_sets(width: int, levels: np.ndarray):
-    """Replace each text by its shingle set in the global order; a text that isn't the key's own goes."""
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for words in split_words(batch.column("text")):
-                part = batch.slice(words.rows.start, words.rows.stop - words.rows.start)
-                found = list(shingle_sets(words, width))
-                own = pa.array([len(s) > 0 and _set_key(s) == key for s, key in zip(found, part.column("key").to_pylist())], pa.bool_())
-                sets = pa.array([_in_order(s, levels).tobytes() for s in found], pa.binary())
-                yield pa.RecordBatch.from_arrays(
-                    [part.column("key"), part.column("family"), part.column("blocks"), sets],
-                    ["key", "family", "blocks", "shingles"]).filter(own)
-
-    return run
+def _least_overlap(total, percent: int):
+    """Shared shingles that two sets with ``total`` shingles together need."""
+    return -(-percent * total // (100 + percent))
 
 
 class PrefixTree:
@@ -228,10 +286,12 @@ class PrefixTree:
             level, shared = [n for n, ok in zip(nodes, alive) if ok], shared[alive]
 
 
-def linked_sets(sets: list[np.ndarray], percent: int = 80) -> np.ndarray:
-    """For each set, the smallest index among the sets it is linked with, directly or through others."""
+def linked_sets(sets: list[np.ndarray], sizes: np.ndarray, percent: int = 80) -> np.ndarray:
+    """For each set, the smallest index among the sets it is linked with, directly or through others.
+
+    ``sizes`` counts all shingles of a set; those that no other set holds may be left out of ``sets``.
+    """
     count = len(sets)
-    sizes = np.array([len(s) for s in sets], dtype=np.int64)
     _, token, uses = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
     # A shingle that only one set holds adds nothing to an overlap; the others go by falling use, which shares the longest beginnings.
     order = np.argsort(-uses, kind="stable")
@@ -239,7 +299,7 @@ def linked_sets(sets: list[np.ndarray], percent: int = 80) -> np.ndarray:
     rank[order] = np.arange(len(uses))
     shared = int((uses > 1).sum())
     ranked = np.where(uses[token] > 1, rank[token], -1)
-    owner = np.repeat(np.arange(count), sizes)
+    owner = np.repeat(np.arange(count), [len(s) for s in sets])
     keep = ranked >= 0
     ranked, owner = ranked[keep], owner[keep]
     by_doc = np.lexsort((ranked, owner))
@@ -279,12 +339,12 @@ def linked_sets(sets: list[np.ndarray], percent: int = 80) -> np.ndarray:
 
 
 def _link_group(percent: int):
+    """Links that join the sets of one group; one link per set is enough to tell who belongs together."""
+
     def run(table: pa.Table) -> pa.Table:
         keys = table.column("key").to_numpy()
-        order = np.argsort(keys)
-        sets = table.column("shingles").combine_chunks()
-        label = linked_sets([np.frombuffer(sets[i].as_buffer(), dtype=np.uint64) for i in order.tolist()], percent)
-        keys = keys[order]
+        sets = [shingles for chunk in table.column("shingles").chunks for shingles in _binary(chunk)]
+        label = linked_sets(sets, table.column("size").to_numpy(), percent)
         moved = label != np.arange(len(label))
         return pa.table({"a": keys[moved], "b": keys[label[moved]]})
 
@@ -292,7 +352,7 @@ def _link_group(percent: int):
 
 
 def near_duplicates(documents: DataFrame, id_column: str = "doc_id", text_column: str = "text", width: int = 5,
-                    percent: int = 80, slots: int = COUNT_SLOTS) -> DataFrame:
+                    percent: int = 80, shared_bits: int = SHARED_BITS, count_bits: int = COUNT_BITS) -> DataFrame:
     """Classes of documents whose shingle sets are alike.
 
     Returns one row per input row: the id, ``n_shingles`` (distinct shingles of
@@ -301,39 +361,37 @@ def near_duplicates(documents: DataFrame, id_column: str = "doc_id", text_column
     included.  Two documents link when intersection / union >= ``percent`` / 100.
 
     A null or wordless text has no shingles and links with nothing.  Repeated
-    rows fall into one class.  A row with a null id links with equal sets only
-    and never names a class that has another id.  Other columns are ignored.
+    rows fall into one class.  A null id stays null and never names a class
+    that has another id.  Other columns are ignored.
     """
     docs = documents.select(F.col(id_column).alias("row"), F.col(text_column).alias("text"))
+    shared = _shared_shingles(docs, width, shared_bits)
     described = stage(docs.mapInArrow(
-        _describe(width, slots), f"row {docs.schema['row'].dataType.simpleString()}, size long, key long, piece int, counts binary"), "shingles")
-    levels = _shingle_levels(described, slots)
-    rows = described.where("piece IS NULL").select("row", "size", "key")
-
-    # Slots far above the mean hold a shingle so common that its sets get a node to meet at instead of a shuffled group.
-    hot_level = min(255, int(4 * np.log2(10_000 + 16 * (2.0 ** (levels / 4.0)).mean())))
-    prefixes = docs.select("text").mapInArrow(_prefixes(width, levels, percent, hot_level), "token long, key long, hot boolean")
-    first = F.min("key").over(Window.partitionBy("token", "pile"))
-    piled = prefixes.withColumn("pile", F.when(F.col("hot"), F.col("key")))
-    meet = piled.select("key", F.when(F.col("hot"), F.col("token")).otherwise(first).alias("b"))
-    families = stage(connected_components(meet.select(F.col("key").alias("a"), "b")), "families")
-
-    sets = rows.where("key IS NOT NULL").groupBy("key").agg(F.min("row").alias("row"), F.first("size").alias("size"))
-    members = sets.join(families.withColumnRenamed("node", "key").withColumnRenamed("component", "family"), "key")
-    members = stage(members, "members")
-    parts = members.groupBy("family").agg(
-        F.ceil(F.greatest(F.count("*") / BLOCK_SETS, F.sum("size") / BLOCK_SHINGLES)).cast("int").alias("blocks"), F.count("*").alias("sets"))
-    members = members.join(parts.where("sets > 1"), "family").select("row", "key", "family", "blocks")
-    texts = docs.join(members, "row").select("key", "family", "blocks", "text")
+        _describe(width, shared, percent),
+        f"row {docs.schema['row'].dataType.simpleString()}, size long, key long, shingles binary"), "shingles")
+    rows = described.select("row", "size", "key")
+    sets = stage(described.where("shingles IS NOT NULL").select("key", "size", "shingles").dropDuplicates(["key"]), "sets")
+    levels = _shingle_levels(sets, count_bits)
+
+    # A shingle far more common than the mean gets a node of its own, where its sets meet without being grouped.
+    hot_level = min(255, int(8 * np.log2(10_000 + 16 * (2.0 ** (levels / 8.0)).mean())))
+    prefixes = sets.mapInArrow(_prefixes(levels, percent, hot_level), "token long, key long, hot boolean")
+    first = F.min("key").over(Window.partitionBy("token"))
+    meet = (prefixes.where("NOT hot").select("key", first.alias("b"))
+            .unionByName(prefixes.where("hot").select("key", F.col("token").alias("b"))))
+    families = connected_components(meet.select(F.col("key").alias("a"), "b"))
+
+    members = sets.join(families.select(F.col("node").alias("key"), F.col("component").alias("family")), "key")
+    parts = members.groupBy("family").agg(F.count("*").alias("sets"), F.ceil(F.greatest(
+        F.count("*") / BLOCK_SETS, F.sum(F.length("shingles") / 8) / BLOCK_SHINGLES)).cast("int").alias("blocks"))
     block = F.pmod(F.xxhash64("key"), F.col("blocks")).cast("int")
-    dealt = (texts.mapInArrow(_ordered_sets(width, levels), "key long, family long, blocks int, shingles binary")
-             .withColumn("block", block)
-             .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-             .select("key", "shingles", "family", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high")))
-    links = dealt.groupBy("family", "low", "high").applyInArrow(_link_group(percent), "a long, b long")
-    classes = connected_components(links)
-
-    reach = (sets.join(classes.withColumnRenamed("node", "key"), "key", "left")
+    dealt = (members.join(parts.where("sets > 1"), "family").withColumn("block", block)
+             .withColumn("other", F.explode(F.sequence(F.lit(0), F.greatest(F.lit(0), F.col("blocks") - 1))))
+             .select("key", "size", "shingles", "family", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high")))
+    classes = connected_components(dealt.groupBy("family", "low", "high").applyInArrow(_link_group(percent), "a long, b long"))
+
+    reach = (rows.where("key IS NOT NULL").groupBy("key").agg(F.min("row").alias("row"))
+             .join(classes.withColumnRenamed("node", "key"), "key", "left")
              .select("key", "row", F.coalesce("component", "key").alias("component")))
     smallest = reach.groupBy("component").agg(F.min("row").alias("least"))
     named = reach.join(smallest, "component").select("key", "least")
