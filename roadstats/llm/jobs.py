@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from roadstats.llm.context_mixing import score_texts
 from roadstats.llm.languages import fit_dictionaries, identify_languages
 from roadstats.llm.mixing import mix_sources
 from roadstats.llm.ngram_join import near_duplicates
@@ -46,3 +47,9 @@ def document_classes(spark: SparkSession, folder: str) -> DataFrame:
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """How many words of every document a mix of one and a half times the corpus takes."""
     return mix_sources(_table(spark, folder, "documents"))
+
+
+def text_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """How probable every document is to a language model learned from six sevenths of them."""
+    scores = score_texts(_table(spark, folder, "documents"), _fold("doc_id", 7) != 2, kind_column="lang")
+    return scores.withColumn("held_out", _fold("doc_id", 7) == 2)
