@@ -14,6 +14,7 @@ from roadstats.llm.context_mixing import score_texts
 from roadstats.llm.languages import fit_dictionaries, identify_languages
 from roadstats.llm.mixing import mix_sources
 from roadstats.llm.ngram_join import near_duplicates
+from roadstats.llm.personal_data import KINDS, find_personal_data, fit_field
 from roadstats.tables import table_path
 
 
@@ -53,3 +54,20 @@ def text_scores(spark: SparkSession, folder: str) -> DataFrame:
     """How probable every document is to a language model learned from six sevenths of them."""
     scores = score_texts(_table(spark, folder, "documents"), _fold("doc_id", 7) != 2, kind_column="lang")
     return scores.withColumn("held_out", _fold("doc_id", 7) == 2)
+
+
+def personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Where every document holds personal data.
+
+    Counts and ``base_sha256`` (a digest of kind:start:end, joined by commas)
+    cover what the patterns find; ``spans`` lists all findings.
+    """
+    documents = _table(spark, folder, "documents")
+    found = find_personal_data(documents, fit_field(documents))
+
+    def listed(spans: Column) -> Column:
+        return F.concat_ws(",", F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])))
+
+    base = F.filter("spans", lambda s: s["pattern"])
+    counts = [F.expr(f"CAST(size(filter(spans, s -> s.pattern AND s.kind = '{kind}')) AS BIGINT) AS n_{kind}") for kind in KINDS]
+    return found.select("doc_id", *counts, F.sha2(listed(base), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans"))
