@@ -15,6 +15,7 @@ from roadstats.llm.languages import fit_dictionaries, identify_languages
 from roadstats.llm.mixing import mix_sources
 from roadstats.llm.ngram_join import near_duplicates
 from roadstats.llm.personal_data import KINDS, find_personal_data, fit_field
+from roadstats.llm.vector_graph import nearest_neighbours
 from roadstats.tables import table_path
 
 
@@ -71,3 +72,9 @@ def personal_data(spark: SparkSession, folder: str) -> DataFrame:
     base = F.filter("spans", lambda s: s["pattern"])
     counts = [F.expr(f"CAST(size(filter(spans, s -> s.pattern AND s.kind = '{kind}')) AS BIGINT) AS n_{kind}") for kind in KINDS]
     return found.select("doc_id", *counts, F.sha2(listed(base), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans"))
+
+
+def embedding_neighbours(spark: SparkSession, folder: str) -> DataFrame:
+    """The five nearest embeddings of every fiftieth one."""
+    vectors = _table(spark, folder, "embeddings")
+    return nearest_neighbours(vectors, vectors.where("vec_id % 50 = 0"))

@@ -381,13 +381,16 @@ def near_duplicates(documents: DataFrame, id_column: str = "doc_id", text_column
             .unionByName(prefixes.where("hot").select("key", F.col("token").alias("b"))))
     families = connected_components(meet.select(F.col("key").alias("a"), "b"))
 
-    members = sets.join(families.select(F.col("node").alias("key"), F.col("component").alias("family")), "key")
-    parts = members.groupBy("family").agg(F.count("*").alias("sets"), F.ceil(F.greatest(
-        F.count("*") / BLOCK_SETS, F.sum(F.length("shingles") / 8) / BLOCK_SHINGLES)).cast("int").alias("blocks"))
+    # Families are dealt out as keys; the sets themselves join last.
+    members = families.select(F.col("node").alias("key"), F.col("component").alias("family")).join(
+        sets.select("key", (F.length("shingles") / 8).alias("length")), "key")
+    parts = members.groupBy("family").agg(F.count("*").alias("sets"), F.greatest(F.lit(1), F.ceil(F.greatest(
+        F.count("*") / BLOCK_SETS, F.sum("length") / BLOCK_SHINGLES))).cast("int").alias("blocks"))
     block = F.pmod(F.xxhash64("key"), F.col("blocks")).cast("int")
-    dealt = (members.join(parts.where("sets > 1"), "family").withColumn("block", block)
-             .withColumn("other", F.explode(F.sequence(F.lit(0), F.greatest(F.lit(0), F.col("blocks") - 1))))
-             .select("key", "size", "shingles", "family", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high")))
+    places = (members.join(parts.where("sets > 1"), "family").withColumn("block", block)
+              .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+              .select("key", "family", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high")))
+    dealt = sets.join(places, "key")
     classes = connected_components(dealt.groupBy("family", "low", "high").applyInArrow(_link_group(percent), "a long, b long"))
 
     reach = (rows.where("key IS NOT NULL").groupBy("key").agg(F.min("row").alias("row"))
