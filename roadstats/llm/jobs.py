@@ -10,13 +10,16 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from roadstats.llm.chunks import repeated_passages
 from roadstats.llm.context_mixing import score_texts
+from roadstats.llm.decontamination import contaminated_documents, fit_space
 from roadstats.llm.languages import fit_dictionaries, identify_languages
 from roadstats.llm.mixing import mix_sources
 from roadstats.llm.ngram_join import near_duplicates
 from roadstats.llm.personal_data import KINDS, find_personal_data, fit_field
 from roadstats.llm.vector_graph import nearest_neighbours
-from roadstats.tables import table_path
+from roadstats.llm.warc import read_archives, write_archives
+from roadstats.tables import scratch_path, table_path
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -78,3 +81,25 @@ def embedding_neighbours(spark: SparkSession, folder: str) -> DataFrame:
     """The five nearest embeddings of every fiftieth one."""
     vectors = _table(spark, folder, "embeddings")
     return nearest_neighbours(vectors, vectors.where("vec_id % 50 = 0"))
+
+
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Every page as it comes back from web archives written for it."""
+    archives = write_archives(_table(spark, folder, "pages"), scratch_path(spark, "archives"))
+
+    def page(column: str) -> Column:
+        return F.regexp_extract(column, "([^:]*)$", 1).try_cast("long")
+
+    return read_archives(archives).select(
+        page("record_id").alias("page_id"), "payload_bytes", "payload_digest", "record_type", page("refers_to").alias("refers_to"), "verified")
+
+
+def shared_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Long passages that several documents have, with their place in each."""
+    return repeated_passages(_table(spark, folder, "documents"))
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents that hold a benchmark item, with the item."""
+    documents = _table(spark, folder, "documents")
+    return contaminated_documents(documents, _table(spark, folder, "benchmark"), fit_space(documents))
