@@ -6,6 +6,7 @@ from roadstats.functions.numbers import (
     INTEGER_TEXT,
     add_numbers,
     decimal_value,
+    exact_value,
     first_digits,
     integer_part,
     level_above,
@@ -18,6 +19,7 @@ __all__ = [
     "INTEGER_TEXT",
     "add_numbers",
     "decimal_value",
+    "exact_value",
     "first_digits",
     "integer_part",
     "level_above",

@@ -48,6 +48,12 @@ def decimal_value(c: str | Column) -> Column:
     return F.when(c.rlike(DECIMAL_TEXT), number.try_cast("double"))
 
 
+def exact_value(c: str | Column) -> Column:
+    """The decimal number a text denotes, exact to six places, or NULL when it is not one or has over 24 digits before the point."""
+    c = _col(c)
+    return F.when(c.rlike(DECIMAL_TEXT), F.regexp_extract(c, DECIMAL_TEXT, 1).try_cast("decimal(30,6)"))
+
+
 def add_numbers(a: str | Column, b: str | Column) -> Column:
     """Sum of two numbers stored as text; NULL when either side is not a number."""
     return decimal_value(a) + decimal_value(b)
@@ -65,11 +71,11 @@ def level_above(c: str | Column, threshold: int, sentinels: tuple[str, ...] = ("
     unusable scale never blocks another under OR.
     """
     c = _col(c)
-    level = first_digits(c).try_cast("bigint")
+    level = first_digits(c).try_cast("decimal(38,0)")
     test = c.isNotNull() & ~c.isin(*sentinels) & (level > F.lit(threshold))
     return F.coalesce(test, F.lit(False))
 
 
 def truncate_to_long(c: str | Column) -> Column:
-    """Truncate toward zero to a 64-bit integer (no 32-bit saturation)."""
-    return _col(c).cast("bigint")
+    """Truncate toward zero to a 64-bit integer; NULL beyond its range."""
+    return _col(c).try_cast("bigint")

@@ -429,7 +429,8 @@ FROM ({R.TOP_ETHNICITY_PER_BODY_STYLE_SQL}) r
 # -------------------------------------------------------------- streaming
 
 def _stream_source(folder: str, table: str) -> str:
-    return f"{folder.rstrip('/')}/{table}*.parquet"
+    """A pattern for the table's own file or folder; a stream takes a single file only by a pattern."""
+    return f"{folder.rstrip('/')}/{table[:-1]}[{table[-1]}].parquet"
 
 
 def male_fatality_count_streaming(spark: SparkSession, folder: str) -> DataFrame:
@@ -473,6 +474,6 @@ def insured_severe_no_property_damage_streaming(spark: SparkSession, folder: str
 
 
 def _columns(spark: SparkSession, folder: str, table: str) -> tuple[str, ...]:
-    """Column names of a stored table (its schema is read once per application)."""
+    """Column names of a stored table as stored now."""
     return tuple(open_tables(spark, folder, [table])[table].columns)
 

@@ -129,7 +129,7 @@ def written_rows(spark: SparkSession, root: str, numbers: list[int]) -> DataFram
     """
     first_column = text_schema(["_first"])
     parts = [
-        csv_scan(spark, report_folder(root, n), schema=first_column).agg(F.count(F.lit(1)).alias("ROWS"))
+        csv_scan(spark, report_folder(root, n), schema=first_column, line_breaks=True).agg(F.count(F.lit(1)).alias("ROWS"))
         .select(F.lit(n).cast("int").alias("REPORT"), "ROWS")
         for n in numbers
     ]

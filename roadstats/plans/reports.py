@@ -26,7 +26,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from roadstats.functions import add_numbers, integer_part, level_above, truncate_to_long
+from roadstats.functions import exact_value, integer_part, level_above, truncate_to_long
 from roadstats.operators import (
     arg_max,
     groups_having,
@@ -196,7 +196,7 @@ def casualty_totals(units: DataFrame) -> DataFrame:
     usable row has a NULL total.
     """
     real = units.where(F.col(MAKE).isNotNull() & (F.col(MAKE) != "NA"))
-    total = F.sum(add_numbers("TOT_INJRY_CNT", "DEATH_CNT"))
+    total = F.try_sum(exact_value("TOT_INJRY_CNT") + exact_value("DEATH_CNT"))
     return real.groupBy(MAKE).agg(truncate_to_long(total).alias("TOTAL"))
 
 

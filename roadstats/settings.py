@@ -16,15 +16,12 @@ MB = 1024 * 1024
 # Target bytes per shuffle partition after adaptive coalescing, and per scan split.
 ADVISORY_PARTITION_BYTES = 256 * MB
 SCAN_SPLIT_BYTES = 256 * MB
-# Upper bound on reduce partitions before coalescing: beyond this the shuffle's
-# block metadata (map tasks x reducers) costs more than it saves.
-MAX_SHUFFLE_PARTITIONS = 20_000
 
 
 def shuffle_partitions(input_bytes: int, total_cores: int) -> int:
     """Initial reduce partitions: enough for every core and one partition per advisory size of input."""
     by_size = math.ceil(max(input_bytes, 0) / ADVISORY_PARTITION_BYTES)
-    return max(3 * max(total_cores, 1), min(by_size, MAX_SHUFFLE_PARTITIONS))
+    return max(3 * max(total_cores, 1), by_size)
 
 
 def cluster_settings(input_bytes: int, total_cores: int) -> dict[str, str]:

@@ -22,12 +22,15 @@ class MissingInputError(FileNotFoundError):
     """An input table has no location or nothing at its location."""
 
 
-def csv_scan(spark: SparkSession, path: str, header: bool = True, schema: StructType | None = None) -> DataFrame:
+def csv_scan(spark: SparkSession, path: str, header: bool = True, schema: StructType | None = None,
+             line_breaks: bool = False) -> DataFrame:
     """Read a CSV file or folder as nullable text columns named by its header.
 
-    With ``schema`` the columns get those names and types instead.
+    With ``schema`` the columns get those names and types instead.  With
+    ``line_breaks`` quoted values may hold line breaks; each file is then read
+    by one task, since it can't be split at its lines.
     """
-    reader = spark.read.option("header", header).option("inferSchema", False)
+    reader = spark.read.option("header", header).option("inferSchema", False).option("multiLine", line_breaks)
     if schema is not None:
         reader = reader.schema(schema)
     return reader.csv(path)
@@ -41,38 +44,18 @@ def format_scan(spark: SparkSession, path: str, fmt: str) -> DataFrame:
 FORMAT_SCAN_SQL = "SELECT CRASH_ID, DAMAGED_PROPERTY FROM damages"
 
 
-# Schemas already read in this application, by (application, format, location).
-# Inferring a schema runs a small Spark job that reads file footers or the
-# CSV header; tables are opened many times per report run, so it is done once.
-_SCHEMAS: dict[tuple[str, str, str], StructType] = {}
-
-
-def clear_schema_cache() -> None:
-    """Forget remembered schemas, for inputs replaced in place by a different layout."""
-    _SCHEMAS.clear()
-
-
 def load_table(spark: SparkSession, path: str, fmt: str = "csv", table: str | None = None, header: bool = True) -> DataFrame:
     """Open one input table as text columns; a missing location is an error naming the table.
 
-    The first open of a location infers its schema; later opens in the same
-    application reuse it.  Columns stored with another type are cast to text.
+    The columns are those found now, also if the location held others before.
+    Columns stored with another type are cast to text.
     """
-    key = (spark.sparkContext.applicationId, f"{fmt}:{header}", path)
-    known = _SCHEMAS.get(key)
     try:
-        if fmt == "csv":
-            df = csv_scan(spark, path, header=header, schema=known)
-        elif known is not None:
-            df = spark.read.format(fmt).schema(known).load(path)
-        else:
-            df = format_scan(spark, path, fmt)
+        df = csv_scan(spark, path, header=header) if fmt == "csv" else format_scan(spark, path, fmt)
     except AnalysisException as exc:
         if "PATH_NOT_FOUND" in str(exc) or "Path does not exist" in str(exc):
             raise MissingInputError(f"input table {table or path!r} not found at {path}") from exc
         raise
-    if known is None:
-        _SCHEMAS[key] = df.schema
     return as_text(df)
 
 

@@ -22,4 +22,4 @@ def csv_sink(df: DataFrame, path: str) -> None:
 
 def read_back(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
     """Rows of a folder written by ``csv_sink``, typed like ``df``."""
-    return csv_scan(spark, path, header=True, schema=df.schema)
+    return csv_scan(spark, path, header=True, schema=df.schema, line_breaks=True)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from roadstats import jobs
 from roadstats.plans import batch as B
 from roadstats.plans.inputs import dataset_load, required_columns_check
-from roadstats.settings import MAX_SHUFFLE_PARTITIONS, cluster_settings, shuffle_partitions
+from roadstats.settings import ADVISORY_PARTITION_BYTES, cluster_settings, shuffle_partitions
 from roadstats.sources import MissingInputError, csv_scan, csv_sink, format_scan, load_dataset
 from roadstats.tables import INPUT_TABLES, check_required_columns, dataset_paths, open_tables
 from tests.conftest import canon
@@ -78,7 +78,8 @@ def test_missing_input_names_the_table(spark, odd, scratch_dir):
 def test_format_scan_reads_table_unchanged(spark, odd):
     df = format_scan(spark, f"{odd}/damages.parquet", "parquet")
     assert df.columns == ["CRASH_ID", "DAMAGED_PROPERTY"]
-    assert df.where(F.col("DAMAGED_PROPERTY") == "NONE ").count() >= 0
+    assert df.schema == spark.read.parquet(f"{odd}/damages.parquet").schema
+    assert df.exceptAll(spark.read.parquet(f"{odd}/damages.parquet")).isEmpty()
 
 
 def test_required_columns_check(spark, odd):
@@ -138,11 +139,11 @@ def test_resume_finishes_an_interrupted_run(spark, odd, scratch_dir):
 
 def test_cluster_settings_scale_with_input():
     assert shuffle_partitions(10 * 1024 * 1024, 8) == 24
-    assert shuffle_partitions(100 * 1024**4, 4000) == MAX_SHUFFLE_PARTITIONS
-    assert shuffle_partitions(100 * 1024**4, 8000) == 24000
+    assert shuffle_partitions(100 * 1024**4, 4000) * ADVISORY_PARTITION_BYTES >= 10**14
+    assert shuffle_partitions(1024**3, 8000) == 24000
     conf = cluster_settings(100 * 1024**4, 4000)
     assert conf["spark.sql.adaptive.skewJoin.enabled"] == "true"
-    assert int(conf["spark.sql.shuffle.partitions"]) == MAX_SHUFFLE_PARTITIONS
+    assert int(conf["spark.sql.shuffle.partitions"]) * ADVISORY_PARTITION_BYTES >= 10**14
 
 
 def test_command_line_runs_one_report_and_rejects_bad_numbers(spark, odd, scratch_dir):
@@ -157,15 +158,15 @@ def test_command_line_runs_one_report_and_rejects_bad_numbers(spark, odd, scratc
 
 
 def test_numbers_come_back_as_text(spark, scratch_dir):
-    people = spark.createDataFrame([("Alice", 29), ("Bob", 35), ("Charlie", 25)], "Name string, Age bigint")
-    target = f"{scratch_dir}/people"
-    csv_sink(people, target)
+    crashes = spark.createDataFrame([("20418833", 4), ("20418907", 11)], "CRASH_ID string, UNITS bigint")
+    target = f"{scratch_dir}/crashes"
+    csv_sink(crashes, target)
     back = csv_scan(spark, target)
-    assert back.columns == ["Name", "Age"]
-    assert back.dtypes == [("Name", "string"), ("Age", "string")]
-    assert sorted(tuple(r) for r in back.collect()) == [("Alice", "29"), ("Bob", "35"), ("Charlie", "25")]
+    assert back.columns == ["CRASH_ID", "UNITS"]
+    assert back.dtypes == [("CRASH_ID", "string"), ("UNITS", "string")]
+    assert sorted(tuple(r) for r in back.collect()) == [("20418833", "4"), ("20418907", "11")]
     headerless = csv_scan(spark, target, header=False)
-    assert headerless.count() == 4 and headerless.columns == ["_c0", "_c1"]
+    assert headerless.count() == 3 and headerless.columns == ["_c0", "_c1"]
 
 
 def test_typed_columnar_inputs_are_read_as_text(spark, scratch_dir):
@@ -250,3 +251,36 @@ def test_csv_inputs_keep_values_as_stored(spark, scratch_dir):
     table = load_dataset(spark, {"primary_person": folder}, fmt="csv", names=("primary_person",))["primary_person"]
     assert table.dtypes == [(c, "string") for c in ("CRASH_ID", "DRVR_ZIP", "PRSN_GNDR_ID", "DEATH_CNT")]
     assert sorted(tuple(r) for r in table.collect()) == [("0012", "NA", " FEMALE ", None), ("13", "01234, X", "MALE", "3")]
+
+
+def test_a_rewritten_table_is_read_with_its_new_columns(spark, scratch_dir):
+    from roadstats.sources import load_table
+
+    target = f"{scratch_dir}/rewritten"
+    csv_sink(spark.createDataFrame([("1", "SPEED")], "CRASH_ID string, CHARGE string"), target)
+    assert load_table(spark, target).first().asDict() == {"CRASH_ID": "1", "CHARGE": "SPEED"}
+    csv_sink(spark.createDataFrame([("SPEED", "1")], "CHARGE string, CRASH_ID string"), target)
+    assert load_table(spark, target).first().asDict() == {"CRASH_ID": "1", "CHARGE": "SPEED"}
+    csv_sink(spark.createDataFrame([("1",)], "CRASH_ID string"), target)
+    assert load_table(spark, target).columns == ["CRASH_ID"]
+
+
+def test_values_with_line_breaks_survive_a_round_trip(spark, scratch_dir):
+    from roadstats.sources.sinks import read_back
+
+    rows = spark.createDataFrame([("1", "FENCE\nAND GATE"), ("2", "MAILBOX")], "CRASH_ID string, DAMAGED_PROPERTY string")
+    csv_sink(rows, f"{scratch_dir}/line-breaks")
+    assert sorted(map(tuple, read_back(spark, rows, f"{scratch_dir}/line-breaks").collect())) == [("1", "FENCE\nAND GATE"), ("2", "MAILBOX")]
+
+
+def test_streams_read_their_own_table_only(spark, odd, scratch_dir):
+    import shutil
+
+    from roadstats import jobs
+
+    folder = f"{scratch_dir}/stream-folder"
+    os.makedirs(folder)
+    for name in ("units", "units_2023_backup"):
+        shutil.copy(f"{odd}/units.parquet", f"{folder}/{name}.parquet")
+    got = jobs.makes_casualty_totals_streaming(spark, folder)
+    assert got.exceptAll(jobs.cast_integer(spark, odd)).isEmpty()

@@ -226,3 +226,19 @@ def test_licence_conditions_count_vehicles_once(spark):
               [{"CRASH_ID": "1", "UNIT_NBR": "2", "DRVR_LIC_RESTRIC_ID": None}])
     got = sorted((tuple(x) for x in V.hit_and_run_by_licence_condition(u, e, r).collect()), key=repr)
     assert got == sorted([("ENDORSEMENT", "MOTORCYCLE", 2, 1), ("RESTRICTION", None, 1, 0)], key=repr)
+
+
+def test_casualty_totals_are_exact_in_any_order(spark):
+    from roadstats.plans import reports
+
+    for counts in (("0.1", "0.7", "0.2"), ("0.7", "0.2", "0.1")):
+        rows = units(spark, *[{"CRASH_ID": "1", "VEH_MAKE_ID": "A", "TOT_INJRY_CNT": c, "DEATH_CNT": "0"} for c in counts])
+        assert [tuple(r) for r in reports.casualty_totals(rows).collect()] == [("A", 1)]
+
+
+def test_a_count_beyond_any_range_does_not_stop_the_report(spark):
+    from roadstats.plans import reports
+
+    rows = units(spark, {"CRASH_ID": "1", "VEH_MAKE_ID": "A", "TOT_INJRY_CNT": "9" * 24, "DEATH_CNT": "0"},
+                 {"CRASH_ID": "1", "VEH_MAKE_ID": "B", "TOT_INJRY_CNT": "2", "DEATH_CNT": "1"})
+    assert sorted(map(tuple, reports.casualty_totals(rows).collect())) == [("A", None), ("B", 3)]
