@@ -1,8 +1,8 @@
 """Reusable relational operators behind the reports."""
 
 from roadstats.operators.groups import groups_having, groups_without, pivot_count
-from roadstats.operators.joins import hot_keys, semi_join_small, skew_join
-from roadstats.operators.pairs import pair_count, per_crash, weighted_pairs
+from roadstats.operators.joins import counted_pairs, semi_join_small, skew_join
+from roadstats.operators.pairs import exact_product, pair_count, per_crash, weighted_pairs, with_long
 from roadstats.operators.ranking import arg_max, leaders_per_group, number_rows, rank_slice, top_k
 from roadstats.operators.sketches import approx_common_keys, approx_distinct_per_group
 
@@ -12,7 +12,7 @@ __all__ = [
     "arg_max",
     "groups_having",
     "groups_without",
-    "hot_keys",
+    "counted_pairs",
     "leaders_per_group",
     "number_rows",
     "pair_count",
@@ -23,4 +23,6 @@ __all__ = [
     "skew_join",
     "top_k",
     "weighted_pairs",
+    "exact_product",
+    "with_long",
 ]

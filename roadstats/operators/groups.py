@@ -38,8 +38,8 @@ def groups_without(df: DataFrame, group: str, test: Column) -> DataFrame:
     """Rows (all columns, repeats kept) of non-NULL groups in which no row passes ``test``.
 
     The failing groups are a de-duplicated key list; rows are matched against
-    it with a left anti join whose hot groups are salted, so a group holding a
-    large share of the rows is still spread over many tasks.
+    it with a left anti join, whose skewed partitions adaptive execution splits,
+    so a group holding a large share of the rows is spread over many tasks.
     """
     excluded = groups_having(df, group, test)
     kept = df.where(F.col(group).isNotNull())

@@ -1,14 +1,10 @@
 """Joins that survive a hot key.
 
-One placeholder crash can hold a large share of every table, so a plain
-shuffle join on ``CRASH_ID`` would send all of its rows (and, for an inner
-join, all of its pairs) to a single task.  ``skew_join`` finds the heaviest
-keys with a partial aggregation, spreads each one's rows on the side holding
-more of them over several salt buckets, and copies the other side's rows of
-that key into every bucket.  The hot-key table is cut to a fixed number of rows before it is
-broadcast, so what is broadcast never grows with the data; keys beyond that
-list keep the ordinary shuffle path, where adaptive execution can still split
-skewed partitions.
+One placeholder crash can hold a large share of every table, and its pairs
+far outnumber its rows.  ``skew_join`` therefore joins each side's distinct
+rows with their counts, deals every pair out in portions of a fixed size, and
+only then repeats it, so the pairs of one crash, and even the repeats of one
+pair, are written by many tasks.
 """
 
 from __future__ import annotations
@@ -16,79 +12,39 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Output rows (pairs for an inner join, kept rows for a semi or anti join)
-# that one task should produce for a single key.
-DEFAULT_ROWS_PER_TASK = 1_000_000
-# Most keys salted in one join; the broadcast hot-key table never exceeds this.
-DEFAULT_MAX_HOT_KEYS = 1_000
+# Repeats of one pair that are produced together.
+PORTION = 10_000
 
 
-def hot_keys(left: DataFrame, right: DataFrame | None, key: str, rows_per_task: int, max_keys: int) -> DataFrame:
-    """The heaviest keys of a join, at most ``max_keys`` of them, with how to spread each.
+def counted_pairs(left: DataFrame, right: DataFrame, key: str, portion: int = PORTION) -> DataFrame:
+    """Distinct pairs of an inner join in portions: ``_repeats`` tells how often a portion's pair occurs.
 
-    A key's work is its row count on ``left`` times its row count on
-    ``right`` (or just the former when ``right`` is None, as for semi and
-    anti joins, whose left rows are the output).  Keys whose work exceeds
-    ``rows_per_task`` are spread over ``ceil(work / rows_per_task)`` buckets,
-    never more than the rows of the side that is split.  Columns: the key,
-    ``_salts`` and ``_split_left``, true when the left side's rows are the
-    ones spread (the side with more rows of that key; always the left side
-    without ``right``).
+    A pair found more than ``portion`` times gives several rows.  Repeated
+    rows are combined before the shuffle.
     """
-    counts = left.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("_rows"))
-    if right is None:
-        work = counts.select(key, F.col("_rows").alias("_work"), F.col("_rows").alias("_most"), F.lit(True).alias("_split_left"))
-    else:
-        partners = right.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("_partners"))
-        work = counts.join(partners, key).select(
-            key,
-            (F.col("_rows") * F.col("_partners")).alias("_work"),
-            F.greatest("_rows", "_partners").alias("_most"),
-            (F.col("_rows") >= F.col("_partners")).alias("_split_left"),
-        )
-    heavy = work.where(F.col("_work") > rows_per_task).orderBy(F.col("_work").desc(), F.col(key)).limit(max_keys)
-    salts = F.least(F.ceil(F.col("_work") / F.lit(rows_per_task)), F.col("_most")).cast("int")
-    return heavy.select(key, salts.alias("_salts"), "_split_left")
+    lefts = left.where(F.col(key).isNotNull()).groupBy(*left.columns).agg(F.count(F.lit(1)).alias("_lefts"))
+    rights = right.where(F.col(key).isNotNull()).groupBy(*right.columns).agg(F.count(F.lit(1)).alias("_rights"))
+    pairs = lefts.join(rights, key).withColumn("_all", F.col("_lefts") * F.col("_rights"))
+    dealt = pairs.withColumn("_done", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("_all") - 1, F.lit(portion).cast("bigint"))))
+    repeats = F.least(F.lit(portion), F.col("_all") - F.col("_done")).cast("int")
+    return dealt.withColumn("_repeats", repeats).drop("_lefts", "_rights", "_all", "_done")
 
 
-def _salted(df: DataFrame, hot: DataFrame, key: str, split_here) -> DataFrame:
-    """``df`` with a ``_salt`` column: one bucket per row where this side is split, every bucket where it is copied.
+def skew_join(left: DataFrame, right: DataFrame, key: str, how: str = "inner", portion: int = PORTION) -> DataFrame:
+    """Equi-join on ``key`` (NULL never matches) whose hot keys spread over many tasks.
 
-    The bucket is a hash of the whole row, so a recomputed task puts every
-    row in the same bucket again (a retry can neither lose nor repeat pairs).
-    """
-    bucket = F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.col("_salts")).cast("int")
-    buckets = (
-        F.when(F.col("_salts").isNull(), F.array(F.lit(0)))
-        .when(split_here, F.array(bucket))
-        .otherwise(F.sequence(F.lit(0), F.col("_salts") - 1))
-    )
-    return df.join(hot, key, "left").withColumn("_salt", F.explode(buckets)).drop("_salts", "_split_left")
-
-
-def skew_join(
-    left: DataFrame,
-    right: DataFrame,
-    key: str,
-    how: str = "inner",
-    rows_per_task: int = DEFAULT_ROWS_PER_TASK,
-    max_hot_keys: int = DEFAULT_MAX_HOT_KEYS,
-) -> DataFrame:
-    """Equi-join on ``key`` (NULL never matches) with its hot keys salted.
-
-    ``how`` is ``inner``, ``left_semi`` or ``left_anti``.  For an inner join
-    each hot key is split on whichever side has more of its rows and copied
-    on the other; for semi and anti joins the left side is split.  Results
-    equal ``left.join(right, key, how)`` exactly: every split row lands in
-    one bucket, and every bucket holds all of the other side's rows of that
-    key.
+    ``how`` is ``inner``, ``left_semi`` or ``left_anti``; results equal
+    ``left.join(right, key, how)``.  A semi or anti join returns no more rows
+    than it reads, so adaptive execution's splitting of skewed partitions is
+    enough for it.
     """
     if how not in ("inner", "left_semi", "left_anti"):
         raise ValueError(f"unsupported join type {how!r}")
-    hot = F.broadcast(hot_keys(left, right if how == "inner" else None, key, rows_per_task, max_hot_keys))
-    salted_left = _salted(left, hot, key, F.col("_split_left"))
-    salted_right = _salted(right, hot, key, ~F.col("_split_left"))
-    return salted_left.join(salted_right, [key, "_salt"], how).drop("_salt")
+    if how != "inner":
+        return left.join(right, key, how)
+    tasks = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    dealt = counted_pairs(left, right, key, portion).repartition(tasks)
+    return dealt.withColumn("_repeat", F.explode(F.sequence(F.lit(1), F.col("_repeats")))).drop("_repeat", "_repeats")
 
 
 def semi_join_small(df: DataFrame, small: DataFrame, key: str, how: str = "left_semi") -> DataFrame:

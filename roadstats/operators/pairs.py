@@ -27,19 +27,30 @@ def per_crash(df: DataFrame, keys: Sequence[str] = (), weight: str = "_n", where
     return rows.groupBy(CRASH, *keys).agg(F.count(F.lit(1)).alias(weight))
 
 
+def exact_product(*counts: str) -> Column:
+    """Product of count columns with 38 digits: pairs of a hot crash outgrow 64 bits."""
+    product = F.col(counts[0]).cast("decimal(38,0)")
+    for name in counts[1:]:
+        product = (product * F.col(name).cast("decimal(38,0)")).cast("decimal(38,0)")
+    return product
+
+
+def with_long(df: DataFrame, *columns: str) -> DataFrame:
+    """``df`` with exact counts as bigint; a count beyond its range is NULL."""
+    return df.withColumns({c: F.col(c).try_cast("bigint") for c in columns})
+
+
 def weighted_pairs(sides: Sequence[DataFrame], weights: Sequence[str], group: Sequence[str], measure: str) -> DataFrame:
     """Join per-crash count tables on the crash and sum the product of their counts per ``group``.
 
     Each side must carry ``CRASH_ID`` and its weight column; grouping columns
-    may come from any side.  The result has ``group`` and ``measure`` (bigint).
+    may come from any side.  The result has ``group`` and ``measure``
+    (decimal(38,0), to rank by; ``with_long`` makes it a bigint).
     """
     joined = sides[0]
     for side in sides[1:]:
         joined = joined.join(side, CRASH)
-    product = F.lit(1).cast("bigint")
-    for w in weights:
-        product = product * F.col(w)
-    return joined.groupBy(*group).agg(F.sum(product).alias(measure))
+    return joined.groupBy(*group).agg(F.sum(exact_product(*weights)).alias(measure))
 
 
 def pair_count(left: DataFrame, right: DataFrame, group: Sequence[str], measure: str,

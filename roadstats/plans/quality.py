@@ -13,8 +13,9 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from roadstats.operators import top_k
-from roadstats.plans.crash_joins import crash_row_counts
+from roadstats.operators import top_k, with_long
+from roadstats.plans.crash_joins import exact_row_counts
+from roadstats.plans.reports import CAR_STYLES, DAMAGE_SENTINELS
 from roadstats.tables import INPUT_TABLES
 
 # Leading or trailing whitespace, Unicode spaces (such as no-break space) included.
@@ -32,6 +33,8 @@ CODE_TESTS = (
     ("units", "VEH_HNR_FL", "Y"),
     ("units", "VEH_MAKE_ID", "NA"),
     ("damages", "DAMAGED_PROPERTY", "NONE"),
+    *(("units", "VEH_BODY_STYL_ID", style) for style in CAR_STYLES),
+    *(("units", scale, code) for scale in ("VEH_DMAG_SCL_1_ID", "VEH_DMAG_SCL_2_ID") for code in DAMAGE_SENTINELS),
 )
 
 
@@ -105,8 +108,8 @@ REPEATED_ROWS_SQL = repeated_rows_sql(INPUT_TABLES)
 
 def hot_crashes(persons: DataFrame, units: DataFrame, charges: DataFrame, damages: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` crashes with most unit-person pairs, with their row counts per table."""
-    counts = crash_row_counts(persons, units, charges, damages)
-    return top_k(counts, "UNIT_PERSON_PAIRS", "CRASH_ID", k, position="POSITION")
+    counts = exact_row_counts(persons, units, charges, damages)
+    return with_long(top_k(counts, "UNIT_PERSON_PAIRS", "CRASH_ID", k, position="POSITION"), "UNIT_PERSON_PAIRS")
 
 
 HOT_CRASHES_SQL = """
@@ -142,17 +145,18 @@ def crash_fanout_profile(persons: DataFrame, units: DataFrame, charges: DataFram
     of exact.  This is what sizes salting and shuffle partitions for the
     crash joins; the quantile sketches merge in a bounded buffer.
     """
-    per_crash = crash_row_counts(persons, units, charges, damages)
+    per_crash = exact_row_counts(persons, units, charges, damages)
     pairs = F.col("UNIT_PERSON_PAIRS")
     quantiles = F.percentile_approx(pairs, [0.5, 0.9, 0.99], FANOUT_ACCURACY)
     summary = per_crash.agg(
         F.count(F.lit(1)).alias("CRASHES"),
-        F.coalesce(F.sum(pairs), F.lit(0)).cast("bigint").alias("TOTAL_PAIRS"),
+        F.coalesce(F.sum(pairs), F.lit(0)).alias("TOTAL_PAIRS"),
         F.max(pairs).alias("MAX_PAIRS"),
         quantiles.alias("_q"),
     )
-    share = F.when(F.col("TOTAL_PAIRS") > 0, F.col("MAX_PAIRS") / F.col("TOTAL_PAIRS"))
-    return summary.select(
+    share = F.when(F.col("TOTAL_PAIRS") > 0, F.col("MAX_PAIRS").cast("double") / F.col("TOTAL_PAIRS").cast("double"))
+    profile = summary.select(
         "CRASHES", "TOTAL_PAIRS", "MAX_PAIRS", share.alias("TOP_CRASH_SHARE"),
         F.col("_q")[0].alias("P50_PAIRS"), F.col("_q")[1].alias("P90_PAIRS"), F.col("_q")[2].alias("P99_PAIRS"),
     )
+    return with_long(profile, "TOTAL_PAIRS", "MAX_PAIRS", "P50_PAIRS", "P90_PAIRS", "P99_PAIRS")

@@ -37,6 +37,7 @@ from roadstats.operators import (
     semi_join_small,
     top_k,
     weighted_pairs,
+    with_long,
 )
 
 CRASH = "CRASH_ID"
@@ -111,7 +112,7 @@ def fatal_no_airbag_make_counts(units: DataFrame, persons: DataFrame) -> DataFra
 
 def top_makes_fatal_no_airbag_ranked(units: DataFrame, persons: DataFrame, k: int = 5) -> DataFrame:
     """Report 3's ranking with its counts: ``VEH_MAKE_ID``, ``count``."""
-    return top_k(fatal_no_airbag_make_counts(units, persons), "count", MAKE, k)
+    return with_long(top_k(fatal_no_airbag_make_counts(units, persons), "count", MAKE, k), "count")
 
 
 def top_makes_fatal_no_airbag(units: DataFrame, persons: DataFrame, k: int = 5) -> DataFrame:
@@ -249,7 +250,7 @@ def top_zips_alcohol(units: DataFrame, persons: DataFrame, k: int = 5, cars: tup
     car_rows = per_crash(units, (), "_cars", F.col(STYLE).isin(*cars))
     positive = per_crash(persons, [ZIP], "_persons", (F.col("PRSN_ALC_RSLT_ID") == "Positive") & F.col(ZIP).isNotNull())
     counts = weighted_pairs([car_rows, positive], ["_cars", "_persons"], [ZIP], "CRASH_COUNT")
-    return top_k(counts, "CRASH_COUNT", ZIP, k)
+    return with_long(top_k(counts, "CRASH_COUNT", ZIP, k), "CRASH_COUNT")
 
 
 TOP_ZIPS_ALCOHOL_SQL = """
@@ -312,7 +313,7 @@ def licensed_color_pairs(units: DataFrame, persons: DataFrame) -> DataFrame:
 
 def top_colors_licensed(units: DataFrame, persons: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` colours with most licensed pairs: colour, ``PAIRS``, ``POSITION``."""
-    return top_k(licensed_color_pairs(units, persons), "PAIRS", COLOR, k, position="POSITION")
+    return with_long(top_k(licensed_color_pairs(units, persons), "PAIRS", COLOR, k, position="POSITION"), "PAIRS")
 
 
 def top_makes_speeding(charges: DataFrame, persons: DataFrame, units: DataFrame,
@@ -329,7 +330,7 @@ def top_makes_speeding(charges: DataFrame, persons: DataFrame, units: DataFrame,
     drivers = per_crash(semi_join_small(licensed, states, STATE), (), "_persons")
     vehicles = per_crash(semi_join_small(units, colors, COLOR), [MAKE], "_units")
     triples = weighted_pairs([speeding, drivers, vehicles], ["_charges", "_persons", "_units"], [MAKE], "count")
-    return top_k(triples, "count", MAKE, k)
+    return with_long(top_k(triples, "count", MAKE, k), "count")
 
 
 TOP_STATES_BY_PERSONS_SQL = """

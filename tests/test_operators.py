@@ -12,8 +12,8 @@ from roadstats.functions import decimal_value, first_digits, integer_part, level
 from roadstats.operators import (
     approx_common_keys,
     approx_distinct_per_group,
+    counted_pairs,
     groups_without,
-    hot_keys,
     leaders_per_group,
     number_rows,
     pair_count,
@@ -21,6 +21,8 @@ from roadstats.operators import (
     rank_slice,
     skew_join,
     top_k,
+    weighted_pairs,
+    with_long,
 )
 from tests.conftest import canon, duck
 
@@ -38,35 +40,33 @@ def skewed_sides(spark):
 
 def test_skew_join_inner_equals_plain_join(spark):
     left, right = skewed_sides(spark)
-    salted = skew_join(left, right, "k", rows_per_task=50)
+    salted = skew_join(left, right, "k", portion=50)
     plain = left.join(right, "k")
     assert canon(salted.select("k", "a", "b").collect()) == canon(plain.select("k", "a", "b").collect())
-    # The hot key really is salted: 300 x 25 pairs over ceil(7500 / 50) buckets, capped at its 300 rows.
-    salts = {r.k: (r._salts, r._split_left) for r in hot_keys(left, right, "k", 50, 10).collect()}
-    assert salts["hot"] == (150, True)
 
 
-def test_skew_join_splits_the_heavier_side(spark):
-    left, right = skewed_sides(spark)
-    # With the sides swapped the hot key's 300 rows are on the right, so the right side is split.
-    salts = {r.k: (r._salts, r._split_left) for r in hot_keys(right, left, "k", 50, 10).collect()}
-    assert salts["hot"] == (150, False)
-    salted = skew_join(right, left, "k", rows_per_task=50)
-    plain = right.join(left, "k")
-    assert canon(salted.select("k", "a", "b").collect()) == canon(plain.select("k", "a", "b").collect())
+def test_repeats_of_one_pair_spread_over_tasks(spark):
+    left = spark.createDataFrame([("hot", "same")] * 400 + [("cold", "x")], "k string, a string")
+    right = spark.createDataFrame([("hot", "note")] * 100 + [("cold", "y")], "k string, b string")
+    assert counted_pairs(left, right, "k", 100).agg({"_repeats": "max"}).first()[0] == 100
+    sizes = [r["count"] for r in skew_join(left, right, "k", portion=100).groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 40_001
+    assert max(sizes) < 2 * sum(sizes) / int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
 def test_skew_join_semi_and_anti_equal_plain(spark):
     left, right = skewed_sides(spark)
     keys = right.select("k").distinct()
     for how in ("left_semi", "left_anti"):
-        salted = skew_join(left, keys, "k", how, rows_per_task=20)
+        salted = skew_join(left, keys, "k", how)
         assert canon(salted.collect()) == canon(left.join(keys, "k", how).collect())
 
 
-def test_hot_key_list_is_bounded(spark):
-    df = spark.createDataFrame([(f"k{i % 30}",) for i in range(3000)], "k string")
-    assert hot_keys(df, None, "k", 10, 7).count() == 7
+def test_pair_counts_beyond_64_bits_rank_and_become_null(spark):
+    sides = [spark.createDataFrame([("1", 4_000_000_000), ("2", 3)], f"CRASH_ID string, {w} long") for w in ("a", "b", "c")]
+    makes = spark.createDataFrame([("1", "BIG", 1), ("2", "SMALL", 1)], "CRASH_ID string, make string, d long")
+    counts = weighted_pairs([*sides, makes], ["a", "b", "c", "d"], ["make"], "n")
+    assert [tuple(r) for r in with_long(top_k(counts, "n", "make", 2), "n").collect()] == [("BIG", None), ("SMALL", 27)]
 
 
 def test_pair_count_equals_brute_force(spark):
@@ -79,7 +79,7 @@ def test_pair_count_equals_brute_force(spark):
     for (cu, s), (cp, e) in itertools.product(u, p):
         if cu is not None and cu == cp:
             expected[(s, e)] = expected.get((s, e), 0) + 1
-    assert canon(got.collect()) == canon([(s, e, n) for (s, e), n in expected.items()])
+    assert canon(with_long(got, "PAIRS").collect()) == canon([(s, e, n) for (s, e), n in expected.items()])
 
 
 def test_top_k_and_rank_slice_break_ties_on_key(spark):

@@ -1,4 +1,4 @@
-"""The salted join equals a plain join for random tables, keys and bucket sizes."""
+"""The salted join equals a plain join for random tables, keys and portion sizes."""
 
 from __future__ import annotations
 
@@ -14,8 +14,8 @@ rows = st.lists(st.tuples(keys, st.sampled_from(["x", "y", "z"])), max_size=40)
 
 @settings(max_examples=12, deadline=None)
 @given(rows, rows, st.integers(min_value=1, max_value=30), st.sampled_from(["inner", "left_semi", "left_anti"]))
-def test_salted_join_equals_plain_join(spark, left_rows, right_rows, rows_per_task, how):
+def test_salted_join_equals_plain_join(spark, left_rows, right_rows, portion, how):
     left = spark.createDataFrame(left_rows, "k string, a string")
     right = spark.createDataFrame(right_rows, "k string, b string")
-    salted = skew_join(left, right, "k", how, rows_per_task=rows_per_task)
+    salted = skew_join(left, right, "k", how, portion=portion)
     assert canon(salted.collect()) == canon(left.join(right, "k", how).collect())

@@ -12,7 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from roadstats import jobs
-from roadstats.operators import hot_keys, skew_join
+from roadstats.operators import skew_join
 from roadstats.plans import crash_joins as J
 from roadstats.plans import reports as R
 from tests.conftest import TABLES, canon, duck
@@ -53,9 +53,7 @@ def test_reports_exact_under_a_hot_crash(spark, skewed, name):
 def test_salted_pair_join_exact_under_a_hot_crash(spark, skewed):
     units = spark.read.parquet(f"{skewed}/units.parquet").select("CRASH_ID", "UNIT_NBR", "VEH_MAKE_ID")
     damages = spark.read.parquet(f"{skewed}/damages.parquet").select("CRASH_ID", "DAMAGED_PROPERTY")
-    salts = {r.CRASH_ID: r._salts for r in hot_keys(units, damages, "CRASH_ID", 5_000, 100).collect()}
-    assert salts.get(HOT, 0) > 1
-    pairs = skew_join(units, damages, "CRASH_ID", rows_per_task=5_000)
+    pairs = skew_join(units, damages, "CRASH_ID", portion=50)
     got = pairs.groupBy("CRASH_ID", "VEH_MAKE_ID", "DAMAGED_PROPERTY").count()
     sql = """SELECT u.CRASH_ID, u.VEH_MAKE_ID, d.DAMAGED_PROPERTY, COUNT(*) FROM units u
              JOIN damages d ON u.CRASH_ID = d.CRASH_ID GROUP BY 1, 2, 3"""
@@ -65,6 +63,6 @@ def test_salted_pair_join_exact_under_a_hot_crash(spark, skewed):
 def test_salted_anti_join_exact_under_a_hot_crash(spark, skewed):
     persons = spark.read.parquet(f"{skewed}/primary_person.parquet")
     females = persons.where(F.col("PRSN_GNDR_ID") == "FEMALE").select("CRASH_ID").distinct()
-    kept = skew_join(persons.where(F.col("CRASH_ID").isNotNull()), females, "CRASH_ID", "left_anti", rows_per_task=100)
+    kept = skew_join(persons.where(F.col("CRASH_ID").isNotNull()), females, "CRASH_ID", "left_anti")
     plain = persons.where(F.col("CRASH_ID").isNotNull()).join(females, "CRASH_ID", "left_anti")
     assert canon(kept.collect()) == canon(plain.collect())
