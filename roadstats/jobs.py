@@ -38,6 +38,7 @@ from roadstats.tables import (
     open_tables,
     output_root,
     scratch_path,
+    stream_path,
     table_path,
 )
 
@@ -435,7 +436,7 @@ def _stream_source(folder: str, table: str) -> str:
 
 def male_fatality_count_streaming(spark: SparkSession, folder: str) -> DataFrame:
     """Report 1 maintained over the folder's person files read as a stream."""
-    work = scratch_path(spark, "male-fatality-stream")
+    work = stream_path(spark, "male-fatality-stream", folder)
     persons = S.file_stream(spark, _stream_source(folder, PERSONS), list(_columns(spark, folder, PERSONS)))
     query = S.start(S.male_fatality_stream(persons), f"{work}/out", f"{work}/checkpoint")
     query.awaitTermination()
@@ -444,7 +445,7 @@ def male_fatality_count_streaming(spark: SparkSession, folder: str) -> DataFrame
 
 def makes_casualty_totals_streaming(spark: SparkSession, folder: str) -> DataFrame:
     """Per-make casualty totals maintained over the folder's unit files read as a stream."""
-    work = scratch_path(spark, "casualty-stream")
+    work = stream_path(spark, "casualty-stream", folder)
     units = S.file_stream(spark, _stream_source(folder, UNITS), list(_columns(spark, folder, UNITS)))
     query = S.start(S.casualty_totals_stream(units), f"{work}/out", f"{work}/checkpoint")
     query.awaitTermination()
@@ -453,7 +454,7 @@ def makes_casualty_totals_streaming(spark: SparkSession, folder: str) -> DataFra
 
 def licensed_hit_and_run_streaming(spark: SparkSession, folder: str) -> DataFrame:
     """Report 4 maintained over unit and person files arriving as two streams."""
-    work = scratch_path(spark, "hit-and-run-stream")
+    work = stream_path(spark, "hit-and-run-stream", folder)
     units = S.file_stream(spark, _stream_source(folder, UNITS), list(_columns(spark, folder, UNITS)))
     persons = S.file_stream(spark, _stream_source(folder, PERSONS), list(_columns(spark, folder, PERSONS)))
     flags = S.licensed_hit_and_run_flags(units, persons)
@@ -464,7 +465,7 @@ def licensed_hit_and_run_streaming(spark: SparkSession, folder: str) -> DataFram
 
 def insured_severe_no_property_damage_streaming(spark: SparkSession, folder: str) -> DataFrame:
     """Report 9's crash list maintained over damage and unit files arriving as two streams."""
-    work = scratch_path(spark, "insured-severe-stream")
+    work = stream_path(spark, "insured-severe-stream", folder)
     damages = S.file_stream(spark, _stream_source(folder, DAMAGES), list(_columns(spark, folder, DAMAGES)))
     units = S.file_stream(spark, _stream_source(folder, UNITS), list(_columns(spark, folder, UNITS)))
     flags = S.insured_severe_flags(damages, units)

@@ -8,6 +8,8 @@ never unique, so joins inside a crash are many-to-many.
 
 from __future__ import annotations
 
+import hashlib
+import re
 import uuid
 from collections.abc import Iterable, Mapping
 
@@ -90,6 +92,11 @@ def check_required_columns(tables: Mapping[str, DataFrame]) -> None:
         raise ValueError(f"input tables lack required columns: {detail}")
 
 
+def runs_locally(master: str) -> bool:
+    """Whether Spark runs in this one process, where local folders are shared by nature."""
+    return re.fullmatch(r"local(\[.*\])?", master) is not None
+
+
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared folder for checkpoints and intermediate tables.
 
@@ -98,11 +105,14 @@ def shared_dir(spark: SparkSession) -> str:
     the SQL warehouse directory, the session's other shared location, and
     make that the checkpoint directory; jobs never write to a machine-local
     temporary folder, because executors and restarted drivers must all see
-    what is written there.
+    what is written there.  On a cluster whose warehouse is a local folder,
+    it raises instead.
     """
     location = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not location:
         warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+        if not runs_locally(spark.sparkContext.master) and re.match(r"file:|/", warehouse):
+            raise ValueError("set spark.checkpoint.dir to a folder that all machines of the cluster share")
         spark.sparkContext.setCheckpointDir(f"{warehouse}/roadstats-checkpoints")
         location = spark.sparkContext.getCheckpointDir()
     return location.rstrip("/")
@@ -113,6 +123,19 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
     return f"{shared_dir(spark)}/roadstats-{purpose}-{uuid.uuid4().hex}"
 
 
+def stream_path(spark: SparkSession, purpose: str, folder: str) -> str:
+    """Where a stream over the tables of ``folder`` keeps its progress and results.
+
+    Under ``spark.roadstats.streams.dir`` the place is the same for every
+    call, so a restarted job goes on where it stopped; without that setting
+    every call starts afresh.
+    """
+    location = spark.conf.get("spark.roadstats.streams.dir", None)
+    if not location:
+        return scratch_path(spark, purpose)
+    return f"{location.rstrip('/')}/{purpose}-{hashlib.sha256(folder.rstrip('/').encode()).hexdigest()[:16]}"
+
+
 def output_root(spark: SparkSession) -> str:
     """Root folder for report output: ``spark.roadstats.output.dir`` if set, else a fresh shared folder."""
     location = spark.conf.get("spark.roadstats.output.dir", None)

@@ -124,3 +124,18 @@ def test_recommended_state_store_runs_the_live_report(spark, sf0001):
         spark.conf.set(key, previous)
     tables = {t: spark.read.parquet(f"{sf0001}/{t}.parquet") for t in ("units", "primary_person")}
     assert got == R.licensed_hit_and_run_count(tables["units"], tables["primary_person"]).collect()
+
+
+def test_a_job_called_again_goes_on_with_new_files(spark, odd, scratch_dir):
+    persons = spark.read.parquet(f"{odd}/primary_person.parquet")
+    folder, progress = f"{scratch_dir}/arriving", f"{scratch_dir}/progress"
+    spark.conf.set("spark.roadstats.streams.dir", progress)
+    try:
+        for part in waves(persons, 2):
+            part.coalesce(1).write.mode("append").parquet(f"{folder}/primary_person.parquet")
+            got = jobs.male_fatality_count_streaming(spark, folder).collect()
+    finally:
+        spark.conf.unset("spark.roadstats.streams.dir")
+    assert got == R.male_fatality_count(persons).collect()
+    batches = spark.read.format("binaryFile").option("recursiveFileLookup", "true").option("pathGlobFilter", "[0-9]*").load(f"{progress}/*/checkpoint/commits")
+    assert batches.count() == 2
