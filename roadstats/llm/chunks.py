@@ -1,130 +1,167 @@
 """Passages that occur in more than one document, found by content-defined chunks.
 
-A rolling "gear" hash looks at the last 32 bytes.  Where it is larger than at all
-positions nearby, a chunk ends.  Chunk borders thus depend on the text around them
-alone: a passage is cut the same way wherever it stands, and an insertion moves no
-border beyond its own surroundings.  Chunks are compared by a 64-bit digest; as only
-runs of many repeated chunks count, a chance collision has no effect.
+A rolling "gear" hash looks at eight words.  Every run of as many words as a passage
+needs has a mark where this hash is smallest, and the runs that share a mark form a
+chunk.  Marks depend on the words of the run alone: a passage is cut the same way
+wherever it stands, and each copy of it has at least one mark in common with the others.
+
+Chunks whose mark occurs in several documents are candidates.  Where all chunks of a
+mark are equal, they are repeated as a whole.  Where they differ, as at the ends of a
+shared text, each of their runs is compared by itself, so a passage ends with the last
+word that its copies share.
 """
 
 from __future__ import annotations
 
-import hashlib
 from collections.abc import Iterator
+from dataclasses import replace
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from numpy.lib.stride_tricks import sliding_window_view
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from roadstats.llm.words import BLOCK_BYTES, blocks, mix, text_bytes
+from roadstats.llm.words import Words, hash_runs, hash_words, mix, split_words, text_bytes
 from roadstats.sources.staging import stage
 
-# A border has the largest hash within this many bytes on either side.
-REACH = 24
-# Without a border for so many bytes, as in text that repeats itself, a chunk ends anyway.
-LONGEST = 512
-# Least length of a repeated passage, in words that lie in repeated chunks.
+# Words that the gear hash looks at.
+GEAR_WORDS = 8
+# Least length of a repeated passage in words.
 LEAST_WORDS = 30
 
-_GEAR = mix(np.arange(1, 257, dtype=np.uint64)).astype(np.uint32)
 
+def _exact_words(column: pa.Array) -> Iterator[tuple[Words, np.ndarray]]:
+    """The words of every few texts with upper and lower case as they are, and their hashes."""
+    raw, offsets = text_bytes(column)
+    for words in split_words(column):
+        exact = replace(words, data=raw[offsets[words.rows.start]:offsets[words.rows.stop]])
+        yield exact, hash_words(exact)
 
-def gear_hashes(data: np.ndarray) -> np.ndarray:
-    """The gear hash at every byte: the sum of the last 32 bytes' random numbers, each doubled once per step."""
-    total = _GEAR[data]
-    for step in (1, 2, 4, 8, 16):
-        total[step:] = total[step:] + (total[:-step] << np.uint32(step))
-    return total
 
+def gear_hashes(hashes: np.ndarray, width: int) -> np.ndarray:
+    """The gear hash of every ``width`` words: the sum of their hashes, each shifted by a byte per step."""
+    total = np.zeros(max(0, len(hashes) - width + 1), dtype=np.uint64)
+    for step in range(width):
+        total = (total << np.uint64(8)) + hashes[step:step + len(total)]
+    return mix(total)
 
-def _widest(values: np.ndarray, reach: int) -> np.ndarray:
-    """The largest of the ``reach`` values before each position (0 at the start)."""
-    best, done = np.concatenate([np.zeros(1, values.dtype), values[:-1]]), 1
-    while done < reach:
-        step = min(done, reach - done)
-        best[step:] = np.maximum(best[step:], best[:-step].copy())
-        done += step
-    return best
 
+def chunks(words: Words, hashes: np.ndarray, least_words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Text, first run, number of runs and mark of every chunk; a run is ``least_words`` words long."""
+    width = min(GEAR_WORDS, least_words)
+    sizes = np.maximum(np.diff(words.first) - least_words + 1, 0)
+    text = np.repeat(np.arange(len(sizes)), sizes)
+    if not len(text):
+        return text, text, text, text
+    runs = words.first[text] + np.arange(len(text)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+    gear = gear_hashes(hashes, width)
+    place = runs + sliding_window_view(gear, least_words - width + 1).argmin(axis=1)[runs]
+    begins = np.flatnonzero(np.append(True, place[1:] != place[:-1]))
+    return text[begins], runs[begins], np.diff(np.append(begins, len(runs))), gear[place[begins]]
 
-def chunk_ends(data: np.ndarray, reach: int = REACH) -> np.ndarray:
-    """Where the chunks of a text end; the last one ends with the text."""
-    if not len(data):
-        return np.zeros(0, dtype=np.int64)
-    hashes = gear_hashes(data)
-    peak = (hashes > _widest(hashes, reach)) & (hashes > _widest(hashes[::-1], reach)[::-1])
-    ends = np.union1d(np.flatnonzero(peak) + 1, len(data))
-    before = np.concatenate([[0], ends[:-1]])
-    wide = np.flatnonzero(ends - before > LONGEST)
-    return np.union1d(ends, np.concatenate([np.arange(before[i], ends[i], LONGEST)[1:] for i in wide])) if len(wide) else ends
 
+def _chunk(least_words: int):
+    """Place, number of runs, mark and digest of every chunk."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for words, hashes in _exact_words(batch.column("text")):
+                text, low, runs, mark = chunks(words, hashes, least_words)
+                if len(text):
+                    own = pa.array(text + words.rows.start)
+                    digest = hash_runs(hashes, low, low + runs - 1 + least_words)
+                    yield pa.RecordBatch.from_arrays(
+                        [batch.column("id").take(own), batch.column("version").take(own), pa.array((low - words.first[text]).astype(np.int32)),
+                         pa.array(runs.astype(np.int32)), pa.array(mark.view(np.int64)), pa.array(digest.view(np.int64))],
+                        ["id", "version", "low", "runs", "mark", "digest"])
+
+    return run
 
-def _chunk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Digest, start and length of every chunk."""
-    for batch in batches:
-        raw, offsets = text_bytes(batch.column("text"))
-        ids = batch.column("id")
-        for low, high in blocks(offsets, BLOCK_BYTES):
-            rows, starts, sizes, digests = [], [], [], []
-            for row in range(low, high):
-                text = raw[offsets[row]:offsets[row + 1]]
-                ends, content, start = chunk_ends(text), text.tobytes(), 0
-                for end in ends.tolist():
-                    digests.append(hashlib.blake2b(content[start:end], digest_size=8).digest())
-                    starts.append(start)
-                    sizes.append(end - start)
-                    start = end
-                rows += [row] * len(ends)
-            yield pa.RecordBatch.from_arrays(
-                [ids.take(pa.array(rows, pa.int64())), pa.array(starts, pa.int32()), pa.array(sizes, pa.int32()), pa.array(np.frombuffer(b"".join(digests), np.int64))],
-                ["id", "start", "size", "digest"])
 
+def _flat(column: pa.Array) -> tuple[np.ndarray, dict[str, np.ndarray]]:
+    """The row that each struct of a list column is in, and the structs' fields."""
+    rows = np.repeat(np.arange(len(column)), column.value_lengths().to_numpy(zero_copy_only=False))
+    return rows, dict(zip((f.name for f in column.type.value_type), (x.to_numpy(zero_copy_only=False) for x in column.flatten().flatten())))
 
-def _passages(least_words: int):
-    """Join repeated chunks that touch into passages, and keep the long ones."""
+
+def _join_spans(row: np.ndarray, low: np.ndarray, high: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """An order of the spans, and where in it new passages begin: spans of a row that touch or overlap are one."""
+    order = np.lexsort((low, row))
+    offset = row[order].astype(np.int64) << 32
+    reach = np.maximum.accumulate(offset + high[order])
+    return order, np.flatnonzero(np.append(True, (offset + low[order])[1:] > reach[:-1])[:len(order)])
+
+
+def _compare(least_words: int):
+    """Spans known to be repeated (no digest), and every run of the other candidates with its digest."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            out = []
-            for row, (text, chunks) in enumerate(zip(batch.column("text"), batch.column("chunks").to_pylist())):
-                content, spans = text.as_py().encode(), []
-                for chunk in sorted(chunks, key=lambda c: c["start"]):
-                    if spans and spans[-1][1] == chunk["start"]:
-                        spans[-1][1] += chunk["size"]
-                        spans[-1][2] |= chunk["first"]
-                    else:
-                        spans.append([chunk["start"], chunk["start"] + chunk["size"], chunk["first"]])
-                for start, end, first in spans:
-                    words = len(content[start:end].split())
-                    if words >= least_words:
-                        out.append((row, len(content[:start].decode(errors="ignore")), len(content[:end].decode(errors="ignore")), words, first))
-            if out:
-                rows, *columns = zip(*out)
+            for words, hashes in _exact_words(batch.column("text")):
+                row, found = _flat(batch.column("chunks").slice(words.rows.start, words.rows.stop - words.rows.start))
+                low, runs, equal = words.first[row] + found["low"], found["runs"].astype(np.int64), found["equal"].astype(bool)
+                # A chunk that is equal everywhere stays whole, any other becomes its single runs.
+                parts = np.where(equal, 1, runs)
+                place = np.arange(parts.sum()) - np.repeat(np.cumsum(parts) - parts, parts)
+                row, equal, first = (np.repeat(x, parts) for x in (row, equal, found["first"].astype(bool)))
+                low = np.repeat(low, parts) + place
+                high = low + np.where(equal, np.repeat(runs, parts), 1) - 1 + least_words
+                if not len(row):
+                    continue
+                # Bytes that begin a character, counted from the start of the block.
+                letters = np.append(0, np.cumsum((words.data & 0xC0) != 0x80))
+                sizes = text_bytes(batch.column("text").slice(words.rows.start, words.rows.stop - words.rows.start))[1]
+                before, own = letters[sizes[row]], pa.array(row + words.rows.start)
+                digest = hash_runs(hashes, low, high).view(np.int64)
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column("id").take(pa.array(rows)), *(pa.array(c, k) for c, k in zip(columns, (pa.int32(), pa.int32(), pa.int32(), pa.bool_())))],
-                    ["id", "start", "end", "words", "first"])
+                    [batch.column("id").take(own), batch.column("version").take(own), pa.array(digest, mask=equal),
+                     *(pa.array(x.astype(np.int32)) for x in (
+                         low - words.first[row], high - words.first[row], letters[words.start[low]] - before, letters[words.end[high - 1]] - before)),
+                     pa.array(first & equal)],
+                    ["id", "version", "digest", "low", "high", "start", "end", "first"])
 
     return run
 
 
+def _passages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Join the repeated spans of every text into passages."""
+    for batch in batches:
+        row, found = _flat(batch.column("spans"))
+        order, begins = _join_spans(row, found["low"], found["high"])
+        if len(begins):
+            low, start = (found[name][order][begins] for name in ("low", "start"))
+            high, end = (np.maximum.reduceat(found[name][order], begins) for name in ("high", "end"))
+            first = np.logical_or.reduceat(found["first"][order].astype(bool), begins)
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("id").take(pa.array(row[order][begins])), *(pa.array(x.astype(np.int32)) for x in (start, end, high - low)), pa.array(first)],
+                ["id", "start", "end", "words", "first"])
+
+
 def repeated_passages(documents: DataFrame, id_column: str = "doc_id", text_column: str = "text", least_words: int = LEAST_WORDS) -> DataFrame:
     """Passages that another document has, too: the id, ``start`` and ``end`` in characters, ``words`` and ``first``.
 
-    A passage is a run of chunks that occur in several documents, with at least
-    ``least_words`` words.  The ends of a shared text lie in chunks of their own,
-    so a run is some ten words shorter than what the documents share.  ``first``
-    marks a passage with chunks whose smallest id is this one: leaving out all
-    others keeps one copy.  A null or empty text has no chunks.  Ids identify documents: repeats within one
-    id don't count, and rows without an id take no part.
+    Every ``least_words`` words in a row that another document has are found, and
+    those that touch or overlap make one passage.  Spaces and line ends only part
+    words.  ``first`` marks a passage with words whose smallest id is this one:
+    leaving out all others keeps one copy.  Ids identify documents: repeats within
+    one id don't count, and rows without an id take no part.
     """
-    docs = documents.select(F.col(id_column).alias("id"), F.col(text_column).alias("text")).where("id IS NOT NULL AND text IS NOT NULL")
-    id_type = docs.schema["id"].dataType.simpleString()
-    chunks = stage(docs.mapInArrow(_chunk, f"id {id_type}, start int, size int, digest long"), "chunks")
-    shared = chunks.groupBy("digest").agg(F.min("id").alias("least"), F.max("id").alias("most")).where("least <> most").select("digest", "least")
-    repeated = chunks.join(shared, "digest").groupBy("id").agg(
-        F.sum("size").alias("bytes"), F.collect_list(F.struct("start", "size", (F.col("id") == F.col("least")).alias("first"))).alias("chunks"))
-    # A word and its space take two bytes at least.
-    long_enough = repeated.where(F.col("bytes") >= 2 * least_words - 1).select("id", "chunks")
-    return docs.dropDuplicates(["id"]).join(long_enough, "id").select("id", "text", "chunks").mapInArrow(
-        _passages(least_words), f"id {id_type}, start int, end int, words int, first boolean").withColumnRenamed("id", id_column)
+    docs = documents.select(F.col(id_column).alias("id"), F.xxhash64(text_column).alias("version"), F.col(text_column).alias("text")).where(
+        "id IS NOT NULL AND text IS NOT NULL")
+    key = f"id {docs.schema['id'].dataType.simpleString()}, version long"
+    cut = stage(docs.mapInArrow(_chunk(least_words), f"{key}, low int, runs int, mark long, digest long"), "chunks")
+
+    def repeated(rows: DataFrame, name: str, *others: Column) -> DataFrame:
+        """Rows whose ``name`` several documents have; ``first`` where this one has the smallest id."""
+        shared = rows.groupBy(name).agg(F.min("id").alias("least"), F.max("id").alias("most"), *others).where("least <> most").drop("most")
+        return rows.join(shared, name).withColumn("first", F.col("id") == F.col("least"))
+
+    candidates = repeated(cut, "mark", (F.min("digest") == F.max("digest")).alias("equal")).groupBy("id", "version").agg(
+        F.collect_list(F.struct("low", "runs", "equal", "first")).alias("chunks"))
+    spans = stage(docs.dropDuplicates(["id", "version"]).join(candidates, ["id", "version"]).mapInArrow(
+        _compare(least_words), f"{key}, digest long, low int, high int, start int, end int, first boolean"), "spans")
+    columns = ["id", "version", F.struct("low", "high", "start", "end", "first").alias("span")]
+    compared = repeated(spans.where("digest IS NOT NULL").drop("first"), "digest").select(*columns)
+    return spans.where("digest IS NULL").select(*columns).unionByName(compared).groupBy("id", "version").agg(F.collect_list("span").alias("spans")).mapInArrow(
+        _passages, f"{key.removesuffix(', version long')}, start int, end int, words int, first boolean").withColumnRenamed("id", id_column)

@@ -93,15 +93,20 @@ def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
     return np.multiply.accumulate(steps), np.multiply.accumulate(back)
 
 
+def hash_runs(values: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of every run of values: a polynomial in them, mixed."""
+    size = 1 << max(20, int(len(values)).bit_length())
+    up, down = _powers(size)
+    sums = np.zeros(len(values) + 1, dtype=np.uint64)
+    np.cumsum(values * up[:len(values)], out=sums[1:])
+    return mix((sums[end] - sums[start]) * down[start])
+
+
 def hash_words(words: Words) -> np.ndarray:
-    """A 64-bit hash of every word: a polynomial in its bytes, mixed."""
+    """A 64-bit hash of every word's bytes."""
     if not len(words.start):
         return np.zeros(0, np.uint64)
-    size = 1 << max(20, int(len(words.data)).bit_length())
-    up, down = _powers(size)
-    sums = np.zeros(len(words.data) + 1, dtype=np.uint64)
-    np.cumsum((words.data.astype(np.uint64) + np.uint64(1)) * up[:len(words.data)], out=sums[1:])
-    return mix((sums[words.end] - sums[words.start]) * down[words.start])
+    return hash_runs(words.data.astype(np.uint64) + np.uint64(1), words.start, words.end)
 
 
 def shingle_sets(words: Words, width: int = 5) -> Iterator[np.ndarray]:

@@ -169,6 +169,20 @@ def test_repeated_passages_survive_shifts(spark):
     assert all(texts[i][found[i].start:found[i].end].strip() in passage for i in (0, 1))
 
 
+def test_repeated_passages_end_where_the_copies_part(spark):
+    texts, expected = [], {}
+    for i, size in enumerate([29, 30, 31, 40, 51, 55] * 10):
+        passage = " ".join(words(1000 + i, size))
+        for copy in range(2):
+            before = " ".join([*words(2000 + 2 * i + copy, 40), f"é{copy}"])
+            if size >= 30:
+                expected[len(texts)] = (len(before) + 1, len(before) + 1 + len(passage), size, copy == 0)
+            texts.append(f"{before} {passage} {copy} {' '.join(words(3000 + 2 * i + copy, 40))}")
+    found = repeated_passages(table(spark, texts)).collect()
+    assert len(found) == len(expected)
+    assert {r.doc_id: (r.start, r.end, r.words, r.first) for r in found} == expected
+
+
 def test_benchmark_items_are_found_in_documents(spark):
     items = [words(i, 15 + i) for i in range(20)]
     texts = [" ".join(words(100 + i, 150) + item + words(200 + i, 77)).upper() for i, item in enumerate(items)] + [" ".join(words(300 + i, 200)) for i in range(30)]
