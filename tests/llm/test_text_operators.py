@@ -197,6 +197,14 @@ def test_benchmark_items_are_found_in_documents(spark):
     assert common_subsequence(list("abcbdab"), list("bdcaba")) == 4
 
 
+def test_short_benchmark_items_are_found_in_long_documents(spark):
+    items = [words(i, 5 + i % 4) for i in range(40)]
+    docs = table(spark, [" ".join(words(100 + i, 150) + item + words(200 + i, 77)) for i, item in enumerate(items)])
+    benchmark = spark.createDataFrame([(i, " ".join(x)) for i, x in enumerate(items)], "item_id long, text string")
+    found = contaminated_documents(docs, benchmark, fit_space(docs)).collect()
+    assert {(r.doc_id, r.item_id) for r in found} == {(i, i) for i in range(40)}
+
+
 def test_tool_calls_are_linked_ordered_and_checked(spark):
     calls = spark.createDataFrame([
         (1, 5, "c", "find", '{"n": 2, "q": "x"}', "b"), (1, 3, "b", "find", '{"q": 1, "z": {"b": 1, "a": []}}', "a"), (1, 1, "a", "find", "{}", None),
