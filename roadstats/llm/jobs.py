@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from roadstats.llm.chunks import repeated_passages
 from roadstats.llm.context_mixing import score_texts
-from roadstats.llm.decontamination import contaminated_documents, fit_space
+from roadstats.llm.decontamination import add_answers, contaminated_documents, fit_space
 from roadstats.llm.languages import fit_dictionaries, identify_languages
 from roadstats.llm.mixing import mix_sources
 from roadstats.llm.ngram_join import near_duplicates
@@ -100,6 +100,7 @@ def shared_passages(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
-    """Documents that hold a benchmark item, with the item."""
+    """Documents that hold a benchmark item or a paraphrase of it, with the item."""
     documents = _table(spark, folder, "documents")
-    return contaminated_documents(documents, _table(spark, folder, "benchmark"), fit_space(documents))
+    space = fit_space(documents)
+    return contaminated_documents(documents, add_answers(_table(spark, folder, "benchmark"), space), space, answer_column="answer")

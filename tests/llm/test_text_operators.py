@@ -12,10 +12,12 @@ from collections import Counter
 
 import pytest
 
+from corpus_pipeline import drop_benchmark_leaks
 from roadstats.llm.chunks import repeated_passages
 from roadstats.llm.components import connected_components
 from roadstats.llm.context_mixing import score_texts
 from roadstats.llm.decontamination import common_subsequence, contaminated_documents, fit_space
+from roadstats.llm.jobs import benchmark_leaks
 from roadstats.llm.languages import fit_dictionaries, identify_languages
 from roadstats.llm.mixing import mix_sources, share_budget
 from roadstats.llm.ngram_join import near_duplicates
@@ -205,6 +207,17 @@ def test_short_benchmark_items_are_found_in_long_documents(spark):
     assert {(r.doc_id, r.item_id) for r in found} == {(i, i) for i in range(40)}
 
 
+def test_paraphrased_benchmark_items_are_found_without_given_answers(spark, scratch_dir):
+    items = [words(i, 24) for i in range(10)]
+    texts = [" ".join(words(100 + i, 90) + [w if k % 3 else "other" for k, w in enumerate(item)] + words(200 + i, 77)) for i, item in enumerate(items)]
+    texts += [" ".join(words(300 + i, 90) + item[:8] + words(400 + i, 77)) for i, item in enumerate(items)]
+    table(spark, texts).write.parquet(f"{scratch_dir}/leaks/documents.parquet")
+    spark.createDataFrame([(i, " ".join(x)) for i, x in enumerate(items)], "item_id long, text string").write.parquet(f"{scratch_dir}/leaks/benchmark.parquet")
+    assert {(r.doc_id, r.item_id) for r in benchmark_leaks(spark, f"{scratch_dir}/leaks").collect()} == {(i, i) for i in range(10)}
+    kept = drop_benchmark_leaks(spark, table(spark, texts), f"{scratch_dir}/leaks").collect()
+    assert {r.doc_id for r in kept} == set(range(10, 20))
+
+
 def test_tool_calls_are_linked_ordered_and_checked(spark):
     calls = spark.createDataFrame([
         (1, 5, "c", "find", '{"n": 2, "q": "x"}', "b"), (1, 3, "b", "find", '{"q": 1, "z": {"b": 1, "a": []}}', "a"), (1, 1, "a", "find", "{}", None),
