@@ -12,7 +12,7 @@ from collections import Counter
 
 import pytest
 
-from corpus_pipeline import drop_benchmark_leaks
+from corpus_pipeline import drop_benchmark_leaks, keep_known_languages, keep_one_of_each_class, mix_to_weights
 from roadstats.llm.chunks import repeated_passages
 from roadstats.llm.components import connected_components
 from roadstats.llm.context_mixing import score_texts
@@ -25,6 +25,7 @@ from roadstats.llm.personal_data import find_personal_data, fit_field, mask_pers
 from roadstats.llm.tool_calls import link_tool_calls
 from roadstats.llm.vector_graph import nearest_neighbours
 from roadstats.llm.warc import ArchiveError, make_record, read_archives, read_records, write_archives
+from roadstats.sources.staging import stage
 
 DOCUMENTS = "doc_id long, text string, lang string, source string, row string, key string"
 
@@ -218,6 +219,20 @@ def test_paraphrased_benchmark_items_are_found_without_given_answers(spark, scra
     assert {r.doc_id for r in kept} == set(range(10, 20))
 
 
+def test_pipeline_takes_repeated_rows_once_and_keeps_documents_without_id(spark, scratch_dir):
+    chance = random.Random(3)
+    texts = [" ".join("".join(chance.choices(["ka", "lo", "mi", "ten", "ra"], k=3)) for _ in range(60)) for _ in range(12)]
+    rows = [(i if i < 10 else None, t, "aa", "web") for i, t in enumerate(texts)]
+    folder = f"{scratch_dir}/repeated"
+    spark.createDataFrame(rows + rows[:2] + rows[:1] + rows[-1:], "doc_id long, text string, lang string, source string").write.parquet(f"{folder}/documents.parquet")
+    docs = spark.read.parquet(f"{folder}/documents.parquet")
+    for step in (keep_known_languages, keep_one_of_each_class):
+        docs = stage(step(spark, docs, folder), "kept")
+    assert sorted(r.text for r in docs.collect()) == sorted(texts)
+    mixed = mix_to_weights(spark, docs, folder).collect()
+    assert len({r.doc_id for r in mixed}) == len(mixed) and sum(r.taken for r in mixed) == 1.5 * 60 * 12
+
+
 def test_tool_calls_are_linked_ordered_and_checked(spark):
     calls = spark.createDataFrame([
         (1, 5, "c", "find", '{"n": 2, "q": "x"}', "b"), (1, 3, "b", "find", '{"q": 1, "z": {"b": 1, "a": []}}', "a"), (1, 1, "a", "find", "{}", None),
