@@ -146,7 +146,7 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, neighbours: int =
     """For each query its nearest vectors by cosine: ``query_id``, ``rank`` from 1, the id and ``score``.
 
     Both tables have an id and a vector column; a vector with the query's own id
-    is no candidate.  Ties go to the smaller id, and equal vectors are searched
+    is no candidate.  Repeated rows count once.  Ties go to the smaller id, and equal vectors are searched
     once.  The search is approximate; scores are exact.  Vectors that are null,
     empty, zero or hold a null, NaN or infinity take no part, nor do null ids.
     All vectors must have the same length.
@@ -165,7 +165,7 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, neighbours: int =
     graph = stage(kinds.withColumn("shard", F.pmod(F.xxhash64("group"), F.lit(shards)).cast("int")).groupBy("shard").applyInPandas(
         _build, "shard int, place int, group long, vector array<double>, edges array<int>, start int"), "graph")
 
-    wanted = usable(queries).withColumnRenamed("id", "query_id")
+    wanted = usable(queries).distinct().withColumnRenamed("id", "query_id")
     blocks = max(1, -(-wanted.count() // QUERY_ROWS))
     wanted = (wanted.withColumn("block", F.pmod(F.xxhash64("query_id"), F.lit(blocks)).cast("int"))
               .withColumn("shard", F.explode(F.sequence(F.lit(0), F.lit(shards - 1)))))

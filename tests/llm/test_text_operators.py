@@ -144,6 +144,13 @@ def test_nearest_vectors_equal_brute_force(spark):
     assert found[300] == {1: 301, 2: 302, 3: 303, 4: 304, 5: 305}
 
 
+def test_a_repeated_query_gets_different_neighbours(spark):
+    rows = [(i, [1.0, i / 10]) for i in range(12)]
+    vectors = spark.createDataFrame(rows + rows[:1] * 2, "vec_id long, embedding array<float>")
+    found = nearest_neighbours(vectors, vectors.where("vec_id = 0")).collect()
+    assert sorted((r.rank, r.vec_id) for r in found) == [(i, i) for i in range(1, 6)]
+
+
 def test_pages_survive_archiving(spark, scratch_dir):
     rows = [(5, "http://a b", "same"), (3, None, "same"), (4, "u", None), (7, "u", ""), (8, "u", "é\r\n\r\n" * 50000)]
     found = {r.record_id: r for r in read_archives(write_archives(
