@@ -10,7 +10,9 @@ a phone number without its country code, are added to the findings.
 
 What the field knows comes from the patterns' findings in all documents: how
 often a shape, a pair of neighbours and a pair of similar words have which label.
-These tables have a fixed size.
+A word that no pattern covers counts like a finding that it resembles in its document.
+These tables have a fixed size, and only the proportions in them matter, so a larger
+corpus of the same kind gives the same field.
 """
 
 from __future__ import annotations
@@ -35,6 +37,8 @@ PATTERNS = {
 # Least probability at which the field adds a word to the findings.
 LEAST_PROBABILITY = 0.95
 
+# Share of all words, or pairs of words, that a shape or pair of labels needs to say much.
+_SELDOM = 1e-4
 _LABELS = len(KINDS) + 1  # 0: none of them
 _SHAPES = 1 << 12
 _ROUNDS = 10
@@ -132,14 +136,25 @@ def _graphs(column: pa.Array) -> Iterator[tuple[int, list, Graph]]:
         yield low, found, build_graph(texts, found, [m[1] for m in matches])
 
 
+def _taught(graph: Graph) -> np.ndarray:
+    """The patterns' labels, passed on to similar words of the same text that have none."""
+    label = graph.label.copy()
+    for pairs in (graph.alike, graph.alike[::-1, ::-1]):
+        for known, other in pairs.tolist():
+            if not label[other]:
+                label[other] = label[known]
+    return label
+
+
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Labels by shape, and label pairs of neighbours and of similar words, in a partition."""
     counts = np.zeros(_SHAPES * _LABELS + 2 * _LABELS**2, dtype=np.int64)
     for batch in batches:
         for _, _, graph in _graphs(batch.column(0)):
-            np.add.at(counts, graph.shape * _LABELS + graph.label, 1)
+            label = _taught(graph)
+            np.add.at(counts, graph.shape * _LABELS + label, 1)
             for part, pairs in enumerate((graph.near, graph.alike)):
-                a, b = graph.label[pairs].T
+                a, b = label[pairs].T
                 np.add.at(counts, _SHAPES * _LABELS + part * _LABELS**2 + a * _LABELS + b, 1)
     cells = np.flatnonzero(counts)
     yield pa.RecordBatch.from_arrays([pa.array(cells, pa.int32()), pa.array(counts[cells], pa.int64())], ["cell", "uses"])
@@ -156,7 +171,8 @@ class Field:
 
 def _pair_potential(counts: np.ndarray) -> np.ndarray:
     """How much more often than by chance two linked words have a pair of labels."""
-    share = (counts + 0.5) / (counts + 0.5).sum()
+    counts = counts + _SELDOM * max(1, counts.sum())
+    share = counts / counts.sum()
     return np.log(share / share.sum(axis=1, keepdims=True) / share.sum(axis=0))
 
 
@@ -168,7 +184,7 @@ def fit_field(documents: DataFrame, text_column: str = "text") -> Field:
         counts[row.cell] = row.uses
     shape = counts[:_SHAPES * _LABELS].reshape(_SHAPES, _LABELS)
     # A shape seen seldom or never says "none of them".
-    prior = np.array([2.0] + [0.02] * (_LABELS - 1))
+    prior = _SELDOM * max(1, shape.sum()) * np.array([1.0] + [0.01] * (_LABELS - 1))
     shape = (shape + prior) / (shape + prior).sum(axis=1, keepdims=True)
     near, alike = counts[_SHAPES * _LABELS:].reshape(2, _LABELS, _LABELS)
     return Field(np.log(shape), _pair_potential(near), _pair_potential(alike))

@@ -123,6 +123,17 @@ def test_personal_data_by_pattern_and_by_likeness(spark):
     assert masked[60] == "call <phone> now" and masked[62] is None and masked[64] == "<email> <ip> 1.2.3.400"
 
 
+def test_repeated_numbers_are_found_in_corpora_of_any_size(spark):
+    # Made-up numbers: phones, some repeated without their country code, and orders that look like those.
+    texts = [f"call +1-283-555-{n} now" + (f" or later {n % 5} times 283-555-{n}" if n % 4 == 0 else "") for n in range(6000, 6040)]
+    texts += [f"order {n}-204-{9999 - n} came to room {n} beside room {n}" for n in range(300, 340)]
+    docs = table(spark, texts)
+    for copies in (1, 300):
+        found = find_personal_data(docs, fit_field(docs.crossJoin(spark.range(copies)))).collect()
+        added = {r.doc_id: [texts[r.doc_id][s.start:s.end] for s in r.spans if not s.pattern] for r in found}
+        assert added == {i: [f"283-555-{6000 + i}"] if i < 40 and i % 4 == 0 else [] for i in range(80)}
+
+
 def test_nearest_vectors_equal_brute_force(spark):
     chance = random.Random(5)
     rows = [(i, [chance.gauss(0, 1) for _ in range(8)]) for i in range(300)] + [(300 + i, [1.0] * 8) for i in range(20)]
