@@ -58,9 +58,11 @@ def arg_max(df: DataFrame, measure: str, key: str) -> DataFrame:
     return top_k(df, measure, key, 1)
 
 
-def number_rows(df: DataFrame, measure: str, keys: str | Sequence[str], position: str = "POSITION") -> DataFrame:
+def number_rows(df: DataFrame, measure: str, keys: str | Sequence[str], position: str = "POSITION", kind: str = "int") -> DataFrame:
     """Number every row 1, 2, 3, ... by ``measure`` descending, ties by key, NULL last.
 
+    Tables of more than two thousand million rows need ``kind="long"``.
+
     Unlike a window over the whole table, this keeps the work distributed:
     the rows are range-partitioned by the ordering and tagged with their
     partition and their index inside it, and that tagged table is staged
@@ -86,7 +88,7 @@ def number_rows(df: DataFrame, measure: str, keys: str | Sequence[str], position
         ),
     ).select("_part", "_first", "_before")
     numbered = ordered.join(F.broadcast(offsets), "_part")
-    pos = (F.col("_before") + F.col("_row") - F.col("_first") + 1).cast("int")
+    pos = (F.col("_before") + F.col("_row") - F.col("_first") + 1).cast(kind)
     return numbered.withColumn(position, pos).drop("_part", "_row", "_first", "_before")
 
 
