@@ -13,7 +13,9 @@ from pyspark.sql import functions as F
 from roadstats.llm.chunks import repeated_passages
 from roadstats.llm.context_mixing import score_texts
 from roadstats.llm.decontamination import add_answers, contaminated_documents, fit_space
+from roadstats.llm.importance import draw_like_target
 from roadstats.llm.languages import fit_dictionaries, identify_languages
+from roadstats.llm.line_dedup import drop_shared_lines
 from roadstats.llm.mixing import mix_sources
 from roadstats.llm.ngram_join import near_duplicates
 from roadstats.llm.personal_data import KINDS, find_personal_data, fit_field
@@ -104,3 +106,14 @@ def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     documents = _table(spark, folder, "documents")
     space = fit_space(documents)
     return contaminated_documents(documents, add_answers(_table(spark, folder, "benchmark"), space), space, answer_column="answer")
+
+
+def remaining_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document without the lines that it shares with an earlier one, as counts and a digest."""
+    left = drop_shared_lines(_table(spark, folder, "documents"))
+    return left.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def benchmark_like_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The twentieth of the documents drawn for reading most like the benchmark, and the scores of all."""
+    return draw_like_target(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
