@@ -6,11 +6,11 @@ from roadstats.functions.numbers import (
     INTEGER_TEXT,
     add_numbers,
     decimal_value,
-    exact_value,
+    exact_total,
     first_digits,
+    integer_above,
     integer_part,
     level_above,
-    truncate_to_long,
 )
 
 __all__ = [
@@ -19,9 +19,9 @@ __all__ = [
     "INTEGER_TEXT",
     "add_numbers",
     "decimal_value",
-    "exact_value",
+    "exact_total",
     "first_digits",
+    "integer_above",
     "integer_part",
     "level_above",
-    "truncate_to_long",
 ]

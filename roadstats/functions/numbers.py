@@ -48,10 +48,36 @@ def decimal_value(c: str | Column) -> Column:
     return F.when(c.rlike(DECIMAL_TEXT), number.try_cast("double"))
 
 
-def exact_value(c: str | Column) -> Column:
-    """The decimal number a text denotes, exact to six places, or NULL when it is not one or has over 24 digits before the point."""
+def integer_above(c: str | Column, threshold: int) -> Column:
+    """Whether a text denotes an integer above ``threshold``, however long it is; NULL when it is no integer.
+
+    The threshold must fit into 64 bits.  A number that doesn't fit is beyond it, on the side its sign tells.
+    """
     c = _col(c)
-    return F.when(c.rlike(DECIMAL_TEXT), F.regexp_extract(c, DECIMAL_TEXT, 1).try_cast("decimal(30,6)"))
+    beyond = F.when(c.rlike(INTEGER_TEXT), ~c.contains("-"))
+    return F.coalesce(integer_part(c) > threshold, beyond)
+
+
+def exact_total(*columns: str | Column) -> Column:
+    """Aggregate: the sum of all numbers in text columns, cut to a 64-bit integer only at the end.
+
+    A row counts if every column holds a number.  Whole parts (up to 38 digits)
+    and fractions (27 digits) are summed apart, so none is rounded.  The total is
+    truncated toward zero; it is NULL beyond 64 bits or when no row counts.
+    """
+    numeric, wholes, fractions = F.lit(True), F.lit(0).cast("decimal(38,0)"), F.lit(0).cast("decimal(28,27)")
+    for c in map(_col, columns):
+        number = F.regexp_extract(c, DECIMAL_TEXT, 1)
+        whole = F.substring_index(number, ".", 1)
+        numeric &= c.rlike(DECIMAL_TEXT)
+        wholes += F.when(whole.isin("", "+", "-"), 0).otherwise(whole.try_cast("decimal(38,0)"))
+        places = F.substring(F.regexp_extract(number, r"\.([0-9]+)", 1), 1, 27)
+        sign = F.when(whole.startswith("-"), "-0.").otherwise("0.")
+        fractions += F.when(number.contains("."), F.concat(sign, places, F.lit("0")).cast("decimal(28,27)")).otherwise(0)
+    counts = numeric & wholes.isNotNull()
+    whole, fraction = F.try_sum(F.when(counts, wholes)), F.try_sum(F.when(counts, fractions))
+    below = whole + F.floor(fraction)
+    return (below + F.when((below < 0) & (fraction > F.floor(fraction)), 1).otherwise(0)).try_cast("bigint")
 
 
 def add_numbers(a: str | Column, b: str | Column) -> Column:
@@ -74,8 +100,3 @@ def level_above(c: str | Column, threshold: int, sentinels: tuple[str, ...] = ("
     level = first_digits(c).try_cast("decimal(38,0)")
     test = c.isNotNull() & ~c.isin(*sentinels) & (level > F.lit(threshold))
     return F.coalesce(test, F.lit(False))
-
-
-def truncate_to_long(c: str | Column) -> Column:
-    """Truncate toward zero to a 64-bit integer; NULL beyond its range."""
-    return _col(c).try_cast("bigint")

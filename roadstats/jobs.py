@@ -15,20 +15,26 @@ from pyspark.sql import DataFrame, SparkSession
 
 from roadstats.plans import aggregates as A
 from roadstats.plans import batch as B
+from roadstats.plans import cleaning as C
 from roadstats.plans import crash_joins as J
+from roadstats.plans import crash_table as T
 from roadstats.plans import inputs as I
+from roadstats.plans import links as L
 from roadstats.plans import quality as Q
+from roadstats.plans import questions as N
 from roadstats.plans import reports as R
 from roadstats.plans import rows as W
 from roadstats.plans import vehicles as V
 from roadstats.sources import format_scan as scan_format
 from roadstats.sources import read_back
 from roadstats.sources.sinks import csv_sink as write_csv
+from roadstats.streaming import pairs as P
 from roadstats.streaming import reports as S
 from roadstats.tables import (
     CHARGES,
     DAMAGES,
     ENDORSEMENTS,
+    FACTORS,
     INPUT_TABLES,
     PERSONS,
     REQUIRED_COLUMNS,
@@ -394,6 +400,61 @@ def crash_fanout_profile(spark: SparkSession, folder: str) -> DataFrame:
     return Q.crash_fanout_profile(*_open(spark, folder, PERSONS, UNITS, CHARGES, DAMAGES))
 
 
+def unlinked_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Per table, the crash and unit numbers that no unit has, with the rows that joins lose for it."""
+    return L.unlinked_rows(open_tables(spark, folder, INPUT_TABLES))
+
+
+def death_count_conflicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Units whose recorded deaths disagree with those of the persons in them."""
+    return N.death_count_conflicts(*_open(spark, folder, UNITS, PERSONS))
+
+
+# ------------------------------------------------- tables for later analyses
+
+def clean_tables(spark: SparkSession, folder: str) -> DataFrame:
+    """Cleaned and quarantined copies of the six inputs under ``<root>/cleaned``, and what became of every row."""
+    return C.clean_tables(open_tables(spark, folder, INPUT_TABLES), f"{output_root(spark)}/cleaned")
+
+
+def crash_facts(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per crash with the facts that reports ask about, stored in buckets under ``<root>/crash_facts``."""
+    facts = T.crash_facts(*_open(spark, folder, PERSONS, UNITS, CHARGES))
+    return T.store_crash_facts(facts, f"{output_root(spark)}/crash_facts")
+
+
+# --------------------------------------------- the questions behind reports
+
+def crashes_over_two_males_killed(spark: SparkSession, folder: str) -> DataFrame:
+    """Crashes in which more than two males were killed, over all persons of the crash."""
+    return N.crashes_over_two_males_killed(*_open(spark, folder, PERSONS))
+
+
+def crashes_without_females_by_state(spark: SparkSession, folder: str) -> DataFrame:
+    """Licence states ranked by their number of crashes without a female."""
+    return N.crashes_without_females_by_state(*_open(spark, folder, PERSONS))
+
+
+def insured_severe_cars_undamaged_property(spark: SparkSession, folder: str) -> DataFrame:
+    """Crashes with an insured, badly damaged car and no damaged property."""
+    return N.insured_severe_cars_undamaged_property(*_open(spark, folder, UNITS, DAMAGES))
+
+
+def charged_two_wheelers(spark: SparkSession, folder: str) -> DataFrame:
+    """Number of two-wheelers whose driver was charged."""
+    return N.charged_two_wheelers(*_open(spark, folder, UNITS, CHARGES))
+
+
+def top_zips_alcohol_factor(spark: SparkSession, folder: str) -> DataFrame:
+    """Five driver ZIPs with most car crashes to which alcohol contributed by the recorded factors."""
+    return N.top_zips_alcohol_factor(*_open(spark, folder, UNITS, FACTORS, PERSONS))
+
+
+def collision_partners(spark: SparkSession, folder: str) -> DataFrame:
+    """Which body styles meet in crashes of two units, and how many people die in which of them."""
+    return N.collision_partners(*_open(spark, folder, UNITS, PERSONS))
+
+
 # ------------------------------------------------------- inputs and sinks
 
 def dataset_load(spark: SparkSession, folder: str) -> DataFrame:
@@ -474,6 +535,17 @@ def insured_severe_no_property_damage_streaming(spark: SparkSession, folder: str
     return S.qualified_crashes(spark, f"{work}/out")
 
 
+def top_ethnicity_per_body_style_streaming(spark: SparkSession, folder: str) -> DataFrame:
+    """Report 7 maintained over unit and person files arriving as two streams."""
+    work = stream_path(spark, "ethnicity-stream", folder)
+    units = S.file_stream(spark, _stream_source(folder, UNITS), list(_columns(spark, folder, UNITS)))
+    persons = S.file_stream(spark, _stream_source(folder, PERSONS), list(_columns(spark, folder, PERSONS)))
+    changes = P.ethnicity_pair_changes(units, persons)
+    query = S.start(changes, f"{work}/out", f"{work}/checkpoint", mode="update", publish=P.publish_pair_totals(f"{work}/out"))
+    query.awaitTermination()
+    return P.top_ethnicities(spark, f"{work}/out")
+
+
 def _columns(spark: SparkSession, folder: str, table: str) -> tuple[str, ...]:
     """Column names of a stored table as stored now."""
     return tuple(open_tables(spark, folder, [table])[table].columns)

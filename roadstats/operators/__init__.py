@@ -1,7 +1,7 @@
 """Reusable relational operators behind the reports."""
 
 from roadstats.operators.groups import groups_having, groups_without, pivot_count
-from roadstats.operators.joins import counted_pairs, semi_join_small, skew_join
+from roadstats.operators.joins import counted_pairs, matched, semi_join_small, skew_join, unmatched
 from roadstats.operators.pairs import exact_product, pair_count, per_crash, weighted_pairs, with_long
 from roadstats.operators.ranking import arg_max, leaders_per_group, number_rows, rank_slice, top_k
 from roadstats.operators.sketches import approx_common_keys, approx_distinct_per_group
@@ -14,6 +14,7 @@ __all__ = [
     "groups_without",
     "counted_pairs",
     "leaders_per_group",
+    "matched",
     "number_rows",
     "pair_count",
     "per_crash",
@@ -22,6 +23,7 @@ __all__ = [
     "semi_join_small",
     "skew_join",
     "top_k",
+    "unmatched",
     "weighted_pairs",
     "exact_product",
     "with_long",

@@ -1,7 +1,7 @@
 """Group-level tests and cross-tabs.
 
-``groups_without`` keeps the rows of groups in which no row passes a test
-(the reference did this with a pivot and a self-join); ``pivot_count``
+``groups_without`` keeps the rows of groups in which no row passes a test;
+``pivot_count``
 cross-tabulates listed values per group with one partially aggregated
 group-by instead of Spark's two-shuffle pivot.
 """
@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from roadstats.operators.joins import skew_join
+from roadstats.operators.joins import unmatched
 
 
 def pivot_count(df: DataFrame, group: str, column: str, values: Sequence[str], fill_zero: bool = False) -> DataFrame:
@@ -37,10 +37,7 @@ def groups_having(df: DataFrame, group: str, test: Column) -> DataFrame:
 def groups_without(df: DataFrame, group: str, test: Column) -> DataFrame:
     """Rows (all columns, repeats kept) of non-NULL groups in which no row passes ``test``.
 
-    The failing groups are a de-duplicated key list; rows are matched against
-    it with a left anti join, whose skewed partitions adaptive execution splits,
-    so a group holding a large share of the rows is spread over many tasks.
+    The list of failing groups is stored before rows are matched against it, so
+    that a group holding a large share of the rows is spread over many tasks.
     """
-    excluded = groups_having(df, group, test)
-    kept = df.where(F.col(group).isNotNull())
-    return skew_join(kept, excluded, group, "left_anti")
+    return unmatched(df.where(F.col(group).isNotNull()), groups_having(df, group, test), group)

@@ -5,13 +5,22 @@ far outnumber its rows.  ``skew_join`` therefore joins each side's distinct
 rows with their counts, deals every pair out in portions of a fixed size, and
 only then repeats it, so the pairs of one crash, and even the repeats of one
 pair, are written by many tasks.
+
+``matched`` and ``unmatched`` return no more rows than they read, so it is enough
+that adaptive execution splits the rows of a hot key.  It does so only where both
+sides of a join come straight from a shuffle; the list of keys, which is the
+result of an aggregation, is therefore stored first.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from roadstats.sources.staging import stage
+
 # Repeats of one pair that are produced together.
 PORTION = 10_000
 
@@ -30,23 +39,27 @@ def counted_pairs(left: DataFrame, right: DataFrame, key: str, portion: int = PO
     return dealt.withColumn("_repeats", repeats).drop("_lefts", "_rights", "_all", "_done")
 
 
-def skew_join(left: DataFrame, right: DataFrame, key: str, how: str = "inner", portion: int = PORTION) -> DataFrame:
-    """Equi-join on ``key`` (NULL never matches) whose hot keys spread over many tasks.
-
-    ``how`` is ``inner``, ``left_semi`` or ``left_anti``; results equal
-    ``left.join(right, key, how)``.  A semi or anti join returns no more rows
-    than it reads, so adaptive execution's splitting of skewed partitions is
-    enough for it.
-    """
-    if how not in ("inner", "left_semi", "left_anti"):
-        raise ValueError(f"unsupported join type {how!r}")
-    if how != "inner":
-        return left.join(right, key, how)
+def skew_join(left: DataFrame, right: DataFrame, key: str, portion: int = PORTION) -> DataFrame:
+    """Inner equi-join on ``key`` (NULL never matches) whose hot keys spread over many tasks."""
     tasks = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     dealt = counted_pairs(left, right, key, portion).repartition(tasks)
     return dealt.withColumn("_repeat", F.explode(F.sequence(F.lit(1), F.col("_repeats")))).drop("_repeat", "_repeats")
 
 
+def _stored_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    return stage(rows.select(*keys).dropna().distinct(), "keys")
+
+
+def matched(left: DataFrame, right: DataFrame, *keys: str) -> DataFrame:
+    """Rows of ``left`` that share all ``keys`` with a row of ``right``; NULL matches nothing."""
+    return left.join(_stored_keys(right, keys), list(keys), "left_semi")
+
+
+def unmatched(left: DataFrame, right: DataFrame, *keys: str) -> DataFrame:
+    """Rows of ``left`` that share all ``keys`` with no row of ``right``, those with a NULL key included."""
+    return left.join(_stored_keys(right, keys), list(keys), "left_anti")
+
+
 def semi_join_small(df: DataFrame, small: DataFrame, key: str, how: str = "left_semi") -> DataFrame:
     """Semi or anti join against a table whose size is bounded by construction (a top-N list).
 

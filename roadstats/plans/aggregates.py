@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from roadstats.functions import exact_value, truncate_to_long
+from roadstats.functions import exact_total
 from roadstats.operators import (
     arg_max,
     groups_having,
@@ -67,8 +67,7 @@ GROUP_COUNT_COLUMN_SQL = "SELECT DRVR_ZIP, CAST(COUNT(CRASH_ID) AS BIGINT) AS ZI
 
 def group_sum(units: DataFrame) -> DataFrame:
     """Injuries per make: numeric values summed, then truncated; NULL when none is numeric."""
-    total = F.try_sum(exact_value("TOT_INJRY_CNT"))
-    return units.groupBy("VEH_MAKE_ID").agg(truncate_to_long(total).alias("INJURIES"))
+    return units.groupBy("VEH_MAKE_ID").agg(exact_total("TOT_INJRY_CNT").alias("INJURIES"))
 
 
 GROUP_SUM_SQL = f"""

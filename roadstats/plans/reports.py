@@ -26,7 +26,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from roadstats.functions import exact_value, integer_part, level_above, truncate_to_long
+from roadstats.functions import exact_total, integer_above, level_above
 from roadstats.operators import (
     arg_max,
     groups_having,
@@ -77,7 +77,7 @@ def level_above_sql(c: str, n: int = 4) -> str:
 
 def male_fatality_count(persons: DataFrame, threshold: int = 2) -> DataFrame:
     """Person rows of males (exactly ``'MALE'``) whose own death count exceeds ``threshold``."""
-    hits = persons.where((F.col("PRSN_GNDR_ID") == "MALE") & (integer_part("DEATH_CNT") > threshold))
+    hits = persons.where((F.col("PRSN_GNDR_ID") == "MALE") & integer_above("DEATH_CNT", threshold))
     return hits.agg(F.count(F.lit(1)).alias("NO_OF_MALE_KILLED"))
 
 
@@ -197,8 +197,7 @@ def casualty_totals(units: DataFrame) -> DataFrame:
     usable row has a NULL total.
     """
     real = units.where(F.col(MAKE).isNotNull() & (F.col(MAKE) != "NA"))
-    total = F.try_sum(exact_value("TOT_INJRY_CNT") + exact_value("DEATH_CNT"))
-    return real.groupBy(MAKE).agg(truncate_to_long(total).alias("TOTAL"))
+    return real.groupBy(MAKE).agg(exact_total("TOT_INJRY_CNT", "DEATH_CNT").alias("TOTAL"))
 
 
 def makes_by_casualties(units: DataFrame, lo: int = 3, hi: int = 5) -> DataFrame:

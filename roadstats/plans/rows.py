@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from roadstats.functions import add_numbers, decimal_value, first_digits, integer_part
+from roadstats.functions import add_numbers, decimal_value, first_digits, integer_above, integer_part
 from roadstats.plans.reports import (
     CAR_STYLES,
     DAMAGE_SENTINELS,
@@ -83,7 +83,7 @@ FILTER_NOT_EQUAL_SQL = "SELECT CRASH_ID, UNIT_NBR, VEH_MAKE_ID FROM units WHERE
 
 def filter_numeric_text(persons: DataFrame, threshold: int = 2) -> DataFrame:
     """Person rows whose death count denotes an integer above ``threshold``; junk never passes."""
-    return persons.where(integer_part("DEATH_CNT") > threshold).select("CRASH_ID", "PRSN_NBR", "DEATH_CNT")
+    return persons.where(integer_above("DEATH_CNT", threshold)).select("CRASH_ID", "PRSN_NBR", "DEATH_CNT")
 
 
 FILTER_NUMERIC_TEXT_SQL = f"SELECT CRASH_ID, PRSN_NBR, DEATH_CNT FROM primary_person WHERE {int_sql('DEATH_CNT')} > 2"

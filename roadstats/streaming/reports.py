@@ -81,8 +81,8 @@ def start(result: DataFrame, output: str, checkpoint: str, mode: str = "complete
     return writer.start()
 
 
-def latest_batch(spark: SparkSession, output: str) -> DataFrame:
-    """The most recently published complete result under ``output``."""
+def latest_batch(spark: SparkSession, output: str, before: int | None = None) -> DataFrame:
+    """The most recently published complete result under ``output``, or the last one ``before`` a batch."""
     jvm = spark.sparkContext._jvm
     root = jvm.org.apache.hadoop.fs.Path(output)
     fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -92,6 +92,7 @@ def latest_batch(spark: SparkSession, output: str) -> DataFrame:
             name = status.getPath().getName()
             if name.startswith("batch=") and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
                 ids.append(int(name.split("=", 1)[1]))
+    ids = [i for i in ids if before is None or i < before]
     if not ids:
         raise FileNotFoundError(f"no published batch under {output}")
     return spark.read.parquet(f"{output.rstrip('/')}/batch={max(ids)}")

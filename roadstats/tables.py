@@ -21,6 +21,7 @@ CHARGES = "charges"
 DAMAGES = "damages"
 ENDORSEMENTS = "endorsements"
 RESTRICTIONS = "restrictions"
+FACTORS = "unit_factors"
 
 # The six inputs of a report run, in the order they are bound.
 INPUT_TABLES = (PERSONS, UNITS, CHARGES, DAMAGES, ENDORSEMENTS, RESTRICTIONS)
@@ -126,13 +127,11 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
 def stream_path(spark: SparkSession, purpose: str, folder: str) -> str:
     """Where a stream over the tables of ``folder`` keeps its progress and results.
 
-    Under ``spark.roadstats.streams.dir`` the place is the same for every
-    call, so a restarted job goes on where it stopped; without that setting
-    every call starts afresh.
+    The place is the same for every call, so a restarted job goes on where it
+    stopped.  It lies under ``spark.roadstats.streams.dir`` or, without that
+    setting, in the shared folder.
     """
-    location = spark.conf.get("spark.roadstats.streams.dir", None)
-    if not location:
-        return scratch_path(spark, purpose)
+    location = spark.conf.get("spark.roadstats.streams.dir", None) or f"{shared_dir(spark)}/roadstats-streams"
     return f"{location.rstrip('/')}/{purpose}-{hashlib.sha256(folder.rstrip('/').encode()).hexdigest()[:16]}"
 
 

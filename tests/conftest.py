@@ -13,7 +13,7 @@ import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
-TABLES = ("primary_person", "units", "charges", "damages", "endorsements", "restrictions")
+TABLES = ("primary_person", "units", "charges", "damages", "endorsements", "restrictions", "unit_factors")
 
 
 def data_root() -> str:

@@ -8,7 +8,7 @@ import random
 from pyspark.sql import functions as F
 
 from roadstats import jobs
-from roadstats.functions import decimal_value, first_digits, integer_part, level_above
+from roadstats.functions import decimal_value, exact_total, first_digits, integer_above, integer_part, level_above
 from roadstats.operators import (
     approx_common_keys,
     approx_distinct_per_group,
@@ -54,14 +54,6 @@ def test_repeats_of_one_pair_spread_over_tasks(spark):
     assert max(sizes) < 2 * sum(sizes) / int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def test_skew_join_semi_and_anti_equal_plain(spark):
-    left, right = skewed_sides(spark)
-    keys = right.select("k").distinct()
-    for how in ("left_semi", "left_anti"):
-        salted = skew_join(left, keys, "k", how)
-        assert canon(salted.collect()) == canon(left.join(keys, "k", how).collect())
-
-
 def test_pair_counts_beyond_64_bits_rank_and_become_null(spark):
     sides = [spark.createDataFrame([("1", 4_000_000_000), ("2", 3)], f"CRASH_ID string, {w} long") for w in ("a", "b", "c")]
     makes = spark.createDataFrame([("1", "BIG", 1), ("2", "SMALL", 1)], "CRASH_ID string, make string, d long")
@@ -133,6 +125,29 @@ def test_text_number_parsers(spark):
     assert decs["2.5"] == 2.5 and decs[" 3 "] == 3.0 and decs[".5"] == 0.5 and decs["1e3"] is None and decs["x"] is None
 
 
+def test_long_integers_are_compared_by_their_sign(spark):
+    values = {"3": True, "2": False, "99999999999999999999": True, "-99999999999999999999.5": False, "0" * 30 + "2": False, "0" * 30 + "3": True,
+              "1" * 60: True, "9" * 20 + "x": None, "": None, None: None}
+    df = spark.createDataFrame([(v,) for v in values], "t string")
+    assert {r.t: r.above for r in df.select("t", integer_above("t", 2).alias("above")).collect()} == values
+
+
+def test_totals_are_cut_only_after_summing(spark):
+    def total(*values):
+        return spark.createDataFrame([(v,) for v in values], "t string").agg(exact_total("t")).first()[0]
+
+    assert total("0.9999999") == 0
+    assert total("0.9999999", ".0000001") == 1
+    assert total("-0.5", "-0.6", "NA", None) == -1
+    assert total("-1", "0.0000001") == 0
+    assert total("-2.", "+0.5") == -1
+    assert total("99999999999999999999", "-99999999999999999998") == 1
+    assert total("99999999999999999999") is None
+    assert total("x", None) is None
+    pairs = spark.createDataFrame([("1", "2.7"), ("NA", "5"), ("0.3", "0"), ("4", None)], "a string, b string")
+    assert pairs.agg(exact_total("a", "b")).first()[0] == 4
+
+
 def test_damage_levels(spark):
     values = ["DAMAGED 10", "LEVEL 5 - 2ND AXLE", "DAMAGED 4", "damaged 6", "NA", "NO DAMAGE", "UNKNOWN", None]
     df = spark.createDataFrame([(v,) for v in values], "t string")

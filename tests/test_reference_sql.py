@@ -13,13 +13,18 @@ import pytest
 from roadstats import jobs
 from roadstats.plans import aggregates as A
 from roadstats.plans import batch as B
+from roadstats.plans import cleaning as C
 from roadstats.plans import crash_joins as J
+from roadstats.plans import crash_table as T
 from roadstats.plans import inputs as I
+from roadstats.plans import links as L
 from roadstats.plans import quality as Q
+from roadstats.plans import questions as N
 from roadstats.plans import reports as R
 from roadstats.plans import rows as W
 from roadstats.plans import vehicles as V
 from roadstats.sources import files as SF
+from roadstats.streaming import pairs as P
 from roadstats.streaming import reports as S
 from tests.conftest import canon, duck
 
@@ -83,6 +88,16 @@ CASES = {
     "hit_and_run_by_licence_condition": (jobs.hit_and_run_by_licence_condition, V.HIT_AND_RUN_BY_LICENCE_CONDITION_SQL),
     "top_states_by_speeding_charges": (jobs.top_states_by_speeding_charges, V.TOP_STATES_BY_SPEEDING_CHARGES_SQL),
     "code_variant_misses": (jobs.code_variant_misses, Q.CODE_VARIANT_MISSES_SQL),
+    "clean_tables": (jobs.clean_tables, C.CLEAN_TABLES_SQL),
+    "crash_facts": (jobs.crash_facts, T.CRASH_FACTS_SQL),
+    "unlinked_rows": (jobs.unlinked_rows, L.UNLINKED_ROWS_SQL),
+    "crashes_over_two_males_killed": (jobs.crashes_over_two_males_killed, N.CRASHES_OVER_TWO_MALES_KILLED_SQL),
+    "crashes_without_females_by_state": (jobs.crashes_without_females_by_state, N.CRASHES_WITHOUT_FEMALES_BY_STATE_SQL),
+    "insured_severe_cars_undamaged_property": (jobs.insured_severe_cars_undamaged_property, N.INSURED_SEVERE_CARS_UNDAMAGED_PROPERTY_SQL),
+    "charged_two_wheelers": (jobs.charged_two_wheelers, N.CHARGED_TWO_WHEELERS_SQL),
+    "top_zips_alcohol_factor": (jobs.top_zips_alcohol_factor, N.TOP_ZIPS_ALCOHOL_FACTOR_SQL),
+    "death_count_conflicts": (jobs.death_count_conflicts, N.DEATH_COUNT_CONFLICTS_SQL),
+    "collision_partners": (jobs.collision_partners, N.COLLISION_PARTNERS_SQL),
     "repeated_rows": (jobs.repeated_rows, Q.REPEATED_ROWS_SQL),
     "hot_crashes": (jobs.hot_crashes, Q.HOT_CRASHES_SQL),
     "dataset_load": (jobs.dataset_load, I.DATASET_LOAD_SQL),
@@ -91,6 +106,8 @@ CASES = {
     "csv_sink": (jobs.csv_sink, jobs.CSV_SINK_SQL),
     "male_fatality_count_streaming": (jobs.male_fatality_count_streaming, S.MALE_FATALITY_COUNT_STREAMING_SQL),
     "makes_casualty_totals_streaming": (jobs.makes_casualty_totals_streaming, S.MAKES_CASUALTY_TOTALS_STREAMING_SQL),
+    "top_ethnicity_per_body_style_streaming": (jobs.top_ethnicity_per_body_style_streaming,
+                                               P.TOP_ETHNICITY_PER_BODY_STYLE_STREAMING_SQL),
     "licensed_hit_and_run_streaming": (jobs.licensed_hit_and_run_streaming, S.LICENSED_HIT_AND_RUN_STREAMING_SQL),
     "insured_severe_no_property_damage_streaming": (jobs.insured_severe_no_property_damage_streaming,
                                                     S.INSURED_SEVERE_NO_PROPERTY_DAMAGE_STREAMING_SQL),

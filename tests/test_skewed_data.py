@@ -12,7 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from roadstats import jobs
-from roadstats.operators import skew_join
+from roadstats.operators import groups_without, skew_join
 from roadstats.plans import crash_joins as J
 from roadstats.plans import reports as R
 from tests.conftest import TABLES, canon, duck
@@ -60,9 +60,21 @@ def test_salted_pair_join_exact_under_a_hot_crash(spark, skewed):
     assert canon(got.collect()) == canon(duck(skewed).execute(sql).fetchall())
 
 
-def test_salted_anti_join_exact_under_a_hot_crash(spark, skewed):
-    persons = spark.read.parquet(f"{skewed}/primary_person.parquet")
-    females = persons.where(F.col("PRSN_GNDR_ID") == "FEMALE").select("CRASH_ID").distinct()
-    kept = skew_join(persons.where(F.col("CRASH_ID").isNotNull()), females, "CRASH_ID", "left_anti")
-    plain = persons.where(F.col("CRASH_ID").isNotNull()).join(females, "CRASH_ID", "left_anti")
-    assert canon(kept.collect()) == canon(plain.collect())
+def test_rows_of_a_hot_crash_are_matched_by_many_tasks(spark, scratch_dir):
+    crash = F.when(F.col("id") % 3 == 0, F.lit(HOT)).otherwise(F.col("id").cast("string"))
+    rows = spark.range(300_000).select(crash.alias("CRASH_ID"), F.when(F.col("id") % 7 == 1, "FEMALE").alias("PRSN_GNDR_ID"), F.sha2(F.col("id").cast("string"), 256).alias("note"))
+    rows = rows.where("CRASH_ID <> '99999999' OR PRSN_GNDR_ID IS NULL")
+    rows.repartition(16).write.parquet(f"{scratch_dir}/hot-persons")
+    settings = {"spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "256k", "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256k",
+                "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    try:
+        kept = groups_without(spark.read.parquet(f"{scratch_dir}/hot-persons"), "CRASH_ID", F.col("PRSN_GNDR_ID") == "FEMALE")
+        tasks = [r["count"] for r in kept.groupBy(F.spark_partition_id()).agg(F.count("note").alias("count")).collect()]
+    finally:
+        for key in settings:
+            spark.conf.unset(key)
+    hot = sum(1 for i in range(0, 300_000, 3) if i % 7 != 1)
+    assert sum(tasks) == hot + sum(1 for i in range(300_000) if i % 3 and i % 7 != 1)
+    assert max(tasks) < hot / 3

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from roadstats import jobs
 from roadstats.plans import reports as R
 from roadstats.settings import cluster_settings
+from roadstats.streaming import pairs as P
 from roadstats.streaming import reports as S
 from tests.conftest import canon
 
@@ -114,6 +115,37 @@ def test_insured_severe_stream_handles_late_rows_in_either_table(spark, odd, scr
     assert canon(got) == canon(R.insured_severe_no_property_damage(damages, units).collect())
 
 
+def test_ethnicity_stream_pairs_late_rows_of_either_table(spark, odd, scratch_dir):
+    units = spark.read.parquet(f"{odd}/units.parquet")
+    persons = spark.read.parquet(f"{odd}/primary_person.parquet")
+    u_src, p_src, work = f"{scratch_dir}/eth-units", f"{scratch_dir}/eth-persons", f"{scratch_dir}/eth"
+    u_parts, p_parts = waves(units, 3), waves(persons, 3)
+
+    def once(files_per_batch=None):
+        changes = P.ethnicity_pair_changes(S.file_stream(spark, u_src, units.columns, files_per_batch=files_per_batch),
+                                           S.file_stream(spark, p_src, persons.columns, files_per_batch=files_per_batch))
+        run(changes, work, mode="update", publish=P.publish_pair_totals(f"{work}/out"))
+
+    # Units come first, then persons, then some of both, with a restart after each wave.
+    u_parts[0].write.mode("append").parquet(u_src)
+    persons.limit(0).write.mode("append").parquet(p_src)
+    once()
+    assert P.top_ethnicities(spark, f"{work}/out").collect() == []
+    p_parts[2].write.mode("append").parquet(p_src)
+    once()
+    got = P.top_ethnicities(spark, f"{work}/out").collect()
+    assert canon(got) == canon(R.top_ethnicity_per_body_style(u_parts[0], p_parts[2]).collect())
+    for part in (u_parts[2], u_parts[1]):
+        part.write.mode("append").parquet(u_src)
+    for part in (p_parts[0], p_parts[1]):
+        part.write.mode("append").parquet(p_src)
+    once(files_per_batch=1)
+    totals = S.latest_batch(spark, f"{work}/out").drop("LEADS")
+    assert canon(totals.collect()) == canon(R.ethnicity_pairs_by_style(units, persons).select(*totals.columns).collect())
+    got = P.top_ethnicities(spark, f"{work}/out").collect()
+    assert canon(got) == canon(R.top_ethnicity_per_body_style(units, persons).collect())
+
+
 def test_recommended_state_store_runs_the_live_report(spark, sf0001):
     key = "spark.sql.streaming.stateStore.providerClass"
     previous = spark.conf.get(key)
