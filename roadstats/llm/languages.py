@@ -50,10 +50,12 @@ def fit_dictionaries(labelled: DataFrame, id_column: str = "doc_id", text_column
     rows = labelled.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"), F.col(language_column).alias("language"))
     rows = rows.where("language IS NOT NULL AND text IS NOT NULL")
     order = Window.partitionBy("language").orderBy(F.xxhash64("id"), "id")
-    picked = rows.select("id", "language").withColumn("place", F.row_number().over(order)).where(F.col("place") <= sample_texts)
+    picked = rows.select("id", "language").distinct().withColumn("place", F.row_number().over(order)).where(F.col("place") <= sample_texts)
     common = rows.groupBy("language").count().orderBy(F.desc("count"), "language").collect()
     texts: dict[str, list[str]] = {row.language: [] for row in common}
-    for row in rows.join(F.broadcast(picked), ["id", "language"]).orderBy("language", "place").select("language", "text").toLocalIterator():
+    # A repeated id gives one text.
+    chosen = rows.join(F.broadcast(picked), ["id", "language"]).groupBy("language", "place").agg(F.min("text").alias("text"))
+    for row in chosen.orderBy("language", "place").toLocalIterator():
         texts[row.language].append(distinct_words(row.text))
     return {language: "\n".join(t).encode()[-dictionary_bytes:] for language, t in texts.items() if any(t)}
 
@@ -96,7 +98,7 @@ def _classify(dictionaries: dict[str, bytes]):
 
 def identify_languages(documents: DataFrame, dictionaries: dict[str, bytes], keep: tuple[str, ...] = ("doc_id",),
                        text_column: str = "text", least_margin: float = LEAST_MARGIN) -> DataFrame:
-    """The language of every text: the ``keep`` columns, ``language``, ``margin`` and ``accepted``.
+    """The language of every text: the ``keep`` columns, ``language``, ``margin`` and ``accepted``, which replace columns of that name.
 
     ``margin`` is the relative gain of the best dictionary over the next best,
     from 0 to 1; below ``least_margin`` the text isn't accepted.  A text that is
@@ -105,7 +107,7 @@ def identify_languages(documents: DataFrame, dictionaries: dict[str, bytes], kee
     A tie goes to the language that comes first in ``dictionaries``.
     Every row gives one row; repeated rows give equal ones.
     """
-    rows = documents.select(*[F.col(c) for c in keep], F.col(text_column).alias("_text"))
+    rows = documents.select(*[F.col(c) for c in keep if c not in ("language", "margin", "accepted")], F.col(text_column).alias("_text"))
     kept = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in rows.schema.fields[:-1])
     found = rows.mapInArrow(_classify(dictionaries), f"{kept}, language string, margin double")
     return found.withColumn("accepted", (F.col("language") != UNDECIDED) & (F.col("margin") >= least_margin))

@@ -12,7 +12,7 @@ from collections import Counter
 
 import pytest
 
-from corpus_pipeline import drop_benchmark_leaks, keep_known_languages, keep_one_of_each_class, mix_to_weights
+from corpus_pipeline import STAGES, drop_benchmark_leaks, keep_known_languages, keep_one_of_each_class, mix_to_weights
 from roadstats.llm.chunks import repeated_passages
 from roadstats.llm.components import connected_components
 from roadstats.llm.context_mixing import score_texts
@@ -266,3 +266,25 @@ def test_tool_calls_are_linked_ordered_and_checked(spark):
     assert found["p"].errors == ["unknown tool", "arguments are no JSON object", "no result", "waits for itself"]
     assert found["q"].errors == ["result before call", "waits for itself"]
     assert found[None].errors == ["arguments are no JSON object", "no result"]
+
+
+def test_stages_accept_columns_named_like_their_own(spark, scratch_dir):
+    lines = [" ".join(words(i % 2, 40)[i % 7:]) + f" {i}" for i in range(60)]
+    docs = spark.createDataFrame([(i, t, "ab"[i % 2], "web", "x", "y", "z") for i, t in enumerate(lines)],
+                                 "doc_id long, text string, lang string, source string, language string, size string, answer string")
+    spark.createDataFrame([(1, " ".join(words(9, 20)), "some")], "item_id long, text string, answer string").write.parquet(f"{scratch_dir}/own-names/benchmark.parquet")
+    for name, step in STAGES:
+        kept = stage(step(spark, docs, f"{scratch_dir}/own-names"), "named")
+        assert kept.count() and set(docs.columns) <= set(kept.columns), name
+    assert {r.language for r in keep_known_languages(spark, docs, "").collect()} == {"x"}
+
+
+def test_documents_stay_where_no_language_is_known(spark):
+    docs = table(spark, ["some text", "other text"])
+    assert keep_known_languages(spark, docs, "").count() == 2
+
+
+def test_a_repeated_document_counts_once_for_its_language(spark):
+    once = fit_dictionaries(table(spark, ["some words here", "more words there"], lang="a"))
+    many = table(spark, ["some words here", "more words there"], lang="a")
+    assert fit_dictionaries(many.unionAll(many).unionAll(many)) == once
