@@ -19,6 +19,7 @@ from __future__ import annotations
 
 import re
 import zlib
+from bisect import bisect_right
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
@@ -28,12 +29,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 KINDS = ("email", "ip", "card", "phone")
+# Matching takes time in proportion to a text's length, however long its runs of digits or letters.
+# An IP address starts where a run of digits does: what follows the run decides whether there is one.
 PATTERNS = {
-    "email": re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+"),
-    "ip": re.compile(r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)"),
-    "card": re.compile(r"[0-9]([\x20-]?[0-9])+"),
+    "ip": re.compile(r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++"),
+    "card": re.compile(r"[0-9](?:[\x20-]?[0-9])++"),
     "phone": re.compile(r"\+[0-9][\x20().0-9-]+[0-9]"),
 }
+# The two sides of an e-mail address.
+_MAILBOX = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-"
+_DOMAIN = re.compile(r"[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++")
 # Least probability at which the field adds a word to the findings.
 LEAST_PROBABILITY = 0.95
 
@@ -58,25 +63,37 @@ def _luhn(digits: str) -> bool:
 
 
 def _valid(kind: str, found: str) -> bool:
-    if kind == "email":
-        return True
     if kind == "ip":
-        return all(len(part.lstrip("0")) <= 3 and int(part) <= 255 for part in found.split("."))
+        return all(len(part) <= 3 and int(part or 0) <= 255 for part in (part.lstrip("0") for part in found.split(".")))
     digits = re.sub("[^0-9]", "", found)
     return 13 <= len(digits) <= 19 and _luhn(digits) if kind == "card" else 9 <= len(digits) <= 15
 
 
-def match_patterns(text: str) -> tuple[list[tuple[int, int, int]], list[tuple[int, int]]]:
-    """Spans (kind number, start, end) that pass their checks, by kind and start; and the spans that failed."""
+def _email_spans(text: str) -> Iterator[tuple[int, int]]:
+    """Start and end of every e-mail address, found from its at sign."""
+    low, at = 0, text.find("@")
+    while at >= 0:
+        before = text[low:at]
+        start = low + len(before.rstrip(_MAILBOX))
+        domain = _DOMAIN.match(text, at + 1) if start < at else None
+        if domain:
+            yield start, domain.end()
+        low = domain.end() if domain else at + 1
+        at = text.find("@", low)
+
+
+def match_patterns(text: str) -> tuple[list[tuple[int, int, int]], list[tuple[int, int, int]]]:
+    """Spans (kind number, start, end) that pass their checks, by kind and start; and those that failed."""
     found, failed = [], []
     for number, kind in enumerate(KINDS):
-        if kind == "email" and "@" not in text or kind == "phone" and "+" not in text:
+        if kind == "email":
+            found += [(number, *span) for span in _email_spans(text)]
             continue
         for match in PATTERNS[kind].finditer(text):
             if _valid(kind, match[0]):
                 found.append((number, *match.span()))
             elif sum(c.isdigit() for c in match[0]) > 6:
-                failed.append(match.span())
+                failed.append((number, *match.span()))
     return found, failed
 
 
@@ -92,6 +109,17 @@ class Graph:
     alike: np.ndarray  # pairs of similar words
 
 
+def _touching(spans: list[tuple[int, int, int]]) -> Callable[[int, int], list[int]]:
+    """A function that tells which kinds of spans a stretch of text touches; spans of one kind don't overlap."""
+    by_kind = [(kind, [low for k, low, _ in spans if k == kind], [high for k, _, high in spans if k == kind]) for kind in sorted({k for k, _, _ in spans})]
+
+    def touched(start: int, end: int) -> list[int]:
+        places = [(kind, lows, bisect_right(highs, start)) for kind, lows, highs in by_kind]
+        return [kind for kind, lows, place in places if place < len(lows) and lows[place] < end]
+
+    return touched
+
+
 def _shape(word: str, failed: bool) -> int:
     """A number for the word's pattern of digits, letters and signs, and for whether a check refused it."""
     outline = re.sub(r"[^\W\d_]+", "a", re.sub(r"[0-9]", "0", word))
@@ -105,16 +133,17 @@ def build_graph(texts: list[str | None], found: list, failed: list) -> Graph:
         if not text or not _TELLING.search(text):
             continue
         last_place, last_like = -2, {}
+        found_at, failed_at = _touching(found[number]), _touching(failed[number])
         for place, match in enumerate(_WORD.finditer(text)):
             if not _TELLING.search(match[0]):
                 continue
             word = match[0].strip(_EDGE)
             start = match.start() + match[0].find(word)
             end, node = start + len(word), len(spans)
-            inside = [k for k, low, high in found[number] if low < end and start < high]
+            inside = found_at(start, end)
             of_text.append(number)
             spans.append((start, end))
-            shapes.append(_shape(word, any(low < end and start < high for low, high in failed[number])))
+            shapes.append(_shape(word, bool(failed_at(start, end))))
             labels.append(inside[0] + 1 if inside else 0)
             if place == last_place + 1:
                 near.append((node - 1, node))
