@@ -40,7 +40,7 @@ SHARED_BITS = 26
 # Binary logarithm of the slots that count shingles to order them, one byte each.
 COUNT_BITS = 22
 # Shingles gathered before their fingerprints are sent off.
-_GATHER = 1 << 22
+_GATHER = 1 << 20
 _PIECE = 1 << 14
 # A block of a family holds about this many sets and shingles.
 BLOCK_SETS = 512
