@@ -16,8 +16,10 @@ from pyspark.sql import DataFrame, SparkSession
 from roadstats.plans import aggregates as A
 from roadstats.plans import batch as B
 from roadstats.plans import cleaning as C
+from roadstats.plans import codes as H
 from roadstats.plans import crash_joins as J
 from roadstats.plans import crash_table as T
+from roadstats.plans import cube as U
 from roadstats.plans import inputs as I
 from roadstats.plans import links as L
 from roadstats.plans import quality as Q
@@ -417,6 +419,16 @@ def clean_tables(spark: SparkSession, folder: str) -> DataFrame:
     return C.clean_tables(open_tables(spark, folder, INPUT_TABLES), f"{output_root(spark)}/cleaned")
 
 
+def harmonise_codes(spark: SparkSession, folder: str) -> DataFrame:
+    """All tables with one spelling per code under ``<root>/harmonised``, and the spellings that were replaced."""
+    return H.harmonise_codes(open_tables(spark, folder, H.CODED_TABLES), f"{output_root(spark)}/harmonised")
+
+
+def crash_cube(spark: SparkSession, folder: str) -> DataFrame:
+    """Crashes by body style, licence state, ethnicity and injury, with every subtotal."""
+    return U.crash_cube(*_open(spark, folder, PERSONS, UNITS))
+
+
 def crash_facts(spark: SparkSession, folder: str) -> DataFrame:
     """One row per crash with the facts that reports ask about, stored in buckets under ``<root>/crash_facts``."""
     facts = T.crash_facts(*_open(spark, folder, PERSONS, UNITS, CHARGES))

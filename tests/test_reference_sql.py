@@ -16,6 +16,7 @@ from roadstats.plans import batch as B
 from roadstats.plans import cleaning as C
 from roadstats.plans import crash_joins as J
 from roadstats.plans import crash_table as T
+from roadstats.plans import cube as U
 from roadstats.plans import inputs as I
 from roadstats.plans import links as L
 from roadstats.plans import quality as Q
@@ -89,6 +90,7 @@ CASES = {
     "top_states_by_speeding_charges": (jobs.top_states_by_speeding_charges, V.TOP_STATES_BY_SPEEDING_CHARGES_SQL),
     "code_variant_misses": (jobs.code_variant_misses, Q.CODE_VARIANT_MISSES_SQL),
     "clean_tables": (jobs.clean_tables, C.CLEAN_TABLES_SQL),
+    "crash_cube": (jobs.crash_cube, U.CRASH_CUBE_SQL),
     "crash_facts": (jobs.crash_facts, T.CRASH_FACTS_SQL),
     "unlinked_rows": (jobs.unlinked_rows, L.UNLINKED_ROWS_SQL),
     "crashes_over_two_males_killed": (jobs.crashes_over_two_males_killed, N.CRASHES_OVER_TWO_MALES_KILLED_SQL),
