@@ -5,10 +5,11 @@ needs has a mark where this hash is smallest, and the runs that share a mark for
 chunk.  Marks depend on the words of the run alone: a passage is cut the same way
 wherever it stands, and each copy of it has at least one mark in common with the others.
 
-Chunks whose mark occurs in several documents are candidates.  Where all chunks of a
-mark are equal, they are repeated as a whole.  Where they differ, as at the ends of a
-shared text, each of their runs is compared by itself, so a passage ends with the last
-word that its copies share.
+Marks that a single document has are dropped before anything about their chunks is
+kept.  Of the others, a chunk that several documents have is repeated as a whole.
+Where the chunks of a mark differ, as at the ends of a shared text, their runs are
+compared one by one, each distinct chunk once, so a passage ends with the last word
+that its copies share.
 """
 
 from __future__ import annotations
@@ -19,7 +20,7 @@ from dataclasses import replace
 import numpy as np
 import pyarrow as pa
 from numpy.lib.stride_tricks import sliding_window_view
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roadstats.llm.words import Words, hash_runs, hash_words, mix, split_words, text_bytes
@@ -69,20 +70,19 @@ def _chunk(least_words: int):
             for words, hashes in _exact_words(batch.column("text")):
                 text, low, runs, mark = chunks(words, hashes, least_words)
                 if len(text):
-                    own = pa.array(text + words.rows.start)
                     digest = hash_runs(hashes, low, low + runs - 1 + least_words)
                     yield pa.RecordBatch.from_arrays(
-                        [batch.column("id").take(own), batch.column("version").take(own), pa.array((low - words.first[text]).astype(np.int32)),
+                        [batch.column("id").take(pa.array(text + words.rows.start)), pa.array((low - words.first[text]).astype(np.int32)),
                          pa.array(runs.astype(np.int32)), pa.array(mark.view(np.int64)), pa.array(digest.view(np.int64))],
-                        ["id", "version", "low", "runs", "mark", "digest"])
+                        ["id", "low", "runs", "mark", "digest"])
 
     return run
 
 
-def _flat(column: pa.Array) -> tuple[np.ndarray, dict[str, np.ndarray]]:
+def _flat(column: pa.Array) -> tuple[np.ndarray, dict[str, pa.Array]]:
     """The row that each struct of a list column is in, and the structs' fields."""
     rows = np.repeat(np.arange(len(column)), column.value_lengths().to_numpy(zero_copy_only=False))
-    return rows, dict(zip((f.name for f in column.type.value_type), (x.to_numpy(zero_copy_only=False) for x in column.flatten().flatten())))
+    return rows, dict(zip((f.name for f in column.type.value_type), column.flatten().flatten()))
 
 
 def _join_spans(row: np.ndarray, low: np.ndarray, high: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -94,32 +94,39 @@ def _join_spans(row: np.ndarray, low: np.ndarray, high: np.ndarray) -> tuple[np.
 
 
 def _compare(least_words: int):
-    """Spans known to be repeated (no digest), and every run of the other candidates with its digest."""
+    """Chunks repeated as a whole (no digest), and each run of those to compare with its digest."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for words, hashes in _exact_words(batch.column("text")):
-                row, found = _flat(batch.column("chunks").slice(words.rows.start, words.rows.stop - words.rows.start))
-                low, runs, equal = words.first[row] + found["low"], found["runs"].astype(np.int64), found["equal"].astype(bool)
-                # A chunk that is equal everywhere stays whole, any other becomes its single runs.
-                parts = np.where(equal, 1, runs)
+                part = words.rows.start, words.rows.stop - words.rows.start
+                row, found = _flat(batch.column("chunks").slice(*part))
+                low, runs, digest, whole, first, apart = (
+                    found[name].to_numpy(zero_copy_only=False) for name in ("low", "runs", "digest", "whole", "first", "apart"))
+                low, high = words.first[row] + low, words.first[row] + low + runs - 1 + least_words
+                # Rows with one id may have different texts: a chunk belongs to those that hold it.
+                own = np.flatnonzero(high <= words.first[row + 1])
+                own = own[hash_runs(hashes, low[own], high[own]).view(np.int64) == digest[own]]
+                entire, split = own[whole[own].astype(bool)], own[apart[own].astype(bool)]
+                parts = runs[split].astype(np.int64)
                 place = np.arange(parts.sum()) - np.repeat(np.cumsum(parts) - parts, parts)
-                row, equal, first = (np.repeat(x, parts) for x in (row, equal, found["first"].astype(bool)))
-                low = np.repeat(low, parts) + place
-                high = low + np.where(equal, np.repeat(runs, parts), 1) - 1 + least_words
-                if not len(row):
+                chunk = np.concatenate([entire, np.repeat(split, parts)])
+                if not len(chunk):
                     continue
+                single = np.arange(len(chunk)) >= len(entire)
+                low = low[chunk] + np.concatenate([np.zeros(len(entire), np.int64), place])
+                high, row = np.where(single, low + least_words, high[chunk]), row[chunk]
                 # Bytes that begin a character, counted from the start of the block.
                 letters = np.append(0, np.cumsum((words.data & 0xC0) != 0x80))
-                sizes = text_bytes(batch.column("text").slice(words.rows.start, words.rows.stop - words.rows.start))[1]
-                before, own = letters[sizes[row]], pa.array(row + words.rows.start)
-                digest = hash_runs(hashes, low, high).view(np.int64)
+                before = letters[text_bytes(batch.column("text").slice(*part))[1][row]]
+                text = pa.array(row + words.rows.start)
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column("id").take(own), batch.column("version").take(own), pa.array(digest, mask=equal),
+                    [batch.column("id").take(text), batch.column("version").take(text), pa.array(hash_runs(hashes, low, high).view(np.int64), mask=~single),
+                     found["most"].take(pa.array(chunk)),
                      *(pa.array(x.astype(np.int32)) for x in (
                          low - words.first[row], high - words.first[row], letters[words.start[low]] - before, letters[words.end[high - 1]] - before)),
-                     pa.array(first & equal)],
-                    ["id", "version", "digest", "low", "high", "start", "end", "first"])
+                     pa.array(first[chunk].astype(bool) & ~single)],
+                    ["id", "version", "digest", "most", "low", "high", "start", "end", "first"])
 
     return run
 
@@ -127,7 +134,8 @@ def _compare(least_words: int):
 def _passages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Join the repeated spans of every text into passages."""
     for batch in batches:
-        row, found = _flat(batch.column("spans"))
+        row, fields = _flat(batch.column("spans"))
+        found = {name: values.to_numpy(zero_copy_only=False) for name, values in fields.items()}
         order, begins = _join_spans(row, found["low"], found["high"])
         if len(begins):
             low, start = (found[name][order][begins] for name in ("low", "start"))
@@ -147,21 +155,27 @@ def repeated_passages(documents: DataFrame, id_column: str = "doc_id", text_colu
     leaving out all others keeps one copy.  Ids identify documents: repeats within
     one id don't count, and rows without an id take no part.
     """
-    docs = documents.select(F.col(id_column).alias("id"), F.xxhash64(text_column).alias("version"), F.col(text_column).alias("text")).where(
-        "id IS NOT NULL AND text IS NOT NULL")
-    key = f"id {docs.schema['id'].dataType.simpleString()}, version long"
-    cut = stage(docs.mapInArrow(_chunk(least_words), f"{key}, low int, runs int, mark long, digest long"), "chunks")
-
-    def repeated(rows: DataFrame, name: str, *others: Column) -> DataFrame:
-        """Rows whose ``name`` several documents have; ``first`` where this one has the smallest id."""
-        shared = rows.groupBy(name).agg(F.min("id").alias("least"), F.max("id").alias("most"), *others).where("least <> most").drop("most")
-        return rows.join(shared, name).withColumn("first", F.col("id") == F.col("least"))
-
-    candidates = repeated(cut, "mark", (F.min("digest") == F.max("digest")).alias("equal")).groupBy("id", "version").agg(
-        F.collect_list(F.struct("low", "runs", "equal", "first")).alias("chunks"))
-    spans = stage(docs.dropDuplicates(["id", "version"]).join(candidates, ["id", "version"]).mapInArrow(
-        _compare(least_words), f"{key}, digest long, low int, high int, start int, end int, first boolean"), "spans")
-    columns = ["id", "version", F.struct("low", "high", "start", "end", "first").alias("span")]
-    compared = repeated(spans.where("digest IS NOT NULL").drop("first"), "digest").select(*columns)
-    return spans.where("digest IS NULL").select(*columns).unionByName(compared).groupBy("id", "version").agg(F.collect_list("span").alias("spans")).mapInArrow(
-        _passages, f"{key.removesuffix(', version long')}, start int, end int, words int, first boolean").withColumnRenamed("id", id_column)
+    docs = documents.select(F.col(id_column).alias("id"), F.col(text_column).alias("text")).where("id IS NOT NULL AND text IS NOT NULL")
+    id_type = docs.schema["id"].dataType.simpleString()
+    cut = docs.mapInArrow(_chunk(least_words), f"id {id_type}, low int, runs int, mark long, digest long")
+    least, most = F.min("id").alias("least"), F.max("id").alias("most")
+
+    # Grouped tables are stored before they are joined, so that adaptive execution can split a passage that very many documents have.
+    marks = stage(cut.groupBy("mark").agg(least, most).where("least < most").select("mark"), "marks")
+    shared = stage(cut.join(marks, "mark"), "chunks")
+    varied = stage(shared.groupBy("mark").agg((F.min("digest") < F.max("digest")).alias("varied")), "varied")
+    owners = stage(shared.groupBy("mark", "digest").agg(least, most), "owners")
+    # Of the documents with the same chunk, the first one speaks for all when runs are compared.
+    places = stage(shared.join(owners, ["mark", "digest"]).join(varied, "mark").groupBy("id").agg(F.collect_list(F.struct(
+        "low", "runs", "digest", "most", F.expr("least < most").alias("whole"), F.expr("id = least AND NOT varied").alias("first"),
+        F.expr("id = least AND varied").alias("apart"))).alias("chunks")), "places")
+
+    spans = stage(docs.withColumn("version", F.xxhash64("text")).join(places, "id").mapInArrow(
+        _compare(least_words),
+        f"id {id_type}, version long, digest long, most {id_type}, low int, high int, start int, end int, first boolean"), "spans")
+    runs = spans.where("digest IS NOT NULL")
+    repeated = stage(runs.groupBy("digest").agg(least, F.max("most").alias("most")).where("least < most").select("digest", "least"), "runs")
+    compared = runs.join(repeated, "digest").withColumn("first", F.expr("id = least"))
+    found = [x.select("id", "version", F.struct("low", "high", "start", "end", "first").alias("span")) for x in (spans.where("digest IS NULL"), compared)]
+    return found[0].unionByName(found[1]).groupBy("id", "version").agg(F.collect_set("span").alias("spans")).mapInArrow(
+        _passages, f"id {id_type}, start int, end int, words int, first boolean").withColumnRenamed("id", id_column)

@@ -204,6 +204,34 @@ def test_repeated_passages_end_where_the_copies_part(spark):
     assert {r.doc_id: (r.start, r.end, r.words, r.first) for r in found} == expected
 
 
+def test_repeated_passages_equal_brute_force(spark):
+    chance, base, texts = random.Random(5), words(1, 90), []
+    for i in range(60):
+        own = list(base[chance.randrange(30):chance.randrange(50, 91)])
+        for _ in range(chance.randrange(3)):
+            own[chance.randrange(len(own))] = f"new{i}"
+        texts.append(" ".join(own * (1 + i % 7 // 6)))
+    texts += ["so " * 200, "so " * 90, None, "", " ".join(words(9, 80))]
+    rows = [(i, t) for i, t in enumerate(texts)] + [(3, texts[3]), (4, texts[20]), (None, texts[5])]
+    holders = {}
+    for i, text in rows:
+        own = (text or "").split()
+        for k in range(len(own) - 29):
+            holders.setdefault(tuple(own[k:k + 30]), set()).add(i) if i is not None else None
+    expected = set()
+    for i, text in set(rows):
+        own = (text or "").split()
+        shared = [k for k in range(len(own) - 29) if i is not None and len(holders[tuple(own[k:k + 30])]) > 1]
+        while shared:
+            run = [shared.pop(0)]
+            while shared and shared[0] <= run[-1] + 30:
+                run.append(shared.pop(0))
+            expected.add((i, len(" ".join(own[:run[0]] + [""])), run[-1] + 30 - run[0], any(min(holders[tuple(own[k:k + 30])]) == i for k in run)))
+    found = repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {(r.doc_id, r.start, r.words, r.first) for r in found} == expected
+    assert len(found) == len(expected)
+
+
 def test_benchmark_items_are_found_in_documents(spark):
     items = [words(i, 15 + i) for i in range(20)]
     texts = [" ".join(words(100 + i, 150) + item + words(200 + i, 77)).upper() for i, item in enumerate(items)] + [" ".join(words(300 + i, 200)) for i in range(30)]
