@@ -31,11 +31,13 @@ GEAR_WORDS = 8
 # Least length of a repeated passage in words.
 LEAST_WORDS = 30
 
+_BLOCK = 1 << 18
+
 
 def _exact_words(column: pa.Array) -> Iterator[tuple[Words, np.ndarray]]:
     """The words of every few texts with upper and lower case as they are, and their hashes."""
     raw, offsets = text_bytes(column)
-    for words in split_words(column):
+    for words in split_words(column, _BLOCK):
         exact = replace(words, data=raw[offsets[words.rows.start]:offsets[words.rows.stop]])
         yield exact, hash_words(exact)
 

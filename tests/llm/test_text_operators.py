@@ -109,6 +109,20 @@ def test_scores_follow_the_word_counts(spark):
     assert found[0].score > found[5].score
 
 
+def test_word_order_counts_in_scores(spark):
+    chance, follows = random.Random(3), {w: words(i, 2) for i, w in enumerate(words(0, 40))}
+    pairs = [" ".join(x for _ in range(60) for x in (lambda w: (w, *follows[w]))(chance.choice(list(follows)))) for _ in range(200)]
+    shuffled = [" ".join(chance.sample(p.split(), 180)) for p in pairs[150:]]
+    docs = table(spark, pairs + shuffled)
+    found = {r.doc_id: r for r in score_texts(docs, docs["doc_id"] < 150, table_bits=18, sample_words=100).collect()}
+    for i in range(50):
+        kept, mixed = found[150 + i], found[200 + i]
+        assert kept.base_score == pytest.approx(mixed.base_score)
+        assert kept.score > mixed.score + 20
+    empty = docs.where("doc_id < 0")
+    assert score_texts(empty, empty["doc_id"] < 4, table_bits=14).collect() == []
+
+
 def test_personal_data_by_pattern_and_by_likeness(spark):
     texts = [f"call +1 (283) 555-{n} now" for n in range(6000, 6060)] + ["call (283) 555-6001 now", "card 4012888888881881 and 4012888888881882", None, "", "a@b.org 1.2.3.4 1.2.3.400"]
     docs = table(spark, texts)
