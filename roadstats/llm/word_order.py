@@ -79,7 +79,7 @@ def count_word_order(table_bits: int):
         for batch in batches:
             for words in split_words(batch.column("text"), _BLOCK):
                 for bit, slots in _bits(*_tokens(words), table_bits):
-                    np.add.at(counts, (2 * slots + bit).ravel(), 1)
+                    np.add.at(counts, (2 * slots + bit).ravel(), np.int32(1))
         pieces = counts.reshape(-1, min(PIECE, len(counts)))
         used = np.flatnonzero(pieces.any(axis=1))
         yield pa.RecordBatch.from_arrays(
