@@ -24,7 +24,9 @@ from roadstats.plans import inputs as I
 from roadstats.plans import links as L
 from roadstats.plans import quality as Q
 from roadstats.plans import questions as N
+from roadstats.plans import repair as X
 from roadstats.plans import reports as R
+from roadstats.plans import risk as K
 from roadstats.plans import rows as W
 from roadstats.plans import vehicles as V
 from roadstats.sources import format_scan as scan_format
@@ -407,6 +409,12 @@ def unlinked_rows(spark: SparkSession, folder: str) -> DataFrame:
     return L.unlinked_rows(open_tables(spark, folder, INPUT_TABLES))
 
 
+def report_changes_after_repair(spark: SparkSession, folder: str) -> DataFrame:
+    """Answers of the ten reports that change once codes, crash numbers and repeated rows are repaired."""
+    raw = open_tables(spark, folder, tuple(REQUIRED_COLUMNS))
+    return X.report_changes(raw, X.repaired_tables(raw))
+
+
 def death_count_conflicts(spark: SparkSession, folder: str) -> DataFrame:
     """Units whose recorded deaths disagree with those of the persons in them."""
     return N.death_count_conflicts(*_open(spark, folder, UNITS, PERSONS))
@@ -467,6 +475,18 @@ def collision_partners(spark: SparkSession, folder: str) -> DataFrame:
     return N.collision_partners(*_open(spark, folder, UNITS, PERSONS))
 
 
+# ------------------------------------------------------ causes of deaths
+
+def fatality_risk_factors(spark: SparkSession, folder: str) -> DataFrame:
+    """How much airbag, alcohol, age, gender and role each change a person's odds of being killed."""
+    return K.fatality_risk_factors(*_open(spark, folder, PERSONS))
+
+
+def dangerous_combinations(spark: SparkSession, folder: str) -> DataFrame:
+    """Offences, contributing factors and vehicle types that often come together, and how often that is fatal."""
+    return K.dangerous_combinations(*_open(spark, folder, UNITS, CHARGES, FACTORS, PERSONS))
+
+
 # ------------------------------------------------------- inputs and sinks
 
 def dataset_load(spark: SparkSession, folder: str) -> DataFrame:
