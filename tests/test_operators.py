@@ -54,6 +54,12 @@ def test_repeats_of_one_pair_spread_over_tasks(spark):
     assert max(sizes) < 2 * sum(sizes) / int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def test_pairs_are_made_where_rows_meet_and_never_moved(spark):
+    left, right = skewed_sides(spark)
+    plan = skew_join(left, right, "k", portion=50)._jdf.queryExecution().optimizedPlan().toString()
+    assert "Repartition" not in plan[:plan.index("Join Inner")]
+
+
 def test_pair_counts_beyond_64_bits_rank_and_become_null(spark):
     sides = [spark.createDataFrame([("1", 4_000_000_000), ("2", 3)], f"CRASH_ID string, {w} long") for w in ("a", "b", "c")]
     makes = spark.createDataFrame([("1", "BIG", 1), ("2", "SMALL", 1)], "CRASH_ID string, make string, d long")
