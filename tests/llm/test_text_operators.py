@@ -11,8 +11,10 @@ import random
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from corpus_pipeline import STAGES, drop_benchmark_leaks, keep_known_languages, keep_one_of_each_class, mix_to_weights
+from roadstats.llm import ngram_join
 from roadstats.llm.chunks import repeated_passages
 from roadstats.llm.components import connected_components
 from roadstats.llm.context_mixing import score_texts
@@ -330,3 +332,11 @@ def test_a_repeated_document_counts_once_for_its_language(spark):
     once = fit_dictionaries(table(spark, ["some words here", "more words there"], lang="a"))
     many = table(spark, ["some words here", "more words there"], lang="a")
     assert fit_dictionaries(many.unionAll(many).unionAll(many)) == once
+
+
+def test_table_of_shared_shingles_grows_with_the_texts(spark):
+    def bits(rows):
+        return ngram_join._table_bits(spark.range(rows).select(F.expr("repeat('word ', 200000)").alias("text")))
+
+    assert bits(0) == bits(10) == ngram_join.SHARED_BITS
+    assert bits(2_200) == ngram_join.SHARED_BITS + 2
