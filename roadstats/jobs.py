@@ -569,7 +569,7 @@ def insured_severe_no_property_damage_streaming(spark: SparkSession, folder: str
 
 def top_ethnicity_per_body_style_streaming(spark: SparkSession, folder: str) -> DataFrame:
     """Report 7 maintained over unit and person files arriving as two streams."""
-    work = stream_path(spark, "ethnicity-stream", folder)
+    work = stream_path(spark, "ethnicity-pairs", folder)
     units = S.file_stream(spark, _stream_source(folder, UNITS), list(_columns(spark, folder, UNITS)))
     persons = S.file_stream(spark, _stream_source(folder, PERSONS), list(_columns(spark, folder, PERSONS)))
     changes = P.ethnicity_pair_changes(units, persons)

@@ -1,27 +1,25 @@
 """Report 7 kept current while unit and person files arrive in any order.
 
 The report counts pairs of units and persons of the same crash, so a late person
-pairs with every unit that came before, and the other way round.  Per crash the
-state store keeps how many units of each body style and how many persons of each
-ethnicity have arrived.  New rows change the product of the two, and only those
-changes leave the state; added to the totals published last, they give the current
-report.  Nothing expires, since rows of a crash may arrive at any time.
-
-Each task first counts its new rows per crash and value, so a crash that holds a
-large part of a batch sends a few counts to its state.
+pairs with every unit that came before, and the other way round.  Each batch stores
+how many units of each body style and persons of each ethnicity it brought per
+crash.  For the crashes in a batch, the product of all counts so far, less that of
+the counts before, tells how much each pair count grows; added to the totals
+published last, this gives the current report.  Nothing expires, since rows of a
+crash may arrive at any time.
+
+Rows are counted before they are moved, so a crash that holds a large part of a
+batch sends a few counts.  A batch reads the counts of those before it, not their rows.
 """
 
 from __future__ import annotations
 
-from collections import Counter
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable
 
-import pandas as pd
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
+from roadstats.operators import exact_product
 from roadstats.plans.reports import CRASH, STYLE, TOP_ETHNICITY_PER_BODY_STYLE_SQL
 from roadstats.streaming.reports import latest_batch
 
@@ -29,52 +27,41 @@ ETHNICITY = "PRSN_ETHNICITY_ID"
 # After every input file has been read, the stream equals the batch report.
 TOP_ETHNICITY_PER_BODY_STYLE_STREAMING_SQL = TOP_ETHNICITY_PER_BODY_STYLE_SQL
 
-_COUNTS = f"{CRASH} string, of_unit boolean, value string, n long"
-_STATE = "styles array<string>, units array<long>, ethnicities array<string>, persons array<long>"
-# Pairs of a hot crash outgrow 64 bits, so changes travel as text.
-_CHANGES = f"{STYLE} string, {ETHNICITY} string, change string"
-
-
-def _count_rows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        keys = batch.schema.names
-        counted = pa.Table.from_batches([batch]).group_by(keys).aggregate([([], "count_all")])
-        yield from counted.select([*keys, "count_all"]).rename_columns([*keys, "n"]).to_batches()
-
-
-def _pair_changes(_: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Add new rows of one crash to its state and return how much each pair count grows."""
-    old = state.get if state.exists else ([], [], [], [])
-    old_units, old_persons = Counter(dict(zip(old[0], old[1]))), Counter(dict(zip(old[2], old[3])))
-    new_units, new_persons = Counter(), Counter()
-    for rows in batches:
-        for of_unit, value, n in zip(rows["of_unit"], rows["value"], rows["n"]):
-            (new_units if of_unit else new_persons)[value] += int(n)
-    units, persons = old_units + new_units, old_persons + new_persons
-    state.update((list(units), list(units.values()), list(persons), list(persons.values())))
-    grown = [(style, ethnicity, units[style] * persons[ethnicity] - old_units[style] * old_persons[ethnicity])
-             for style in units for ethnicity in persons if new_units[style] or new_persons[ethnicity]]
-    if grown:
-        yield pd.DataFrame([(style, ethnicity, str(n)) for style, ethnicity, n in grown], columns=[STYLE, ETHNICITY, "change"])
+_COUNTS = f"{CRASH} string, of_unit boolean, value string, n bigint, batch bigint"
 
 
 def ethnicity_pair_changes(units: DataFrame, persons: DataFrame) -> DataFrame:
-    """Changes of the pair counts per body style and ethnicity, from two streams (update mode)."""
+    """The new rows of two streams that change pair counts: their crash, and the body style or ethnicity as ``value``."""
     arrived = units.select(CRASH, F.lit(True).alias("of_unit"), F.col(STYLE).alias("value")).unionByName(
         persons.select(CRASH, F.lit(False).alias("of_unit"), F.col(ETHNICITY).alias("value")))
-    counted = arrived.where(F.col(CRASH).isNotNull()).mapInArrow(_count_rows, _COUNTS)
-    return counted.groupBy(CRASH).applyInPandasWithState(_pair_changes, _CHANGES, _STATE, "update", GroupStateTimeout.NoTimeout)
+    return arrived.where(F.col(CRASH).isNotNull())
+
+
+def _growth(counts: DataFrame, batch_id: int) -> DataFrame:
+    """How much the batch adds to each pair count, from the counts of all batches up to it."""
+    touched = counts.where(F.col("batch") == batch_id).select(CRASH).distinct()
+    before = F.when(F.col("batch") < batch_id, F.col("n")).otherwise(0)
+    summed = counts.join(touched, CRASH, "left_semi").groupBy(CRASH, "of_unit", "value").agg(F.sum("n").alias("now"), F.sum(before).alias("before"))
+    units, persons = (summed.where(F.col("of_unit") == of_unit).select(CRASH, F.col("value").alias(name), *[F.col(c).alias(f"{c}_{name}") for c in ("now", "before")])
+                      for of_unit, name in ((True, STYLE), (False, ETHNICITY)))
+    grown = exact_product(f"now_{STYLE}", f"now_{ETHNICITY}") - exact_product(f"before_{STYLE}", f"before_{ETHNICITY}")
+    return units.join(persons, CRASH).select(STYLE, ETHNICITY, grown.cast("decimal(38,0)").alias("PAIRS")).where("PAIRS > 0")
 
 
 def publish_pair_totals(output: str) -> Callable[[DataFrame, int], None]:
     """``foreachBatch`` function writing all pair totals so far to ``<output>/batch=<id>``, the report's rows marked ``LEADS``.
 
-    A batch that is run again starts from the one before it, so nothing counts twice.
+    The batch's counts per crash go to ``<output>/arrived/batch=<id>``.  A batch that
+    is run again starts from the one before it, so nothing counts twice.
     """
+    arrived = f"{output.rstrip('/')}/arrived"
+
     def publish(batch: DataFrame, batch_id: int) -> None:
-        totals = batch.select(STYLE, ETHNICITY, F.col("change").cast("decimal(38,0)").alias("PAIRS"))
+        spark = batch.sparkSession
+        batch.groupBy(CRASH, "of_unit", "value").agg(F.count(F.lit(1)).alias("n")).write.mode("overwrite").parquet(f"{arrived}/batch={batch_id}")
+        totals = _growth(spark.read.schema(_COUNTS).parquet(arrived).where(F.col("batch") <= batch_id), batch_id)
         try:
-            totals = totals.unionByName(latest_batch(batch.sparkSession, output, before=batch_id).drop("LEADS"))
+            totals = totals.unionByName(latest_batch(spark, output, before=batch_id).drop("LEADS"))
         except FileNotFoundError:
             pass
         summed = totals.groupBy(STYLE, ETHNICITY).agg(F.sum("PAIRS").cast("decimal(38,0)").alias("PAIRS"))

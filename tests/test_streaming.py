@@ -146,6 +146,19 @@ def test_ethnicity_stream_pairs_late_rows_of_either_table(spark, odd, scratch_di
     assert canon(got) == canon(R.top_ethnicity_per_body_style(units, persons).collect())
 
 
+def test_ethnicity_stream_counts_in_bulk_and_a_batch_again_once(spark, scratch_dir):
+    # Made-up rows: every crash has one unit and two persons.
+    crash = F.col("id").cast("string").alias("CRASH_ID")
+    units = spark.range(500).select(crash, F.lit("SEDAN").alias("VEH_BODY_STYL_ID"))
+    persons = spark.range(500).select(crash, F.lit("WHITE").alias("PRSN_ETHNICITY_ID"))
+    changes = P.ethnicity_pair_changes(units, persons.unionByName(persons))
+    assert "Python" not in changes._jdf.queryExecution().toString() and "Pandas" not in changes._jdf.queryExecution().toString()
+    publish = P.publish_pair_totals(f"{scratch_dir}/eth-again")
+    for batch_id, pairs in ((0, 1000), (1, 4000), (1, 4000)):
+        publish(changes, batch_id)
+        assert [tuple(r) for r in S.latest_batch(spark, f"{scratch_dir}/eth-again").collect()] == [("SEDAN", "WHITE", pairs, True)]
+
+
 def test_recommended_state_store_runs_the_live_report(spark, sf0001):
     key = "spark.sql.streaming.stateStore.providerClass"
     previous = spark.conf.get(key)
