@@ -7,10 +7,10 @@ pairs out in blocks: every block of one side meets every block of the other in a
 group of its own, so the pairs of one crash, and even the repeats of one pair, are
 made by many tasks, while the rows moved grow only with the input.
 
-``matched`` and ``unmatched`` return no more rows than they read, so it is enough
-that adaptive execution splits the rows of a hot key.  It does so only where both
-sides of a join come straight from a shuffle; the list of keys, which is the
-result of an aggregation, is therefore stored first.
+``matched`` and ``unmatched`` return no more rows than they read.  They deal the rows
+of a key that very many rows have out in blocks, too, and give every block the key.
+The list of keys, which is the result of an aggregation, is stored first, so that
+adaptive execution can split what is still uneven.
 """
 
 from __future__ import annotations
@@ -27,6 +27,8 @@ from roadstats.sources.staging import stage
 PORTION = 10_000
 # Blocks that each side of a key with very many pairs is dealt out in.
 BLOCKS = 32
+# Rows of one key that are matched together.
+CROWD = 100_000
 
 
 def _pieces(side: DataFrame, key: str, most: int, count: str) -> DataFrame:
@@ -76,14 +78,26 @@ def _stored_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return stage(rows.select(*keys).dropna().distinct(), "keys")
 
 
+def _join_keys(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str, crowd: int) -> DataFrame:
+    """Semi or anti join in which a key of more than ``crowd`` rows of ``left`` is spread over blocks."""
+    # At most one key for every ``crowd`` rows, so the list is small beside the table.
+    crowded = stage(left.select(*keys).dropna().groupBy(*keys).agg(F.count(F.lit(1)).alias("_rows")).where(F.col("_rows") > crowd)
+                    .select(*keys, F.lit(True).alias("_crowded")), "crowded-keys")
+    block = F.when(F.col("_crowded"), F.pmod(F.monotonically_increasing_id(), F.lit(BLOCKS)).cast("int")).otherwise(0)
+    every = F.explode(F.when(F.col("_crowded"), F.sequence(F.lit(0), F.lit(BLOCKS - 1))).otherwise(F.array(F.lit(0))))
+    rows, known = (side.join(F.broadcast(crowded), list(keys), "left").withColumn("_block", place).drop("_crowded")
+                   for side, place in ((left, block), (_stored_keys(right, keys), every)))
+    return rows.join(known, [*keys, "_block"], how).select(*left.columns)
+
+
 def matched(left: DataFrame, right: DataFrame, *keys: str) -> DataFrame:
     """Rows of ``left`` that share all ``keys`` with a row of ``right``; NULL matches nothing."""
-    return left.join(_stored_keys(right, keys), list(keys), "left_semi")
+    return _join_keys(left, right, keys, "left_semi", CROWD)
 
 
 def unmatched(left: DataFrame, right: DataFrame, *keys: str) -> DataFrame:
     """Rows of ``left`` that share all ``keys`` with no row of ``right``, those with a NULL key included."""
-    return left.join(_stored_keys(right, keys), list(keys), "left_anti")
+    return _join_keys(left, right, keys, "left_anti", CROWD)
 
 
 def semi_join_small(df: DataFrame, small: DataFrame, key: str, how: str = "left_semi") -> DataFrame:

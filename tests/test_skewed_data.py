@@ -78,3 +78,21 @@ def test_rows_of_a_hot_crash_are_matched_by_many_tasks(spark, scratch_dir):
     hot = sum(1 for i in range(0, 300_000, 3) if i % 7 != 1)
     assert sum(tasks) == hot + sum(1 for i in range(300_000) if i % 3 and i % 7 != 1)
     assert max(tasks) < hot / 3
+
+
+def test_a_hot_crash_is_spread_without_help_from_adaptive_execution(spark, monkeypatch):
+    monkeypatch.setattr("roadstats.operators.joins.CROWD", 1_000)
+    crash = F.when(F.col("id") % 3 == 0, F.lit(HOT)).otherwise(F.col("id").cast("string"))
+    rows = spark.range(30_000).select(crash.alias("CRASH_ID"), F.when(F.col("id") % 3 == 1, "FEMALE").alias("PRSN_GNDR_ID"))
+    settings = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    before = {key: spark.conf.get(key) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    try:
+        kept = groups_without(rows, "CRASH_ID", F.col("PRSN_GNDR_ID") == "FEMALE")
+        hot = [r["count"] for r in kept.where(F.col("CRASH_ID") == HOT).groupBy(F.spark_partition_id()).count().collect()]
+        assert kept.count() == 20_000
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
+    assert sum(hot) == 10_000 and max(hot) < 5_000
