@@ -8,13 +8,16 @@ from __future__ import annotations
 import io
 import math
 import random
+import tracemalloc
 from collections import Counter
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from corpus_pipeline import STAGES, drop_benchmark_leaks, keep_known_languages, keep_one_of_each_class, mix_to_weights
-from roadstats.llm import ngram_join
+from roadstats.llm import decontamination, ngram_join
 from roadstats.llm.chunks import repeated_passages
 from roadstats.llm.components import connected_components
 from roadstats.llm.context_mixing import score_texts
@@ -270,6 +273,19 @@ def test_short_benchmark_items_are_found_in_long_documents(spark):
     assert {(r.doc_id, r.item_id) for r in found} == {(i, i) for i in range(40)}
 
 
+def test_fitting_the_search_space_takes_little_memory():
+    size = 1 << decontamination.WORD_BITS
+    texts = pa.RecordBatch.from_arrays([pa.array([" ".join(words(i, 400)) for i in range(1000)])], ["text"])
+    multiply = decontamination._multiply(np.ones(size), np.ones((size, decontamination.DIMENSIONS + 8)))
+    tracemalloc.start()
+    try:
+        assert list(multiply(iter([texts])))
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert peak < 80e6
+
+
 def test_paraphrased_benchmark_items_are_found_without_given_answers(spark, scratch_dir):
     items = [words(i, 24) for i in range(10)]
     texts = [" ".join(words(100 + i, 90) + [w if k % 3 else "other" for k, w in enumerate(item)] + words(200 + i, 77)) for i, item in enumerate(items)]
