@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadstats.operators import arg_max
+from roadstats.operators.groups import dealt_out
 from roadstats.plans.reports import CRASH, LICENCE, STATE, VALID_LICENCES
 
 FLAGS = ("HIT_AND_RUN", "TWO_WHEELER", "FEMALE", "KILLED", "LICENSED", "ALCOHOL", "SPEEDING")
@@ -21,13 +22,16 @@ FACTS_SCHEMA = f"{CRASH} string, VEHICLES bigint, " + ", ".join(f"{flag} boolean
 def crash_facts(persons: DataFrame, units: DataFrame, charges: DataFrame) -> DataFrame:
     """Per crash of ``units`` or ``persons``: its number of vehicles, and whether any row passes each test.
 
-    Every table is reduced to flags on its own, and units first to one row per
-    vehicle, so that a crash with very many rows sends few of them to the final
-    grouping.  Repeated rows change nothing.
+    Every table is reduced to flags, and units first to one row per vehicle.  They
+    are combined before they are shuffled, so that a crash with very many rows
+    sends few of them to the final grouping.  Vehicles are found in parts of bounded size.  Repeated rows change nothing.
     """
     def flags(rows: DataFrame, listed: bool, keys: tuple[str, ...] = (), **tests: Column) -> DataFrame:
-        marks = {name: F.max(F.coalesce(test, F.lit(False))) for name, test in tests.items()}
-        found = rows.where(F.col(CRASH).isNotNull()).groupBy(CRASH, *keys).agg(*[mark.alias(name) for name, mark in marks.items()])
+        known, marks = rows.where(F.col(CRASH).isNotNull()), {name: F.coalesce(test, F.lit(False)) for name, test in tests.items()}
+        if keys:
+            found = dealt_out(known, rows.count(), CRASH, *keys).groupBy(CRASH, *keys).agg(*[F.max(mark).alias(name) for name, mark in marks.items()])
+        else:
+            found = known.select(CRASH, *[mark.alias(name) for name, mark in marks.items()])
         vehicle = F.col("UNIT_NBR").isNotNull().cast("bigint") if keys else F.lit(0).cast("bigint")
         return found.select(CRASH, F.lit(listed).alias("_listed"), vehicle.alias("VEHICLES"),
                             *[(F.col(name) if name in tests else F.lit(False)).alias(name) for name in FLAGS])

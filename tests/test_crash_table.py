@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from roadstats.operators import groups
 from roadstats.plans import crash_table as T
 from roadstats.plans import reports as R
 from tests.conftest import canon
@@ -42,3 +43,11 @@ def test_reports_read_the_stored_table_in_place(spark, odd, scratch_dir):
         assert final.count("Exchange hashpartitioning") == 3
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+def test_vehicles_are_found_in_parts_of_bounded_size(spark, monkeypatch):
+    monkeypatch.setattr(groups, "ROWS_AT_ONCE", 10)
+    u = units(spark, *[{"CRASH_ID": str(i), "UNIT_NBR": "1"} for i in range(45)])
+    facts = T.crash_facts(persons(spark), u, charges(spark))
+    assert "UNIT_NBR#" in plan(facts) and ", 5), REPARTITION_BY_NUM" in plan(facts)
+    assert facts.where("VEHICLES = 1").count() == 45
