@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roadstats.operators import top_k, with_long
+from roadstats.operators.groups import dealt_out
 from roadstats.plans.crash_joins import exact_row_counts
 from roadstats.plans.reports import CAR_STYLES, DAMAGE_SENTINELS
 from roadstats.tables import INPUT_TABLES
@@ -77,13 +78,12 @@ CODE_VARIANT_MISSES_SQL = "\nUNION ALL\n".join(
 def repeated_rows(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Per table: rows, distinct rows, and rows that exactly repeat an earlier one.
 
-    Distinct rows are counted with a group-by over all columns, which is
-    partially aggregated, so a row repeated many times is combined before the
-    shuffle.
+    Distinct rows are counted with a group-by over all columns, in parts of
+    bounded size.
     """
     parts = []
     for name, df in tables.items():
-        per_row = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_n"))
+        per_row = dealt_out(df, df.count(), *df.columns).groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_n"))
         parts.append(per_row.agg(
             F.sum("_n").alias("ROWS"), F.count(F.lit(1)).alias("DISTINCT_ROWS"),
         ).select(F.lit(name).alias("TABLE_NAME"), F.coalesce("ROWS", F.lit(0)).cast("bigint").alias("ROWS"),

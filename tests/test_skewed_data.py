@@ -12,10 +12,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from roadstats import jobs
-from roadstats.operators import groups_without, skew_join
+from roadstats.operators import groups, groups_without, skew_join
 from roadstats.plans import crash_joins as J
+from roadstats.plans import cube
 from roadstats.plans import reports as R
+from roadstats.plans.quality import repeated_rows
 from tests.conftest import TABLES, canon, duck
+from tests.rows import persons, units
 
 HOT = "99999999"
 
@@ -96,3 +99,15 @@ def test_a_hot_crash_is_spread_without_help_from_adaptive_execution(spark, monke
         for key, value in before.items():
             spark.conf.set(key, value)
     assert sum(hot) == 10_000 and max(hot) < 5_000
+
+
+def test_large_tables_are_grouped_in_parts_of_bounded_size(spark, monkeypatch):
+    monkeypatch.setattr(groups, "ROWS_AT_ONCE", 10)
+    monkeypatch.setattr(cube, "ROWS_AT_ONCE", 10)
+    rows = persons(spark, *[{"CRASH_ID": str(i // 2), "UNIT_NBR": "1"} for i in range(45)])
+    repeats = repeated_rows({"primary_person": rows})
+    subtotals = cube.crash_cube(rows, units(spark))
+    assert [tuple(r) for r in repeats.collect()] == [("primary_person", 45, 23, 22)]
+    assert subtotals.where("GROUPED_BY = ''").first().CRASHES == 23
+    for table in repeats, subtotals:
+        assert ", 5), REPARTITION_BY_NUM" in table._jdf.queryExecution().executedPlan().toString()
