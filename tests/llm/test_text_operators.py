@@ -20,7 +20,7 @@ from corpus_pipeline import STAGES, drop_benchmark_leaks, keep_known_languages,
 from roadstats.llm import decontamination, ngram_join
 from roadstats.llm.chunks import repeated_passages
 from roadstats.llm.components import connected_components
-from roadstats.llm.context_mixing import score_texts
+from roadstats.llm.context_mixing import fit_speller, score_texts
 from roadstats.llm.decontamination import common_subsequence, contaminated_documents, fit_space
 from roadstats.llm.jobs import benchmark_leaks
 from roadstats.llm.languages import fit_dictionaries, identify_languages
@@ -114,6 +114,13 @@ def test_scores_follow_the_word_counts(spark):
     assert found[0].score > found[5].score
 
 
+def test_spelling_is_learned_from_all_words(spark):
+    spelled = spark.range(24_000).selectExpr("CAST(substr(sha2(CAST(id AS STRING), 256), 1, 8) AS BINARY) AS word")
+    whole, part = fit_speller(spelled, table_bits=16), fit_speller(spelled, table_bits=16, sample_words=20_000)
+    assert (whole.odds == part.odds).all()
+    assert (whole.weights != part.weights).any() and (whole.refined != part.refined).any()
+
+
 def test_word_order_counts_in_scores(spark):
     chance, follows = random.Random(3), {w: words(i, 2) for i, w in enumerate(words(0, 40))}
     pairs = [" ".join(x for _ in range(60) for x in (lambda w: (w, *follows[w]))(chance.choice(list(follows)))) for _ in range(200)]
