@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from roadstats.operators.groups import distinct_rows
 from roadstats.tables import INPUT_TABLES
 
 CRASH = "CRASH_ID"
@@ -34,18 +35,14 @@ def crash_number(column: str | Column = CRASH) -> Column:
     return F.when(column.rlike(CRASH_NUMBER), F.regexp_extract(column, CRASH_NUMBER, 1))
 
 
-def routed_rows(table: DataFrame) -> DataFrame:
-    """The rows to keep, each with its ``row_state``.
+def routed_rows(table: DataFrame, count: int | None = None) -> DataFrame:
+    """The rows to keep, stored, each with its ``row_state``; ``count`` is the table's number of rows, if known.
 
-    Equal cleaned rows are combined before they are shuffled.  Every quarantined
-    row carries a number of its own through the grouping and so stays as it came.
+    Only rows that may be repeated are shuffled.  Every quarantined row stays as it came.
     """
-    columns = [c for c in table.columns if c != CRASH]
     number = crash_number()
-    tagged = table.select(
-        F.coalesce(number, CRASH).alias(CRASH), *columns, F.when(number.isNull(), QUARANTINED).otherwise(CLEAN).alias(STATE),
-        F.when(number.isNull(), F.monotonically_increasing_id()).alias("_own"))
-    return tagged.distinct().select(*table.columns, STATE)
+    tagged = table.withColumn(STATE, F.when(number.isNull(), QUARANTINED).otherwise(CLEAN)).withColumn(CRASH, F.coalesce(number, CRASH))
+    return distinct_rows(tagged, table.count() if count is None else count, F.col(STATE) == CLEAN)
 
 
 def cleaned_path(root: str, name: str) -> str:

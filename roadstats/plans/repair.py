@@ -25,8 +25,7 @@ def repaired_tables(tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
     Repairing a repaired table changes nothing.
     """
     variants = stage(variant_spellings(tables), "variants")
-    return {name: stage(routed_rows(with_standards(table, name, variants).select(*table.columns)).where(F.col(STATE) == CLEAN).drop(STATE),
-                        f"repaired-{name}")
+    return {name: routed_rows(with_standards(table, name, variants).select(*table.columns), table.count()).where(F.col(STATE) == CLEAN).drop(STATE)
             for name, table in tables.items()}
 
 

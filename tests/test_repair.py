@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+from pyspark.sql import functions as F
+
 from roadstats import jobs
+from roadstats.operators import groups
 from roadstats.plans import repair as X
 from roadstats.tables import REQUIRED_COLUMNS, open_tables
 from tests.conftest import canon
@@ -26,3 +29,17 @@ def test_repaired_tables_have_no_changes(spark, odd):
     repaired = X.repaired_tables(open_tables(spark, odd, tuple(REQUIRED_COLUMNS)))
     assert X.report_changes(repaired, X.repaired_tables(repaired)).collect() == []
     assert jobs.report_changes_after_repair(spark, odd).count() > 0
+
+
+def test_only_repeated_rows_are_compared_in_full(spark):
+    rows = spark.range(1000).selectExpr("id", "IF(id % 3 = 0, NULL, 'x') AS name")
+    both = rows.unionAll(rows.where("id < 10"))
+
+    def repeated(**options):
+        return {r.id for r in groups.with_repeats(both, 1010, **options).where("_repeated").collect()}
+
+    assert repeated() == set(range(10))
+    assert repeated(test=F.col("id") < 5) == set(range(5))
+    assert repeated(words=1) > set(range(10))
+    assert canon(groups.distinct_rows(both, 1010, F.col("id") < 5).collect()) == canon(
+        rows.unionAll(rows.where("id BETWEEN 5 AND 9")).collect())
