@@ -363,3 +363,10 @@ def test_table_of_shared_shingles_grows_with_the_texts(spark):
 
     assert bits(0) == bits(10) == ngram_join.SHARED_BITS
     assert bits(2_200) == ngram_join.SHARED_BITS + 2
+
+
+def test_copies_alone_leave_the_table_of_shared_shingles_empty(spark):
+    docs = table(spark, [" ".join(f"w{i}x{j}" for j in range(50)) for i in range(20)])
+    assert not ngram_join._shared_shingles(docs.unionAll(docs), 5, ngram_join.SHARED_BITS).any()
+    near = docs.select("doc_id", F.concat("text", F.lit(" end")).alias("text"))
+    assert ngram_join._shared_shingles(docs.select("doc_id", "text").unionAll(near), 5, ngram_join.SHARED_BITS).any()
